@@ -14,7 +14,7 @@ from __future__ import annotations
 import math
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..functions.cells import cell_index, decode_id, linear_id
@@ -33,6 +33,20 @@ def check_grid_params(cell_size: float, step_days: float) -> None:
             raise ValueError(f"{name} must be finite and > 0, got {value!r}")
 
 
+def origin_extent_columns() -> list[tuple[str, Column]]:
+    """Extent columns widened to contain longitude 0, latitude 0 and epoch 0."""
+    zero_d = F.lit(0.0)
+    zero_l = F.lit(0).cast("bigint")
+    return [
+        ("lon_min", F.least("lon_min", zero_d)),
+        ("lon_max", F.greatest("lon_max", zero_d)),
+        ("lat_min", F.least("lat_min", zero_d)),
+        ("lat_max", F.greatest("lat_max", zero_d)),
+        ("ts_min_ms", F.least("ts_min_ms", zero_l)),
+        ("ts_max_ms", F.greatest("ts_max_ms", zero_l)),
+    ]
+
+
 def extent(points: DataFrame, include_origin: bool = False) -> DataFrame:
     """Bounding box and time range of the points in one aggregate pass.
 
@@ -51,16 +65,7 @@ def extent(points: DataFrame, include_origin: bool = False) -> DataFrame:
         F.max("ts_ms").alias("ts_max_ms"),
     )
     if include_origin:
-        zero_d = F.lit(0.0)
-        zero_l = F.lit(0).cast("bigint")
-        ext = ext.select(
-            F.least("lon_min", zero_d).alias("lon_min"),
-            F.greatest("lon_max", zero_d).alias("lon_max"),
-            F.least("lat_min", zero_d).alias("lat_min"),
-            F.greatest("lat_max", zero_d).alias("lat_max"),
-            F.least("ts_min_ms", zero_l).alias("ts_min_ms"),
-            F.greatest("ts_max_ms", zero_l).alias("ts_max_ms"),
-        )
+        ext = ext.select(*[expr.alias(name) for name, expr in origin_extent_columns()])
     return ext
 
 
@@ -155,6 +160,36 @@ class Grid:
         """Fit the grid with one Spark job and bring its single row to the driver."""
         return cls.from_row(fit_grid(points, cell_size, step_days, include_origin).first())
 
+    @classmethod
+    def from_extent(cls, ext: dict, cell_size: float, step_days: float) -> "Grid":
+        """The grid of a collected extent, by the same IEEE double formulas as
+        ``grid_frame``."""
+        check_grid_params(cell_size, step_days)
+        c = float(cell_size)
+        step = float(MS_PER_DAY) * float(step_days)
+        if ext["lon_min"] is None:
+            return cls(0.0, 0.0, 0.0, 0.0, 0, 0, c, step, 1, 1, 1, True)
+
+        def segments(lo, hi, width):
+            return max(1, math.ceil((float(hi) - float(lo)) / width))
+
+        grid = cls(
+            float(ext["lon_min"]),
+            float(ext["lon_max"]),
+            float(ext["lat_min"]),
+            float(ext["lat_max"]),
+            int(ext["ts_min_ms"]),
+            int(ext["ts_max_ms"]),
+            c,
+            step,
+            segments(ext["lon_min"], ext["lon_max"], c),
+            segments(ext["lat_min"], ext["lat_max"], c),
+            segments(ext["ts_min_ms"], ext["ts_max_ms"], step),
+        )
+        if grid.n_cells > BIGINT_MAX:
+            raise ValueError("grid too large: the cell count does not fit BIGINT")
+        return grid
+
     def to_frame(self, spark: SparkSession) -> DataFrame:
         """The grid as the one-row table ``fit_grid`` returns."""
         values = [self.lon_min, self.lon_max, self.lat_min, self.lat_max, self.ts_min_ms, self.ts_max_ms]

@@ -4,10 +4,12 @@ Plan shape of the published analysis: one scan and aggregate to fit the
 grid (its single row comes to the driver as literals), then one lazy plan
 that bins the points, shuffles partially aggregated (cell, object) spans,
 shuffles per-cell dwell, expands each occupied cell to its neighbours and
-shuffles the per-ring sums. The per-cell exchange feeds both the global
-moments and the neighbour expansion and is planned once and reused; the
-moments are a single row broadcast to the scoring step. The top k is taken
-per task and merged, with no global sort.
+shuffles the per-ring sums. The per-cell table (one row per occupied cell,
+far smaller than the points) feeds both the global moments and the
+neighbour expansion, so it is persisted to memory and disk: the points are
+scanned and shuffled once for both. The moments are a single row broadcast
+to the scoring step. The top k is taken per task and merged, with no global
+sort. ``Analysis.release`` drops the persisted cells once results are used.
 """
 
 from __future__ import annotations
@@ -15,6 +17,7 @@ from __future__ import annotations
 import math
 from dataclasses import dataclass
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -63,7 +66,7 @@ class Analysis:
 
     grid: Grid
     params: HotspotParams
-    binned: DataFrame
+    binned: DataFrame | None
     cells: DataFrame
     stats: DataFrame
     lags: DataFrame
@@ -72,6 +75,16 @@ class Analysis:
     def top(self, k: int | None = None) -> DataFrame:
         return top_cells(self.scores, self.params.k if k is None else k)
 
+    def release(self) -> None:
+        """Drop the persisted per-cell table; later actions recompute it."""
+        self.cells.unpersist()
+
+
+def _persisted_cells(binned: DataFrame, grid: Grid) -> DataFrame:
+    # Read twice (moments and neighbour expansion); memory and disk, so a
+    # lost executor's blocks are recomputed from lineage.
+    return cells_from_points(binned, grid).persist(StorageLevel.MEMORY_AND_DISK)
+
 
 def analyze(points: DataFrame, params: HotspotParams = HotspotParams(), grid: Grid | None = None) -> Analysis:
     """Plan the published Getis-Ord Gi* analysis of ``points``.
@@ -83,7 +96,15 @@ def analyze(points: DataFrame, params: HotspotParams = HotspotParams(), grid: Gr
     if grid is None:
         grid = Grid.fit(points, params.cell_size, params.step_days)
     binned = assign_cells(points, grid)
-    cells = cells_from_points(binned, grid)
+    return analyze_cells(_persisted_cells(binned, grid), grid, params, binned)
+
+
+def analyze_cells(
+    cells: DataFrame, grid: Grid, params: HotspotParams = HotspotParams(), binned: DataFrame | None = None
+) -> Analysis:
+    """Plan the Gi* scoring of per-cell values (cell_id, dwell_ms, value)
+    already computed on ``grid``."""
+    params.validate()
     stats = grid_stats(cells, grid)
     lags = neighborhood_sum(cells, grid, params.radius, params.decay)
     scores = gi_star(lags, stats, grid, params.radius, params.decay)
@@ -103,7 +124,7 @@ def analyze_as_written(
     if grid is None:
         grid = Grid.fit(points, params.cell_size, params.step_days, include_origin=True)
     binned = assign_cells(points, grid, clamp=False)
-    cells = cells_from_points(binned, grid)
+    cells = _persisted_cells(binned, grid)
     stats = grid_stats(cells, grid)
     lags = location_sum(cells, grid, params.radius, params.decay)
     scores = gi_star_as_written(lags, stats, grid, params.radius, params.decay)
