@@ -27,7 +27,7 @@ POINT_COLUMNS = ("object_id", "ts_ms", "lon", "lat")
 BINNED_COLUMNS = POINT_COLUMNS + ("x", "y", "t", "cell_id")
 
 
-def points(spark: SparkSession, folder: str) -> DataFrame:
+def positions_to_points(spark: SparkSession, folder: str) -> DataFrame:
     """Clean points of the position reports."""
     return pos_src.positions_to_points(read_positions(spark, folder))
 
@@ -40,23 +40,23 @@ def positions_quality_summary(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def extent(spark: SparkSession, folder: str) -> DataFrame:
-    return grid_ops.extent(points(spark, folder))
+    return grid_ops.extent(positions_to_points(spark, folder))
 
 
 def extent_with_origin(spark: SparkSession, folder: str) -> DataFrame:
-    return grid_ops.extent(points(spark, folder), include_origin=True)
+    return grid_ops.extent(positions_to_points(spark, folder), include_origin=True)
 
 
 def fit_grid(spark: SparkSession, folder: str) -> DataFrame:
-    return grid_ops.fit_grid(points(spark, folder), DEFAULT.cell_size, DEFAULT.step_days)
+    return grid_ops.fit_grid(positions_to_points(spark, folder), DEFAULT.cell_size, DEFAULT.step_days)
 
 
 def fit_grid_with_origin(spark: SparkSession, folder: str) -> DataFrame:
-    return grid_ops.fit_grid(points(spark, folder), DEFAULT.cell_size, DEFAULT.step_days, include_origin=True)
+    return grid_ops.fit_grid(positions_to_points(spark, folder), DEFAULT.cell_size, DEFAULT.step_days, include_origin=True)
 
 
 def _binned(spark: SparkSession, folder: str, legacy: bool = False):
-    pts = points(spark, folder)
+    pts = positions_to_points(spark, folder)
     grid = grid_ops.Grid.fit(pts, DEFAULT.cell_size, DEFAULT.step_days, include_origin=legacy)
     return grid, grid_ops.assign_cells(pts, grid, clamp=not legacy)
 
@@ -154,7 +154,7 @@ def location_sum(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def _analysis(spark: SparkSession, folder: str, params: hs.HotspotParams = DEFAULT) -> hs.Analysis:
-    return hs.analyze(points(spark, folder), params)
+    return hs.analyze(positions_to_points(spark, folder), params)
 
 
 def gi_star(spark: SparkSession, folder: str) -> DataFrame:
@@ -162,7 +162,7 @@ def gi_star(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def gi_star_as_written(spark: SparkSession, folder: str) -> DataFrame:
-    return hs.analyze_as_written(points(spark, folder), DEFAULT).scores
+    return hs.analyze_as_written(positions_to_points(spark, folder), DEFAULT).scores
 
 
 def top_cells(spark: SparkSession, folder: str) -> DataFrame:
@@ -174,7 +174,7 @@ def hotspots(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def hotspots_as_written(spark: SparkSession, folder: str) -> DataFrame:
-    return hs.analyze_as_written(points(spark, folder), DEFAULT).top().select(*hs.RANKED_AS_WRITTEN_COLUMNS)
+    return hs.analyze_as_written(positions_to_points(spark, folder), DEFAULT).top().select(*hs.RANKED_AS_WRITTEN_COLUMNS)
 
 
 def hotspots_radius2(spark: SparkSession, folder: str) -> DataFrame:
@@ -229,7 +229,7 @@ def validate_run_requests(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def run_requested_hotspots(spark: SparkSession, folder: str) -> DataFrame:
-    return req_ops.run_requested_hotspots(read_run_requests(spark, folder), points(spark, folder))
+    return req_ops.run_requested_hotspots(read_run_requests(spark, folder), positions_to_points(spark, folder))
 
 
 # Log lines ------------------------------------------------------------------
