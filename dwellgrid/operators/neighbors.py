@@ -96,15 +96,92 @@ def _ring_sums_to_lag(radius: int, decay: float, step_ms: float) -> Column:
     return total / F.lit(float(step_ms))
 
 
-def neighborhood_sum(cells: DataFrame, grid: Grid, radius: int = 1, decay: float = 2.0) -> DataFrame:
+def ring_coefficients(radius: int, decay: float) -> list[float]:
+    """Coefficients a_d with lag = sum over d = 1..r of a_d * B_d.
+
+    B_d is the box sum of dwell within Chebyshev distance d. A cell at
+    distance D >= 1 lies in every box with d >= D, so its weight w(D) must be
+    the sum of a_d over d >= D: a_r = w(r) and a_d = w(d) - w(d + 1). The
+    centre (D = 0) lies in every box and gets w(1) = 1 = w(0).
+    """
+    r = int(radius)
+    return [
+        decay_weight(d, decay) - (decay_weight(d + 1, decay) if d < r else 0.0) for d in range(1, r + 1)
+    ]
+
+
+def _axis_pass(boxes: DataFrame, grid: Grid, axis: str, radius: int) -> DataFrame:
+    # One 1-D box pass: each row sends its partial sums to the in-range cells
+    # within ``radius`` along ``axis``; column b<d> only travels |delta| <= d.
+    r = int(radius)
+    cid = F.col("cell_id")
+    if axis == "x":
+        coord, size, stride = cid % F.lit(grid.nx), grid.nx, 1
+    elif axis == "y":
+        coord, size, stride = F.expr(f"cell_id div {int(grid.nx)}") % F.lit(grid.ny), grid.ny, grid.nx
+    else:
+        coord, size, stride = F.expr(f"cell_id div {int(grid.nx) * int(grid.ny)}"), grid.nt, grid.nx * grid.ny
+    cols = [f"b{d}" for d in range(1, r + 1)]
+    deltas = F.array(*[F.lit(k).cast("bigint") for k in range(-r, r + 1)])
+    moved = boxes.select("cell_id", *cols, coord.alias("c"), F.explode(deltas).alias("delta"))
+    target = F.col("c") + F.col("delta")
+    moved = moved.where((target >= 0) & (target < F.lit(size)))
+    sends = [
+        F.when(F.abs(F.col("delta")) <= d, F.col(f"b{d}")).otherwise(F.lit(0).cast("bigint")).alias(f"b{d}")
+        for d in range(1, r + 1)
+    ]
+    shifted = moved.select((cid + F.col("delta") * F.lit(stride)).alias("cell_id"), *sends)
+    return shifted.groupBy("cell_id").agg(*[F.sum(c).cast("bigint").alias(c) for c in cols])
+
+
+def box_sums(cells: DataFrame, grid: Grid, radius: int) -> DataFrame:
+    """B_d for d = 1..radius: exact BIGINT sums of dwell_ms over the in-grid
+    box of Chebyshev radius d around every cell within ``radius`` of an
+    occupied cell (columns b1..b<radius>).
+
+    The 3-D box is separable, so three 1-D passes (x, then y, then t) replace
+    the (2r + 1)^3-row expansion: each row is sent to at most 2r + 1 cells
+    per pass. Every pass is a generate followed by a sum that Spark combines
+    map-side before its shuffle.
+    """
+    r = int(radius)
+    boxes = cells.select("cell_id", *[F.col("dwell_ms").cast("bigint").alias(f"b{d}") for d in range(1, r + 1)])
+    for axis in ("x", "y", "t"):
+        boxes = _axis_pass(boxes, grid, axis, r)
+    return boxes
+
+
+def neighborhood_sum(
+    cells: DataFrame, grid: Grid, radius: int = 1, decay: float = 2.0, method: str = "auto"
+) -> DataFrame:
     """Distance-weighted sum of cell values around each cell (the Gi* lag).
 
     One row for every cell within ``radius`` of an occupied cell, empty
     cells included; a cell whose nearby cells all have value 0 gets lag 0.
-    Each occupied cell sends its dwell to its in-grid neighbours; the sums
-    per distance ring are BIGINT and combined map-side before the shuffle.
+    ``method="separable"`` builds the exact box sums with three 1-D passes
+    and combines them with ``ring_coefficients``: at most 3 * (2r + 1) rows
+    per cell instead of (2r + 1)^3, at the price of three shuffles.
+    ``method="expand"`` sends each occupied cell's dwell to all its in-grid
+    neighbours in one step and sums it per distance ring. ``"auto"`` expands
+    at radius 1 (27 rows, one shuffle) and uses the passes from radius 2
+    (125 or more rows). Both sum integers exactly, so the lag does not
+    depend on row order.
     """
     check_neighborhood_params(radius, decay)
+    if method == "auto":
+        method = "expand" if int(radius) == 1 else "separable"
+    if method == "separable":
+        boxes = box_sums(cells, grid, radius)
+        total = None
+        for d, a in enumerate(ring_coefficients(radius, decay), start=1):
+            if a == 0.0:
+                continue
+            term = F.lit(a) * F.col(f"b{d}").cast("double")
+            total = term if total is None else total + term
+        lag = (total if total is not None else F.lit(0.0)) / F.lit(float(grid.step_ms))
+        return boxes.select("cell_id", lag.alias("lag"))
+    if method != "expand":
+        raise ValueError(f"method must be 'separable' or 'expand', got {method!r}")
     pairs = neighbor_pairs(cells, grid, radius, keep=("dwell_ms",))
     d, dwell = F.col("distance"), F.col("dwell_ms")
     rings = [F.coalesce(F.sum(F.when(d <= 1, dwell)), F.lit(0)).cast("bigint").alias("s1")]

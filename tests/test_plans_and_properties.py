@@ -98,3 +98,18 @@ def test_closed_form_weight_sums_equal_enumeration(spark, sizes, radius, decay,
     w1, w2 = _enumerated(x, y, t, nx, ny, nt, radius, decay)
     assert row.w1 == pytest.approx(w1, rel=1e-12, abs=1e-12)
     assert row.w2 == pytest.approx(w2, rel=1e-12, abs=1e-12)
+
+
+@pytest.mark.parametrize("cell_size, radius, decay", [(0.01, 1, 2.0), (0.05, 2, 2.0), (0.1, 3, 3.0)])
+def test_separable_box_sums_equal_direct_expansion(spark, odd_dir, cell_size, radius, decay):
+    from dwellgrid.operators.dwell import cells_from_points
+    from dwellgrid.operators.neighbors import neighborhood_sum
+
+    points = positions_to_points(read_positions(spark, odd_dir))
+    grid = Grid.fit(points, cell_size, 1.0)
+    cells = cells_from_points(assign_cells(points, grid), grid)
+    direct = {r.cell_id: r.lag for r in neighborhood_sum(cells, grid, radius, decay, method="expand").collect()}
+    passes = {r.cell_id: r.lag for r in neighborhood_sum(cells, grid, radius, decay, method="separable").collect()}
+    assert set(direct) == set(passes)
+    for cid, lag in direct.items():
+        assert passes[cid] == pytest.approx(lag, rel=1e-12, abs=1e-12)
