@@ -11,29 +11,33 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 
-def _dbl(value: float) -> Column:
-    # A plain Python float becomes a DECIMAL literal in some Spark paths;
-    # binning must happen in IEEE double, so pin the type.
-    return F.lit(float(value)).cast("double")
+def _num(value, kind: str = "double") -> Column:
+    return value if isinstance(value, Column) else F.lit(value).cast(kind)
 
 
-def cell_index(value: Column, origin: float, step: float, size: int | None = None) -> Column:
+def cell_index(value: Column, origin, step, size=None) -> Column:
     """Index of the segment holding ``value``: floor((value - origin) / step).
 
     The order subtract, divide, floor is kept so results equal any other
     engine evaluating the same IEEE double operations. With ``size`` the index
     is clamped to ``size - 1`` so a value at the upper end of the range falls
-    into the last segment rather than past the grid.
+    into the last segment rather than past the grid. ``origin``, ``step`` and
+    ``size`` are numbers or columns.
     """
-    idx = F.floor((value.cast("double") - _dbl(origin)) / _dbl(step)).cast("bigint")
+    origin_c = _num(float(origin)) if not isinstance(origin, Column) else origin.cast("double")
+    step_c = _num(float(step)) if not isinstance(step, Column) else step.cast("double")
+    idx = F.floor((value.cast("double") - origin_c) / step_c).cast("bigint")
     if size is not None:
-        idx = F.least(idx, F.lit(int(size) - 1).cast("bigint"))
+        idx = F.least(idx, _num(size, "bigint") - F.lit(1))
     return idx
 
 
-def linear_id(x: Column, y: Column, t: Column, nx: int, ny: int) -> Column:
-    """Linear cell id x + y*nx + t*nx*ny as BIGINT."""
-    return x + y * F.lit(int(nx)) + t * F.lit(int(nx) * int(ny))
+def linear_id(x: Column, y: Column, t: Column, nx, ny) -> Column:
+    """Linear cell id x + y*nx + t*nx*ny as BIGINT; sizes are numbers or columns."""
+    nx_c, ny_c = _num(nx, "bigint"), _num(ny, "bigint")
+    if not isinstance(nx, Column) and not isinstance(ny, Column):
+        return x + y * F.lit(int(nx)) + t * F.lit(int(nx) * int(ny))
+    return x + y * nx_c + t * nx_c * ny_c
 
 
 def int_div(column: str, divisor: int) -> Column:

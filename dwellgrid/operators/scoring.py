@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from dataclasses import dataclass
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -36,20 +38,45 @@ def grid_stats(cells: DataFrame, grid: Grid) -> DataFrame:
     )
 
 
-def _score(lags: DataFrame, stats: DataFrame) -> DataFrame:
-    # The statistics are one row by construction (a global aggregate), so
-    # broadcasting them is bounded whatever the data size.
-    joined = lags.crossJoin(F.broadcast(stats.select(*STATS_COLUMNS)))
-    z = gi_star_z(F.col("lag"), F.col("w1"), F.col("w2"), F.col("n"), F.col("mean"), F.col("stddev"))
-    return joined.withColumn("z", z).select(*SCORE_COLUMNS)
+@dataclass(frozen=True)
+class Moments:
+    """The global moments of a grid's cell values, held on the driver."""
+
+    n: int
+    mean: float
+    stddev: float
+
+    @classmethod
+    def of(cls, stats: DataFrame | "Moments") -> "Moments":
+        """Collect the single row of ``grid_stats`` (a global aggregate)."""
+        if isinstance(stats, Moments):
+            return stats
+        row = stats.select(*STATS_COLUMNS).first()
+        return cls(int(row["n"]), float(row["mean"]), float(row["stddev"]))
+
+
+def _score(lags: DataFrame, stats: DataFrame | Moments) -> DataFrame:
+    # The moments are one row by construction; they enter the plan as
+    # literals, so scoring is a projection with no join.
+    m = Moments.of(stats)
+    z = gi_star_z(
+        F.col("lag"),
+        F.col("w1"),
+        F.col("w2"),
+        F.lit(m.n).cast("bigint"),
+        F.lit(m.mean).cast("double"),
+        F.lit(m.stddev).cast("double"),
+    )
+    return lags.withColumn("z", z).select(*SCORE_COLUMNS)
 
 
-def gi_star(lags: DataFrame, stats: DataFrame, grid: Grid, radius: int = 1, decay: float = 2.0) -> DataFrame:
+def gi_star(lags: DataFrame, stats: DataFrame | Moments, grid: Grid, radius: int = 1, decay: float = 2.0) -> DataFrame:
     """Getis-Ord Gi* z-score of every cell with a neighbourhood sum.
 
     z = (lag - mean*w1) / (stddev * sqrt((n*w2 - w1^2) / (n - 1))), NULL when
     undefined. Cells without a lag row (far from every occupied cell) are not
-    scored; their lag would be 0.
+    scored; their lag would be 0. ``stats`` is the one-row ``grid_stats``
+    table (collected here) or its collected ``Moments``.
     """
     check_neighborhood_params(radius, decay)
     located = add_weight_sums(locate_cells(lags, grid), grid, radius, decay)
@@ -57,7 +84,7 @@ def gi_star(lags: DataFrame, stats: DataFrame, grid: Grid, radius: int = 1, deca
 
 
 def gi_star_as_written(
-    loc_lags: DataFrame, stats: DataFrame, grid: Grid, radius: int = 1, decay: float = 2.0
+    loc_lags: DataFrame, stats: DataFrame | Moments, grid: Grid, radius: int = 1, decay: float = 2.0
 ) -> DataFrame:
     """The original job's score: one z per location id ``x + y*nx``.
 
@@ -78,7 +105,10 @@ def gi_star_as_written(
 
 
 def _rank_order(score: str = "z"):
-    return [F.col(score).desc(), F.col("cell_id").asc()]
+    # Undefined (NULL) scores sort after every score, so they can be dropped
+    # after the limit: a filter on z placed before it would be pushed down
+    # and re-evaluate the whole score expression per row.
+    return [F.col(score).desc_nulls_last(), F.col("cell_id").asc()]
 
 
 def top_cells(scores: DataFrame, k: int = 500, score: str = "z") -> DataFrame:
@@ -90,7 +120,7 @@ def top_cells(scores: DataFrame, k: int = 500, score: str = "z") -> DataFrame:
     """
     if k is None or int(k) < 1:
         raise ValueError(f"k must be >= 1, got {k!r}")
-    top = scores.where(F.col(score).isNotNull()).orderBy(*_rank_order(score)).limit(int(k))
+    top = scores.orderBy(*_rank_order(score)).limit(int(k)).where(F.col(score).isNotNull())
     rank = F.row_number().over(Window.orderBy(*_rank_order(score))).cast("int")
     return top.select(rank.alias("rank"), *scores.columns)
 
@@ -116,8 +146,8 @@ def top_cells_per_slice(scores: DataFrame, grid: Grid, k: int = 10) -> DataFrame
     if k is None or int(k) < 1:
         raise ValueError(f"k must be >= 1, got {k!r}")
     w = Window.partitionBy("t").orderBy(*_rank_order())
-    ranked = scores.where(F.col("z").isNotNull()).withColumn("slice_rank", F.row_number().over(w))
-    top = ranked.where(F.col("slice_rank") <= int(k))
+    ranked = scores.withColumn("slice_rank", F.row_number().over(w))
+    top = ranked.where((F.col("slice_rank") <= int(k)) & F.col("z").isNotNull())
     return with_time_bounds(top, grid).select(
         "t", F.col("slice_rank").cast("int").alias("slice_rank"), "cell_id", "x", "y", "z", "start_ms", "end_ms"
     )

@@ -1,15 +1,15 @@
 """Whole hot spot analyses: points in, ranked space-time cells out.
 
-Plan shape of the published analysis: one scan and aggregate to fit the
-grid (its single row comes to the driver as literals), then one lazy plan
-that bins the points, shuffles partially aggregated (cell, object) spans,
-shuffles per-cell dwell, expands each occupied cell to its neighbours and
-shuffles the per-ring sums. The per-cell table (one row per occupied cell,
-far smaller than the points) feeds both the global moments and the
-neighbour expansion, so it is persisted to memory and disk: the points are
-scanned and shuffled once for both. The moments are a single row broadcast
-to the scoring step. The top k is taken per task and merged, with no global
-sort. ``Analysis.release`` drops the persisted cells once results are used.
+Plan shape of the published analysis. Job 1 scans the points for the grid
+extent; its single row comes to the driver and every later step takes the
+grid as literals. Job 2 bins the points, shuffles partially aggregated
+(cell, object) spans, shuffles per-cell dwell and persists that per-cell
+table (one row per occupied cell, far smaller than the points) to memory
+and disk; the global moments are its one-row aggregate, brought to the
+driver as literals too. Job 3 reads the persisted cells, sums each cell's
+neighbourhood (one more shuffle), scores and keeps the top k per task before
+a merge of at most k rows per task: no global sort and no join.
+``Analysis.release`` drops the persisted cells once results are used.
 """
 
 from __future__ import annotations
@@ -124,7 +124,14 @@ def analyze_as_written(
     if grid is None:
         grid = Grid.fit(points, params.cell_size, params.step_days, include_origin=True)
     binned = assign_cells(points, grid, clamp=False)
-    cells = _persisted_cells(binned, grid)
+    return analyze_cells_as_written(_persisted_cells(binned, grid), grid, params, binned)
+
+
+def analyze_cells_as_written(
+    cells: DataFrame, grid: Grid, params: HotspotParams = HotspotParams(), binned: DataFrame | None = None
+) -> Analysis:
+    """Plan the legacy scoring of per-cell values computed on the legacy grid."""
+    params.validate()
     stats = grid_stats(cells, grid)
     lags = location_sum(cells, grid, params.radius, params.decay)
     scores = gi_star_as_written(lags, stats, grid, params.radius, params.decay)

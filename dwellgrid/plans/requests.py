@@ -2,11 +2,13 @@
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from ..functions.cells import cell_index, linear_id
 from ..operators.grid import Grid, extent, origin_extent_columns
-from .hotspots import AS_WRITTEN, PUBLISHED, HotspotParams, analyze, analyze_as_written, ranked
+from .hotspots import AS_WRITTEN, PUBLISHED, HotspotParams, analyze_cells, analyze_cells_as_written, ranked
 
 # Defaults for a request's missing parameters, those of the original job.
 DEFAULTS = {"cell_size": 0.01, "step_days": 1.0, "radius": 1, "top_k": 500, "decay": 2.0}
@@ -74,17 +76,58 @@ def runnable_requests(requests: DataFrame) -> list[tuple[int, str, HotspotParams
     ]
 
 
+def _binned_for_runs(points: DataFrame, runs: list[tuple[int, bool, Grid]]) -> DataFrame:
+    # Every point once per run, binned on that run's grid: the grids are a
+    # literal array (one struct per run) exploded next to each point, so the
+    # points are read once for all runs and no join is planned.
+    specs = F.array(
+        *[
+            F.struct(
+                F.lit(request_id).cast("bigint").alias("request_id"),
+                F.lit(clamp).alias("clamp"),
+                F.lit(grid.lon_min).cast("double").alias("g_lon0"),
+                F.lit(grid.lat_min).cast("double").alias("g_lat0"),
+                F.lit(float(grid.ts_min_ms)).cast("double").alias("g_ts0"),
+                F.lit(grid.cell_size).cast("double").alias("g_cell"),
+                F.lit(grid.step_ms).cast("double").alias("g_step"),
+                F.lit(grid.nx).cast("bigint").alias("g_nx"),
+                F.lit(grid.ny).cast("bigint").alias("g_ny"),
+                F.lit(grid.nt).cast("bigint").alias("g_nt"),
+            )
+            for request_id, clamp, grid in runs
+        ]
+    )
+    per_run = points.select("object_id", "ts_ms", "lon", "lat", F.inline(specs))
+    clamp = F.col("clamp")
+
+    def index(value, origin, step, size):
+        raw = cell_index(value, F.col(origin), F.col(step))
+        return F.when(clamp, F.least(raw, F.col(size) - 1)).otherwise(raw)
+
+    x = index(F.col("lon"), "g_lon0", "g_cell", "g_nx")
+    y = index(F.col("lat"), "g_lat0", "g_cell", "g_ny")
+    t = index(F.col("ts_ms"), "g_ts0", "g_step", "g_nt")
+    cell_id = linear_id(x, y, t, F.col("g_nx"), F.col("g_ny"))
+    return per_run.select("request_id", "object_id", "ts_ms", cell_id.alias("cell_id"))
+
+
 def run_requested_hotspots(requests: DataFrame, points: DataFrame) -> DataFrame:
     """Ranked cells of every valid, non-repeated request, tagged with its id.
 
     Requests are validated before the points are read. 'published' requests
     give the rows of the Gi* ranking; 'as_written' requests give the legacy
-    ranking with x, y, t and the time bounds NULL. The two extents every grid
-    is fitted from are computed once for all requests, in one scan.
+    ranking with x, y, t and the time bounds NULL.
+
+    The points are scanned twice in all, whatever the number of requests:
+    once for the two extents every grid is fitted from, once to bin each
+    point on every requested grid. Spans and per-cell dwell of all runs are
+    aggregated together (keyed by request) and persisted; each run then
+    scores its own slice of that table.
     """
+    spark = points.sparkSession
     runs = runnable_requests(requests)
     if not runs:
-        return points.sparkSession.createDataFrame(
+        return spark.createDataFrame(
             [],
             "request_id bigint, rank int, cell_id bigint, x bigint, y bigint, t bigint, z double, "
             "start_ms bigint, end_ms bigint",
@@ -93,14 +136,29 @@ def run_requested_hotspots(requests: DataFrame, points: DataFrame) -> DataFrame:
     bounds = ext.select("*", *[expr.alias(f"o_{name}") for name, expr in origin_extent_columns()]).first().asDict()
     plain = {k: v for k, v in bounds.items() if not k.startswith("o_")}
     origin = {k[2:]: v for k, v in bounds.items() if k.startswith("o_")}
+    grids = {
+        request_id: Grid.from_extent(plain if method == PUBLISHED else origin, params.cell_size, params.step_days)
+        for request_id, method, params in runs
+    }
+    binned = _binned_for_runs(points, [(rid, method == PUBLISHED, grids[rid]) for rid, method, _ in runs])
+    visits = binned.groupBy("request_id", "cell_id", "object_id").agg(
+        (F.max("ts_ms") - F.min("ts_ms")).alias("dwell_ms")
+    )
+    all_cells = (
+        visits.groupBy("request_id", "cell_id")
+        .agg(F.sum("dwell_ms").cast("bigint").alias("dwell_ms"))
+        .persist(StorageLevel.MEMORY_AND_DISK)
+    )
     parts = []
     for request_id, method, params in runs:
+        grid = grids[request_id]
+        cells = all_cells.where(F.col("request_id") == request_id).select(
+            "cell_id", "dwell_ms", (F.col("dwell_ms").cast("double") / F.lit(float(grid.step_ms))).alias("value")
+        )
         if method == PUBLISHED:
-            grid = Grid.from_extent(plain, params.cell_size, params.step_days)
-            rows = ranked(analyze(points, params, grid))
+            rows = ranked(analyze_cells(cells, grid, params))
         else:
-            grid = Grid.from_extent(origin, params.cell_size, params.step_days)
-            top = analyze_as_written(points, params, grid).top()
+            top = analyze_cells_as_written(cells, grid, params).top()
             null = F.lit(None).cast("bigint")
             rows = top.select(
                 "rank", "cell_id", null.alias("x"), null.alias("y"), null.alias("t"), "z",

@@ -38,9 +38,10 @@ def test_points_scan_prunes_columns_and_pushes_filters(spark, small_dir):
     assert "IsNotNull(object_id)" in plan
 
 
-def test_scores_read_the_persisted_cells_for_both_uses(analysis):
+def test_scores_read_the_persisted_cells_and_join_nothing(analysis):
     plan = plan_text(analysis.scores)
-    assert plan.count("InMemoryTableScan") == 2
+    assert plan.count("InMemoryTableScan") == 1
+    assert "Join" not in plan
 
 
 def test_row_order_and_repeated_rows_change_nothing(spark, small_dir):
