@@ -8,6 +8,7 @@ cells, 1-day slices, radius 1, decay 2 and the top 500 cells.
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 
 from .operators import dwell as dwell_ops
@@ -28,11 +29,12 @@ BINNED_COLUMNS = POINT_COLUMNS + ("x", "y", "t", "cell_id")
 
 
 def positions_to_points(spark: SparkSession, folder: str) -> DataFrame:
-    """Clean points of the position reports."""
+    """Clean points of the position reports: complete rows with finite coordinates, times as epoch ms."""
     return pos_src.positions_to_points(read_positions(spark, folder))
 
 
 def positions_quality_summary(spark: SparkSession, folder: str) -> DataFrame:
+    """Reports counted by the first reason they are rejected ('kept' for clean ones), to watch the feed."""
     return pos_src.positions_quality_summary(read_positions(spark, folder))
 
 
@@ -40,18 +42,22 @@ def positions_quality_summary(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def extent(spark: SparkSession, folder: str) -> DataFrame:
+    """Bounding box and time range of all clean points."""
     return grid_ops.extent(positions_to_points(spark, folder))
 
 
 def extent_with_origin(spark: SparkSession, folder: str) -> DataFrame:
+    """The legacy extent, widened to contain longitude 0, latitude 0 and 1970-01-01."""
     return grid_ops.extent(positions_to_points(spark, folder), include_origin=True)
 
 
 def fit_grid(spark: SparkSession, folder: str) -> DataFrame:
+    """The analysis grid (extent, steps, segment counts) for 0.01 degree cells and 1-day slices."""
     return grid_ops.fit_grid(positions_to_points(spark, folder), DEFAULT.cell_size, DEFAULT.step_days)
 
 
 def fit_grid_with_origin(spark: SparkSession, folder: str) -> DataFrame:
+    """The legacy grid, fitted to the extent that contains (0, 0, 1970)."""
     return grid_ops.fit_grid(positions_to_points(spark, folder), DEFAULT.cell_size, DEFAULT.step_days, include_origin=True)
 
 
@@ -62,21 +68,25 @@ def _binned(spark: SparkSession, folder: str, legacy: bool = False):
 
 
 def assign_cells(spark: SparkSession, folder: str) -> DataFrame:
+    """Every point with its grid cell x, y, t (clamped into the grid) and linear cell id."""
     _, binned = _binned(spark, folder)
     return binned.select(*BINNED_COLUMNS)
 
 
 def assign_cells_unclamped(spark: SparkSession, folder: str) -> DataFrame:
+    """Every point binned as the legacy job does: legacy grid, upper-edge indexes not clamped."""
     _, binned = _binned(spark, folder, legacy=True)
     return binned.select(*BINNED_COLUMNS)
 
 
 def locate_cells(spark: SparkSession, folder: str) -> DataFrame:
+    """Grid coordinates decoded from the ids of occupied cells."""
     grid, binned = _binned(spark, folder)
     return grid_ops.locate_cells(binned.select("cell_id").distinct(), grid)
 
 
 def cell_time_bounds(spark: SparkSession, folder: str) -> DataFrame:
+    """Start and end (epoch ms) of each occupied cell's time slice."""
     grid, binned = _binned(spark, folder)
     return grid_ops.cell_time_bounds(binned.select("cell_id").distinct(), grid).select("cell_id", "start_ms", "end_ms")
 
@@ -85,11 +95,13 @@ def cell_time_bounds(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def visit_spans(spark: SparkSession, folder: str) -> DataFrame:
+    """First and last report of each object in each occupied cell."""
     _, binned = _binned(spark, folder)
     return dwell_ops.visit_spans(binned)
 
 
 def object_dwell(spark: SparkSession, folder: str) -> DataFrame:
+    """Each object's dwell in each occupied cell, in ms and as a share of the time step."""
     grid, binned = _binned(spark, folder)
     return dwell_ops.object_dwell(dwell_ops.visit_spans(binned), grid)
 
@@ -100,24 +112,29 @@ def _cells(spark: SparkSession, folder: str, legacy: bool = False):
 
 
 def cell_values(spark: SparkSession, folder: str) -> DataFrame:
+    """Total dwell of all objects per occupied cell: the value the statistic scores."""
     return _cells(spark, folder)[1]
 
 
 def cell_values_as_written(spark: SparkSession, folder: str) -> DataFrame:
+    """Cell values on the legacy grid with unclamped ids."""
     return _cells(spark, folder, legacy=True)[1]
 
 
 def grid_stats(spark: SparkSession, folder: str) -> DataFrame:
+    """Mean and population deviation of cell values over every grid cell, empty ones as zeros."""
     grid, cells = _cells(spark, folder)
     return score_ops.grid_stats(cells, grid)
 
 
 def grid_stats_as_written(spark: SparkSession, folder: str) -> DataFrame:
+    """The same moments over the legacy grid and its cell values."""
     grid, cells = _cells(spark, folder, legacy=True)
     return score_ops.grid_stats(cells, grid)
 
 
 def cell_summary(spark: SparkSession, folder: str) -> DataFrame:
+    """One row per occupied cell for maps: position, corner, period, visiting objects, dwell."""
     grid, binned = _binned(spark, folder)
     return dwell_ops.cell_summary(binned, grid)
 
@@ -126,26 +143,31 @@ def cell_summary(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def neighbor_pairs(spark: SparkSession, folder: str) -> DataFrame:
+    """Each occupied cell paired with every in-grid cell within distance 1, itself included."""
     grid, cells = _cells(spark, folder)
     return nb_ops.neighbor_pairs(cells, grid, radius=1)
 
 
 def neighbor_weights(spark: SparkSession, folder: str) -> DataFrame:
+    """Neighbour pairs within distance 2 with their decay weight and the value sent along each."""
     grid, cells = _cells(spark, folder)
     return nb_ops.neighbor_weights(cells, grid, radius=2, decay=2.0)
 
 
 def neighborhood_sum(spark: SparkSession, folder: str) -> DataFrame:
+    """Distance-weighted sum of values around every cell near an occupied one (radius 1)."""
     grid, cells = _cells(spark, folder)
     return nb_ops.neighborhood_sum(cells, grid, radius=1, decay=2.0)
 
 
 def weight_sums(spark: SparkSession, folder: str) -> DataFrame:
+    """Edge-corrected weight and squared-weight sums of each occupied cell (radius 2, decay 2)."""
     grid, cells = _cells(spark, folder)
     return nb_ops.cell_weight_sums(cells, grid, radius=2, decay=2.0)
 
 
 def location_sum(spark: SparkSession, folder: str) -> DataFrame:
+    """The legacy lag: each location's own values times their weight sums, over all slices."""
     grid, cells = _cells(spark, folder, legacy=True)
     return nb_ops.location_sum(cells, grid, radius=1, decay=2.0)
 
@@ -158,66 +180,85 @@ def _analysis(spark: SparkSession, folder: str, params: hs.HotspotParams = DEFAU
 
 
 def gi_star(spark: SparkSession, folder: str) -> DataFrame:
+    """Gi* z-score of every cell near an occupied cell, before ranking."""
     return _analysis(spark, folder).scores
 
 
 def gi_star_as_written(spark: SparkSession, folder: str) -> DataFrame:
+    """Every legacy score: one z per location, time slices merged."""
     return hs.analyze_as_written(positions_to_points(spark, folder), DEFAULT).scores
 
 
 def top_cells(spark: SparkSession, folder: str) -> DataFrame:
+    """The 50 best Gi* scores with their lags and weight sums."""
     return _analysis(spark, folder).top(50)
 
 
 def hotspots(spark: SparkSession, folder: str) -> DataFrame:
+    """The 500 top space-time hot spots by Gi*, with coordinates and slice bounds."""
     return hs.ranked(_analysis(spark, folder))
 
 
 def hotspots_as_written(spark: SparkSession, folder: str) -> DataFrame:
+    """The legacy job's top-500 ranking of locations."""
     return hs.analyze_as_written(positions_to_points(spark, folder), DEFAULT).top().select(*hs.RANKED_AS_WRITTEN_COLUMNS)
 
 
 def hotspots_radius2(spark: SparkSession, folder: str) -> DataFrame:
+    """Top 100 hot spots on 0.05 degree cells with a two-cell neighbourhood."""
     return hs.ranked(_analysis(spark, folder, hs.HotspotParams(0.05, 1.0, 2, 100, 2.0)))
 
 
 def hotspots_radius3_decay3(spark: SparkSession, folder: str) -> DataFrame:
+    """Top 50 hot spots on 0.1 degree, quarter-day cells, radius 3 and decay base 3."""
     return hs.ranked(_analysis(spark, folder, hs.HotspotParams(0.1, 0.25, 3, 50, 3.0)))
 
 
 def hotspots_hourly(spark: SparkSession, folder: str) -> DataFrame:
+    """Top 200 hot spots on 0.02 degree cells and one-hour slices."""
     return hs.ranked(_analysis(spark, folder, hs.HotspotParams(0.02, 1 / 24, 1, 200, 2.0)))
 
 
 def hotspots_significant(spark: SparkSession, folder: str) -> DataFrame:
+    """Every cell whose z reaches 1.96 (95% one-sided), for a hot spot map."""
     analysis = _analysis(spark, folder)
     return score_ops.significant_cells(analysis.scores, analysis.grid, threshold=1.96)
 
 
 def top_cells_per_slice(spark: SparkSession, folder: str) -> DataFrame:
+    """The ten best cells of each time slice, to follow gatherings day by day."""
     analysis = _analysis(spark, folder)
     return score_ops.top_cells_per_slice(analysis.scores, analysis.grid, k=10)
 
 
 def hotspot_object_contributions(spark: SparkSession, folder: str) -> DataFrame:
-    analysis = _analysis(spark, folder)
-    top = analysis.top(10)
-    dwell = dwell_ops.object_dwell(dwell_ops.visit_spans(analysis.binned), analysis.grid)
-    return score_ops.object_contributions(top, dwell, analysis.grid, radius=1, decay=2.0)
+    """The ten top hot spots broken down into the objects whose dwell makes up their lag."""
+    pts = positions_to_points(spark, folder)
+    grid = grid_ops.Grid.fit(pts, DEFAULT.cell_size, DEFAULT.step_days)
+    # One scan: the per-(cell, object) dwell is persisted and feeds both the
+    # cell values (and so the ranking) and the breakdown.
+    dwell = dwell_ops.object_dwell(dwell_ops.visit_spans(grid_ops.assign_cells(pts, grid)), grid).persist(
+        StorageLevel.MEMORY_AND_DISK
+    )
+    analysis = hs.analyze_cells(dwell_ops.cell_values(dwell, grid), grid, DEFAULT)
+    return score_ops.object_contributions(analysis.top(10), dwell, grid, radius=1, decay=2.0)
 
 
 # Reports --------------------------------------------------------------------
 
 
 def write_hotspots(spark: SparkSession, folder: str) -> DataFrame:
+    """The hot spot ranking with its parameters, written as Parquet under the session's work folder and read back."""
     return report_ops.write_hotspots(hotspots(spark, folder), work_dir(spark, "hotspots-parquet"), DEFAULT)
 
 
 def write_hotspots_csv(spark: SparkSession, folder: str) -> DataFrame:
+    """The same report as CSV with a header line, read back."""
     return report_ops.write_hotspots_csv(hotspots(spark, folder), work_dir(spark, "hotspots-csv"), DEFAULT)
 
 
 def write_hotspots_text(spark: SparkSession, folder: str) -> DataFrame:
+    """The legacy ranking in the legacy text report format, read back line by line."""
     return report_ops.write_hotspots_text(hotspots_as_written(spark, folder), work_dir(spark, "hotspots-text"), DEFAULT)
 
 
@@ -225,10 +266,12 @@ def write_hotspots_text(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def validate_run_requests(spark: SparkSession, folder: str) -> DataFrame:
+    """User requests with defaults filled in, validity, the failing parameter and repeats flagged."""
     return req_ops.validate_run_requests(read_run_requests(spark, folder))
 
 
 def run_requested_hotspots(spark: SparkSession, folder: str) -> DataFrame:
+    """The ranking of every valid, non-repeated user request, tagged with its id."""
     return req_ops.run_requested_hotspots(read_run_requests(spark, folder), positions_to_points(spark, folder))
 
 
@@ -236,21 +279,26 @@ def run_requested_hotspots(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def filter_records(spark: SparkSession, folder: str) -> DataFrame:
+    """Log lines shaped like records (no header, exactly four tokens)."""
     return ingest_ops.filter_records(read_position_lines(spark, folder)).select("line")
 
 
 def parse_points(spark: SparkSession, folder: str) -> DataFrame:
+    """Points parsed from the log lines, malformed lines dropped."""
     return ingest_ops.parse_points(read_position_lines(spark, folder), on_malformed="drop")
 
 
 def parse_points_strict(spark: SparkSession, folder: str) -> DataFrame:
+    """Points parsed from the log lines; fails the job on the first malformed line."""
     return ingest_ops.parse_points(read_position_lines(spark, folder), on_malformed="error")
 
 
 def classify_log_lines(spark: SparkSession, folder: str) -> DataFrame:
+    """Every log line labelled header, wrong arity, malformed or valid."""
     return ingest_ops.classify_log_lines(read_position_lines(spark, folder))
 
 
 def log_quality_summary(spark: SparkSession, folder: str) -> DataFrame:
+    """Per received file: line counts by status and the time range of its valid lines."""
     return ingest_ops.log_quality_summary(read_position_lines(spark, folder))
 

@@ -115,3 +115,18 @@ def test_text_report_lines_read_back_as_same_doubles(spark, small_dir, scratch):
         text = fh.read()
     assert "Cell size in degrees: 0.01" in text and "Neighbourhood radius: 1" in text
     assert read_text_report(spark, path).count() == len(expected)
+
+
+def test_command_line_report_and_ingest(spark, small_dir, feed, scratch):
+    from dwellgrid.__main__ import main
+
+    out = os.path.join(scratch, "cli-report")
+    assert main(["report", "--positions", small_dir, "--output", out, "--top-k", "20"]) == 0
+    report = spark.read.parquet(out)
+    assert_same_rows([r[:8] for r in spark_rows(report)], spark_rows(hotspots(jobs.positions_to_points(spark, small_dir), k=20)))
+    text_out = os.path.join(scratch, "cli-text")
+    assert main(["report", "--logs", feed, "--output", text_out, "--format", "text", "--method", "as_written"]) == 0
+    assert read_text_report(spark, text_out).count() > 0
+    assert main(["ingest", "--logs", feed, "--output", os.path.join(scratch, "cli-ingest")]) == 0
+    with pytest.raises(ValueError):
+        main(["report", "--positions", small_dir, "--output", os.path.join(scratch, "bad"), "--cell-size", "0"])
