@@ -19,5 +19,5 @@ def scan_logs(spark: SparkSession, folder: str, pattern: str = "*/*", with_sourc
     reader = spark.read.option("lineSep", "\n")
     lines = reader.text(os.path.join(folder, pattern)).withColumnRenamed("value", "line")
     if with_source:
-        lines = lines.withColumn("source_file", F.input_file_name())
+        lines = lines.select("line", F.col("_metadata.file_path").alias("source_file"))
     return lines

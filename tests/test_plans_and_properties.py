@@ -114,3 +114,15 @@ def test_separable_box_sums_equal_direct_expansion(spark, odd_dir, cell_size, ra
     assert set(direct) == set(passes)
     for cid, lag in direct.items():
         assert passes[cid] == pytest.approx(lag, rel=1e-12, abs=1e-12)
+
+
+def test_per_slice_ranking_limits_each_slice_before_its_shuffle(analysis):
+    from dwellgrid.operators.scoring import top_cells_per_slice
+
+    plan = plan_text(top_cells_per_slice(analysis.scores, analysis.grid, k=10))
+    # The tree prints top-down: final limit, the shuffle by slice, then the
+    # partial limit that runs in every map task before that shuffle.
+    final = plan.index("row_number(), 10, Final")
+    shuffle = plan.index("hashpartitioning(t#")
+    partial = plan.index("row_number(), 10, Partial")
+    assert final < shuffle < partial
