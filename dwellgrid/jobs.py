@@ -231,6 +231,12 @@ def top_cells_per_slice(spark: SparkSession, folder: str) -> DataFrame:
     return score_ops.top_cells_per_slice(analysis.scores, analysis.grid, k=10)
 
 
+def hotspot_persistence(spark: SparkSession, folder: str) -> DataFrame:
+    """Per location, how many 1-day slices are significant hot spots (z >= 1.96) and the longest consecutive run."""
+    analysis = _analysis(spark, folder)
+    return score_ops.significance_runs(analysis.scores, analysis.grid, threshold=1.96)
+
+
 def hotspot_object_contributions(spark: SparkSession, folder: str) -> DataFrame:
     """The ten top hot spots broken down into the objects whose dwell makes up their lag."""
     pts = positions_to_points(spark, folder)

@@ -208,3 +208,41 @@ def object_contributions(
         "contribution",
         share.alias("share"),
     )
+
+
+def significance_runs(scores: DataFrame, grid: Grid, threshold: float = 1.96) -> DataFrame:
+    """How persistently each location is a hot spot over time.
+
+    For every location (x, y) with at least one slice whose z reaches
+    ``threshold``: the number of such slices and the longest run of
+    consecutive ones (earliest run on ties), with its first and last slice
+    and their time bounds. Consecutive slices share t - row_number within a
+    location (gaps and islands); a location's rows are at most nt, so the
+    window per location stays small whatever the data size.
+    """
+    hot = scores.where(F.col("z") >= F.lit(float(threshold))).select(
+        (F.col("x") + F.col("y") * F.lit(grid.nx)).alias("cell_id"), "x", "y", "t"
+    )
+    by_time = Window.partitionBy("cell_id").orderBy("t")
+    islands = hot.withColumn("island", F.col("t") - F.row_number().over(by_time))
+    runs = islands.groupBy("cell_id", "x", "y", "island").agg(
+        F.count(F.lit(1)).alias("run_length"), F.min("t").alias("run_first_t"), F.max("t").alias("run_last_t")
+    )
+    per_loc = Window.partitionBy("cell_id")
+    best = Window.partitionBy("cell_id").orderBy(F.col("run_length").desc(), F.col("run_first_t").asc())
+    ranked = runs.withColumns(
+        {"n_slices": F.sum("run_length").over(per_loc), "pick": F.row_number().over(best)}
+    ).where(F.col("pick") == 1)
+    start, _ = time_bounds(F.col("run_first_t"), grid)
+    _, end = time_bounds(F.col("run_last_t"), grid)
+    return ranked.select(
+        "cell_id",
+        "x",
+        "y",
+        F.col("n_slices").cast("bigint").alias("n_slices"),
+        F.col("run_length").cast("bigint").alias("longest_run"),
+        "run_first_t",
+        "run_last_t",
+        start.alias("run_start_ms"),
+        end.alias("run_end_ms"),
+    )
