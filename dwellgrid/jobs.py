@@ -247,7 +247,7 @@ def hotspot_object_contributions(spark: SparkSession, folder: str) -> DataFrame:
         StorageLevel.MEMORY_AND_DISK
     )
     analysis = hs.analyze_cells(dwell_ops.cell_values(dwell, grid), grid, DEFAULT)
-    return score_ops.object_contributions(analysis.top(10), dwell, grid, radius=1, decay=2.0)
+    return score_ops.object_contributions(analysis.top(10), dwell, grid, radius=1, decay=2.0, k=10)
 
 
 # Reports --------------------------------------------------------------------

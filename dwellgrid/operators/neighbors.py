@@ -24,7 +24,7 @@ def check_neighborhood_params(radius: int, decay: float) -> None:
         raise ValueError(f"decay must be finite and >= 1, got {decay!r}")
 
 
-def _offsets(radius: int) -> Column:
+def neighbor_offsets(radius: int) -> Column:
     # Every (dx, dy, dt) within Chebyshev distance ``radius``, with that distance.
     r = int(radius)
     rows = [
@@ -50,7 +50,7 @@ def neighbor_pairs(cells: DataFrame, grid: Grid, radius: int = 1, keep: tuple[st
     """
     check_neighborhood_params(radius, 2.0)
     located = locate_cells(cells.select("cell_id", *keep), grid)
-    expanded = located.select("cell_id", "x", "y", "t", *keep, F.inline(_offsets(radius)))
+    expanded = located.select("cell_id", "x", "y", "t", *keep, F.inline(neighbor_offsets(radius)))
     nx_, ny_, nt_ = F.col("x") + F.col("dx"), F.col("y") + F.col("dy"), F.col("t") + F.col("dt")
     inside = (
         (nx_ >= 0)

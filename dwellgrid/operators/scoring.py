@@ -7,13 +7,15 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from ..functions.cells import decay_weight, weight_sums
+from ..functions.cells import weight_column, weight_sums
 from ..functions.gistar import gi_star_z
 from .grid import Grid, locate_cells, time_bounds
-from .neighbors import add_weight_sums, check_neighborhood_params
+from .neighbors import add_weight_sums, check_neighborhood_params, neighbor_offsets
 
 STATS_COLUMNS = ("n", "mean", "stddev")
 SCORE_COLUMNS = ("cell_id", "x", "y", "t", "lag", "w1", "w2", "z")
+# Largest neighbourhood table (rows) the object breakdown broadcasts.
+BROADCAST_ROW_BOUND = 1_000_000
 
 
 def grid_stats(cells: DataFrame, grid: Grid) -> DataFrame:
@@ -154,38 +156,30 @@ def top_cells_per_slice(scores: DataFrame, grid: Grid, k: int = 10) -> DataFrame
 
 
 def object_contributions(
-    top: DataFrame, dwell: DataFrame, grid: Grid, radius: int = 1, decay: float = 2.0
+    ranked: DataFrame, dwell: DataFrame, grid: Grid, radius: int = 1, decay: float = 2.0, k: int = 10
 ) -> DataFrame:
-    """Break ranked cells down into the objects whose dwell makes up their lag.
-
-    ``top`` holds rank, cell_id, x, y, t and lag of a bounded number of
-    ranked cells (a top-k list). Each is expanded to its in-grid neighbours;
-    that small table is broadcast against the per-(cell, object) dwell, so
-    the dwell table is scanned once and never shuffled for the join.
-    contribution = sum of weight * dwell_ms / step_ms over the object's
-    cells in the neighbourhood; share = contribution / lag, NULL for lag 0.
+    """Break the ``k`` best ranked cells down into the objects whose dwell
+    makes up their lag.
+
+    ``ranked`` holds rank, cell_id, x, y, t and lag (as ``top_cells`` returns).
+    Its first k rows are expanded to their in-grid neighbours: at most
+    k * (2r + 1)^3 rows, a bound set by the parameters, so that table is
+    broadcast against the per-(cell, object) dwell when the bound is below
+    ``BROADCAST_ROW_BOUND``, and the dwell table is then scanned once and never
+    shuffled for the join. contribution = sum of weight * dwell_ms / step_ms
+    over the object's cells in the neighbourhood; share = contribution / lag,
+    NULL for lag 0.
     """
     check_neighborhood_params(radius, decay)
-    r = int(radius)
-    offsets = F.array(
-        *[
-            F.struct(
-                F.lit(dx).cast("bigint").alias("dx"),
-                F.lit(dy).cast("bigint").alias("dy"),
-                F.lit(dt).cast("bigint").alias("dt"),
-            )
-            for dt in range(-r, r + 1)
-            for dy in range(-r, r + 1)
-            for dx in range(-r, r + 1)
-        ]
+    if k is None or int(k) < 1:
+        raise ValueError(f"k must be >= 1, got {k!r}")
+    top = ranked.orderBy("rank").limit(int(k))
+    around = top.select(
+        "rank", F.col("cell_id").alias("centre_id"), "x", "y", "t", "lag", F.inline(neighbor_offsets(radius))
     )
-    around = top.select("rank", F.col("cell_id").alias("centre_id"), "x", "y", "t", "lag", F.inline(offsets))
     jx, jy, jt = F.col("x") + F.col("dx"), F.col("y") + F.col("dy"), F.col("t") + F.col("dt")
     inside = (jx >= 0) & (jx < grid.nx) & (jy >= 0) & (jy < grid.ny) & (jt >= 0) & (jt < grid.nt)
-    distance = F.greatest(F.abs(F.col("dx")), F.abs(F.col("dy")), F.abs(F.col("dt")))
-    weight = F.lit(1.0)
-    for d in range(r, 1, -1):
-        weight = F.when(distance == d, F.lit(decay_weight(d, decay))).otherwise(weight)
+    weight = weight_column(F.col("distance"), radius, decay)
     hood = around.where(inside).select(
         "rank",
         "centre_id",
@@ -193,8 +187,9 @@ def object_contributions(
         (jx + jy * F.lit(grid.nx) + jt * F.lit(grid.nx * grid.ny)).alias("cell_id"),
         weight.alias("weight"),
     )
-    # A top-k list times (2r + 1)^3 neighbours: bounded by the parameters.
-    joined = dwell.select("cell_id", "object_id", "dwell_ms").join(F.broadcast(hood), "cell_id")
+    bound = int(k) * (2 * int(radius) + 1) ** 3
+    small = F.broadcast(hood) if bound <= BROADCAST_ROW_BOUND else hood
+    joined = dwell.select("cell_id", "object_id", "dwell_ms").join(small, "cell_id")
     per_object = joined.groupBy("rank", "centre_id", "lag", "object_id").agg(
         (F.sum(F.col("weight") * F.col("dwell_ms").cast("double")) / F.lit(float(grid.step_ms))).alias(
             "contribution"
