@@ -19,6 +19,7 @@ from .hotspots import (
     analyze_as_written,
     ranked,
 )
+from .publish import publish, read_latest
 from .report import AS_WRITTEN_REPORT_SCHEMA, REPORT_SCHEMA, write_hotspots
 
 POINTS_SCHEMA = "object_id string, ts_ms bigint, lon double, lat double"
@@ -52,9 +53,10 @@ def ingest_logs(
 
     Valid lines go to ``points_path``; malformed lines, with their text and
     source file, go to ``quarantine_path``; header and wrong-arity lines are
-    only counted. Both outputs are replaced on every run, so a rerun after a
-    failure leaves exactly one copy of each row. The classified lines are
-    persisted (memory and disk) for the two writes and the counts.
+    only counted. Each run publishes a new version of both outputs (see
+    ``publish``), so a rerun after a failure leaves exactly one copy of each
+    row as readers see it. The classified lines are persisted (memory and
+    disk) for the two writes and the counts.
     """
     lines = read_log_lines(spark, folder, with_source=True)
     parsed = parsed_columns(F.col("line"))
@@ -63,10 +65,8 @@ def ingest_logs(
     ).persist(StorageLevel.MEMORY_AND_DISK)
     try:
         by_status = {r["status"]: r["n"] for r in classified.groupBy("status").agg(F.count(F.lit(1)).alias("n")).collect()}
-        classified.where(F.col("status") == VALID).select(*POINT_COLUMNS).write.mode("overwrite").parquet(points_path)
-        classified.where(F.col("status") == MALFORMED).select("source_file", "line").write.mode("overwrite").parquet(
-            quarantine_path
-        )
+        publish(classified.where(F.col("status") == VALID).select(*POINT_COLUMNS), points_path)
+        publish(classified.where(F.col("status") == MALFORMED).select("source_file", "line"), quarantine_path)
     finally:
         classified.unpersist()
     counts = IngestCounts(
@@ -75,7 +75,7 @@ def ingest_logs(
         lines_quarantined=by_status.get(MALFORMED, 0),
         lines_skipped=sum(by_status.values()) - by_status.get(VALID, 0) - by_status.get(MALFORMED, 0),
     )
-    return spark.read.schema(POINTS_SCHEMA).parquet(points_path), counts
+    return read_latest(spark, points_path, schema=POINTS_SCHEMA), counts
 
 
 def log_hotspot_report(spark: SparkSession, folder: str, output: str, params: HotspotParams = HotspotParams()) -> DataFrame:
@@ -83,8 +83,9 @@ def log_hotspot_report(spark: SparkSession, folder: str, output: str, params: Ho
 
     Parameters are checked before any input is read. Malformed lines are
     dropped. The report (rank, cell, coordinates, z, slice bounds and the
-    run's parameters) replaces whatever ``output`` held and is returned read
+    run's parameters) is published as a new version under ``output`` and returned read
     back. A folder without valid lines gives an empty report.
+    Each run publishes a new version of the report under ``output``.
     """
     params.validate()
     points = parse_points(read_log_lines(spark, folder), on_malformed="drop")
@@ -93,7 +94,7 @@ def log_hotspot_report(spark: SparkSession, folder: str, output: str, params: Ho
         write_hotspots(ranked(analysis), output, params)
     finally:
         analysis.release()
-    return spark.read.schema(REPORT_SCHEMA).parquet(output)
+    return read_latest(spark, output, schema=REPORT_SCHEMA)
 
 
 def log_hotspot_report_as_written(
@@ -110,4 +111,4 @@ def log_hotspot_report_as_written(
         write_hotspots(analysis.top().select(*RANKED_AS_WRITTEN_COLUMNS), output, params)
     finally:
         analysis.release()
-    return spark.read.schema(AS_WRITTEN_REPORT_SCHEMA).parquet(output)
+    return read_latest(spark, output, schema=AS_WRITTEN_REPORT_SCHEMA)

@@ -1,0 +1,70 @@
+"""Versioned outputs: every run writes a new version, readers see the latest.
+
+A job never deletes or overwrites what an output path already holds. Each
+run writes its rows into a fresh folder ``run-<version>`` under the output
+path and, only once that write has succeeded, a one-row commit record under
+``commits/``. Readers take the newest committed version, so rerunning a job
+after a stop or a lost executor replaces the result as readers see it,
+leaves exactly one copy of every row in it, and never exposes a partial
+write. Version names sort by creation time.
+"""
+
+from __future__ import annotations
+
+import os
+import time
+import uuid
+
+from pyspark.errors import AnalysisException
+from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
+from pyspark.sql import functions as F
+
+COMMITS = "commits"
+COMMIT_SCHEMA = "version string, path string, format string, committed_at_ms bigint"
+
+
+def new_version() -> str:
+    return f"{time.time_ns():020d}-{uuid.uuid4().hex[:12]}"
+
+
+def publish(df: DataFrame, root: str, fmt: str = "parquet", options: dict | None = None) -> str:
+    """Write ``df`` as a new committed version under ``root``; return its path."""
+    spark = df.sparkSession
+    version = new_version()
+    target = os.path.join(root, f"run-{version}")
+    writer: DataFrameWriter = df.write.format(fmt)
+    for key, value in (options or {}).items():
+        writer = writer.option(key, value)
+    writer.save(target)
+    record = spark.createDataFrame([(version, target, fmt, int(time.time() * 1000))], COMMIT_SCHEMA)
+    record.coalesce(1).write.parquet(os.path.join(root, COMMITS, f"run-{version}"))
+    return target
+
+
+def committed_versions(spark: SparkSession, root: str) -> DataFrame:
+    """One row per committed version under ``root`` (empty if none)."""
+    try:
+        return spark.read.option("recursiveFileLookup", "true").schema(COMMIT_SCHEMA).parquet(os.path.join(root, COMMITS))
+    except AnalysisException as err:
+        if "PATH_NOT_FOUND" not in str(err):
+            raise
+        return spark.createDataFrame([], COMMIT_SCHEMA)
+
+
+def latest_path(spark: SparkSession, root: str) -> str | None:
+    """Path of the newest committed version under ``root``, or None."""
+    row = committed_versions(spark, root).orderBy(F.col("version").desc()).select("path").first()
+    return row["path"] if row else None
+
+
+def read_latest(spark: SparkSession, root: str, fmt: str = "parquet", schema: str | None = None, options: dict | None = None) -> DataFrame:
+    """The rows of the newest committed version under ``root``."""
+    path = latest_path(spark, root)
+    if path is None:
+        raise FileNotFoundError(f"no committed output under {root}")
+    reader = spark.read.format(fmt)
+    if schema:
+        reader = reader.schema(schema)
+    for key, value in (options or {}).items():
+        reader = reader.option(key, value)
+    return reader.load(path)

@@ -1,8 +1,9 @@
 """Storing ranked hot spots: Parquet, CSV with a header, or the original text report.
 
-Every writer replaces what the output folder held, so running a job again
-after a failure leaves exactly one report. A ranking holds at most k rows,
-so the text report is written as a single file.
+Every writer publishes a new version under the output folder (see
+``publish``): the report readers see is replaced, nothing is deleted, and
+running a job again after a failure leaves exactly one report. A ranking
+holds at most k rows, so CSV and text reports are written as single files.
 """
 
 from __future__ import annotations
@@ -11,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from .hotspots import HotspotParams, with_params
+from .publish import publish, read_latest
 
 REPORT_SCHEMA = (
     "rank int, cell_id bigint, x bigint, y bigint, t bigint, z double, start_ms bigint, end_ms bigint, "
@@ -25,22 +27,23 @@ TEXT_LINE_PATTERN = r"^-?[0-9]+,  [^,]+,  $"
 
 
 def write_hotspots(ranked: DataFrame, path: str, params: HotspotParams) -> DataFrame:
-    """Write ranked rows with the run's parameters as Parquet, replacing
-    ``path``; return the table read back."""
-    with_params(ranked, params).write.mode("overwrite").parquet(path)
-    return ranked.sparkSession.read.parquet(path)
+    """Publish ranked rows with the run's parameters as Parquet under
+    ``path``; return the published table read back."""
+    publish(with_params(ranked, params), path, "parquet")
+    return read_latest(ranked.sparkSession, path, "parquet")
 
 
 def write_hotspots_csv(ranked: DataFrame, path: str, params: HotspotParams, schema: str = REPORT_SCHEMA) -> DataFrame:
-    """Write ranked rows with parameters as CSV with a header line, replacing
-    ``path``; return the files read back with ``schema``."""
-    report = with_params(ranked, params)
-    report.write.mode("overwrite").option("header", "true").csv(path)
+    """Publish ranked rows with parameters as one CSV file with a header line
+    under ``path``; return it read back with ``schema``."""
+    # A ranking is at most k rows: one partition, written in rank order.
+    report = with_params(ranked, params).coalesce(1).sortWithinPartitions("rank")
+    publish(report, path, "csv", {"header": "true"})
     return read_csv_report(ranked.sparkSession, path, schema)
 
 
 def read_csv_report(spark: SparkSession, path: str, schema: str = REPORT_SCHEMA) -> DataFrame:
-    return spark.read.option("header", "true").schema(schema).csv(path)
+    return read_latest(spark, path, "csv", schema, {"header": "true"})
 
 
 def _header_lines(params: HotspotParams) -> list[str]:
@@ -66,9 +69,9 @@ def text_report_lines(ranked: DataFrame) -> DataFrame:
 
 
 def write_hotspots_text(ranked: DataFrame, path: str, params: HotspotParams) -> DataFrame:
-    """Write one text report (a parameter header, then one line per ranked
-    row in rank order) to ``path``, replacing it; return the ranking lines
-    read back with their position as rank."""
+    """Publish one text report (a parameter header, then one line per ranked
+    row in rank order) under ``path``; return the ranking lines read back
+    with their position as rank."""
     spark = ranked.sparkSession
     header = spark.createDataFrame(
         [(i - len(_header_lines(params)), text) for i, text in enumerate(_header_lines(params))],
@@ -77,13 +80,15 @@ def write_hotspots_text(ranked: DataFrame, path: str, params: HotspotParams) ->
     body = text_report_lines(ranked)
     # A ranking is at most k rows: one partition, written in order.
     report = header.unionByName(body).coalesce(1).sortWithinPartitions("rank").select("line")
-    report.write.mode("overwrite").text(path)
+    publish(report, path, "text")
     return read_text_report(spark, path)
 
 
 def read_text_report(spark: SparkSession, path: str) -> DataFrame:
-    """Ranking lines of a text report, numbered in file order."""
-    lines = spark.read.option("lineSep", "\n").text(path).withColumn("pos", F.monotonically_increasing_id())
+    """Ranking lines of the latest text report, numbered in file order."""
+    lines = read_latest(spark, path, "text", options={"lineSep": "\n"}).withColumn(
+        "pos", F.monotonically_increasing_id()
+    )
     ranking = lines.where(F.col("value").rlike(TEXT_LINE_PATTERN))
     rank = F.row_number().over(Window.orderBy("pos")).cast("int")
     return ranking.select(rank.alias("rank"), F.col("value").alias("line"))

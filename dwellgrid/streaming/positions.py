@@ -12,11 +12,13 @@ indexes relative to the grid origin (lon_min, lat_min, ts_min):
 * only when a batch moves the origin (a new minimum) is the state rebuilt
   from the stored reports; in practice the extreme minima arrive early.
 
-Each micro-batch writes its reports, its state version, its published
-result and finally a progress row, every one under a folder named by the
-batch id and replaced on replay, so a batch re-run after a stop or a lost
-executor leaves exactly one copy. Spark's checkpoint records which input
-files each batch read, so restarting resumes where the stream stopped.
+Each micro-batch writes its reports, its state version and its published
+result into new folders, then a progress row that commits them; a batch
+replayed after a stop or a lost executor either finds its progress row and
+does nothing, or writes a fresh attempt that the old one's missing progress
+row leaves unread. Nothing is replaced or deleted. Spark's checkpoint
+records which input files each batch read, so restarting resumes where the
+stream stopped.
 """
 
 from __future__ import annotations
@@ -33,6 +35,7 @@ from ..functions.cells import cell_index, linear_id
 from ..operators.dwell import cell_values
 from ..operators.grid import EXTENT_COLUMNS, Grid
 from ..plans.hotspots import HotspotParams, analyze_cells, ranked
+from ..plans.publish import new_version
 from ..sources.positions import positions_to_points
 
 POSITIONS_SCHEMA = "object_id string, ts timestamp, lon double, lat double, received_at timestamp"
@@ -82,11 +85,30 @@ def _merge_extent(prev: dict | None, batch: dict) -> dict:
     return out
 
 
+PROGRESS_SCHEMA = (
+    "batch_id bigint, attempt string, n_reports bigint, n_late bigint, total_reports bigint, "
+    "total_late bigint, max_ts_ms bigint, lon_min double, lon_max double, lat_min double, lat_max double, "
+    "ts_min_ms bigint, ts_max_ms bigint, points_path string, spans_path string, result_path string"
+)
+
+
+def _progress_rows(spark: SparkSession, progress_dir: str) -> DataFrame:
+    try:
+        return spark.read.option("recursiveFileLookup", "true").schema(PROGRESS_SCHEMA).parquet(progress_dir)
+    except AnalysisException as err:
+        if "PATH_NOT_FOUND" not in str(err):
+            raise
+        return spark.createDataFrame([], PROGRESS_SCHEMA)
+
+
 class DwellStream:
     """The per-batch work of a position stream, with its state under ``state_dir``.
 
     ``publish`` is ``"cells"`` (cell values) or ``"hotspots"`` (the ranked
-    top-k list with ``params``).
+    top-k list with ``params``). Every attempt at a batch writes new folders;
+    its progress row, written last, commits them. A batch replayed after its
+    progress row was written is skipped, so nothing is written twice and no
+    folder is ever replaced or deleted.
     """
 
     def __init__(self, state_dir: str, params: HotspotParams = HotspotParams(), publish: str = CELLS):
@@ -94,30 +116,23 @@ class DwellStream:
             raise ValueError(f"publish must be {CELLS!r} or {HOTSPOTS!r}, got {publish!r}")
         self.params = params.validate()
         self.publish = publish
-        self.points_dir = os.path.join(state_dir, "points")
-        self.spans_dir = os.path.join(state_dir, "spans")
-        self.results_dir = os.path.join(state_dir, "results")
+        self.state_dir = state_dir
         self.progress_dir = os.path.join(state_dir, "progress")
 
-    def _batch_path(self, folder: str, batch_id: int) -> str:
-        return os.path.join(folder, f"batch_id={int(batch_id)}")
-
-    def previous_progress(self, spark: SparkSession, batch_id: int) -> dict | None:
-        try:
-            progress = spark.read.parquet(self.progress_dir)
-        except AnalysisException as err:
-            if "PATH_NOT_FOUND" in str(err) or "UNABLE_TO_INFER_SCHEMA" in str(err):
-                return None
-            raise
-        rows = progress.where(F.col("batch_id") < int(batch_id)).orderBy(F.col("batch_id").desc()).limit(1).collect()
-        return rows[0].asDict() if rows else None
+    def _attempt_path(self, kind: str, batch_id: int, attempt: str) -> str:
+        return os.path.join(self.state_dir, kind, f"batch-{int(batch_id):012d}", f"attempt-{attempt}")
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
-        prev = self.previous_progress(spark, batch_id)
+        committed = [r.asDict() for r in _progress_rows(spark, self.progress_dir).where(F.col("batch_id") <= int(batch_id)).collect()]
+        if any(r["batch_id"] == int(batch_id) for r in committed):
+            return
+        prev = max(committed, key=lambda r: r["batch_id"]) if committed else None
+        attempt = new_version()
         points = positions_to_points(batch).persist(StorageLevel.MEMORY_AND_DISK)
         try:
-            points.write.mode("overwrite").parquet(self._batch_path(self.points_dir, batch_id))
+            points_path = self._attempt_path("points", batch_id, attempt)
+            points.write.parquet(points_path)
             high_water = prev["max_ts_ms"] if prev else None
             late = F.col("ts_ms") < F.lit(high_water) if high_water is not None else F.lit(False)
             summary = points.agg(
@@ -131,60 +146,60 @@ class DwellStream:
                 F.max("ts_ms").alias("ts_max_ms"),
             ).first().asDict()
             ext = _merge_extent(prev, summary)
-            if ext["lon_min"] is None:
-                self._write_progress(spark, batch_id, summary, ext, prev)
-                return
-            origin = ("lon_min", "lat_min", "ts_min_ms")
-            rebuild = prev is None or prev.get("lon_min") is None or any(ext[c] != prev[c] for c in origin)
-            if rebuild:
-                history = spark.read.parquet(self.points_dir).where(F.col("batch_id") <= int(batch_id))
-                spans = _raw_spans(history.drop("batch_id"), ext, self.params)
-            else:
-                old = spark.read.parquet(self._batch_path(self.spans_dir, prev["batch_id"]))
-                spans = (
-                    old.unionByName(_raw_spans(points, ext, self.params))
-                    .groupBy(*SPAN_KEYS)
-                    .agg(F.min("first_ms").alias("first_ms"), F.max("last_ms").alias("last_ms"))
-                )
-            spans.write.mode("overwrite").parquet(self._batch_path(self.spans_dir, batch_id))
-            self._publish(spark, batch_id, ext)
-            self._write_progress(spark, batch_id, summary, ext, prev)
+            spans_path = result_path = None
+            if ext["lon_min"] is not None:
+                origin = ("lon_min", "lat_min", "ts_min_ms")
+                rebuild = prev is None or prev.get("spans_path") is None or any(ext[c] != prev[c] for c in origin)
+                if rebuild:
+                    # The grid origin moved: rebin every committed report.
+                    paths = [r["points_path"] for r in committed] + [points_path]
+                    spans = _raw_spans(spark.read.parquet(*paths), ext, self.params)
+                else:
+                    old = spark.read.parquet(prev["spans_path"])
+                    spans = (
+                        old.unionByName(_raw_spans(points, ext, self.params))
+                        .groupBy(*SPAN_KEYS)
+                        .agg(F.min("first_ms").alias("first_ms"), F.max("last_ms").alias("last_ms"))
+                    )
+                spans_path = self._attempt_path("spans", batch_id, attempt)
+                spans.write.parquet(spans_path)
+                result_path = self._attempt_path("results", batch_id, attempt)
+                self._publish(spark, spans_path, result_path, ext)
+            elif prev is not None:
+                spans_path, result_path = prev["spans_path"], prev["result_path"]
+            self._commit(spark, batch_id, attempt, summary, ext, prev, points_path, spans_path, result_path)
         finally:
             points.unpersist()
 
-    def _publish(self, spark: SparkSession, batch_id: int, ext: dict) -> None:
+    def _publish(self, spark: SparkSession, spans_path: str, result_path: str, ext: dict) -> None:
         grid = Grid.from_extent(ext, self.params.cell_size, self.params.step_days)
-        spans = spark.read.parquet(self._batch_path(self.spans_dir, batch_id))
-        cells = cells_from_spans(spans, grid)
+        cells = cells_from_spans(spark.read.parquet(spans_path), grid)
         if self.publish == CELLS:
-            result = cells
-        else:
-            cells = cells.persist(StorageLevel.MEMORY_AND_DISK)
-            result = ranked(analyze_cells(cells, grid, self.params))
+            cells.write.parquet(result_path)
+            return
+        cells = cells.persist(StorageLevel.MEMORY_AND_DISK)
         try:
-            result.write.mode("overwrite").parquet(self._batch_path(self.results_dir, batch_id))
+            ranked(analyze_cells(cells, grid, self.params)).write.parquet(result_path)
         finally:
-            if self.publish == HOTSPOTS:
-                cells.unpersist()
-
-    def _write_progress(self, spark: SparkSession, batch_id: int, summary: dict, ext: dict, prev: dict | None) -> None:
-        published = batch_id if ext["lon_min"] is not None else (prev or {}).get("published_batch")
-        row = {
-            "n_reports": int(summary["n_reports"]),
-            "n_late": int(summary["n_late"]),
-            "total_reports": int(summary["n_reports"]) + int((prev or {}).get("total_reports") or 0),
-            "total_late": int(summary["n_late"]) + int((prev or {}).get("total_late") or 0),
-            "max_ts_ms": ext["ts_max_ms"],
-            "published_batch": published,
-            **{c: ext[c] for c in EXTENT_COLUMNS},
-        }
-        schema = (
-            "n_reports bigint, n_late bigint, total_reports bigint, total_late bigint, max_ts_ms bigint, "
-            "published_batch bigint, lon_min double, lon_max double, lat_min double, lat_max double, "
-            "ts_min_ms bigint, ts_max_ms bigint"
+            cells.unpersist()
+
+    def _commit(self, spark, batch_id, attempt, summary, ext, prev, points_path, spans_path, result_path) -> None:
+        prev = prev or {}
+        row = (
+            int(batch_id),
+            attempt,
+            int(summary["n_reports"]),
+            int(summary["n_late"]),
+            int(summary["n_reports"]) + int(prev.get("total_reports") or 0),
+            int(summary["n_late"]) + int(prev.get("total_late") or 0),
+            ext["ts_max_ms"],
+            *[ext[c] for c in EXTENT_COLUMNS],
+            points_path,
+            spans_path,
+            result_path,
         )
-        frame = spark.createDataFrame([tuple(row[c.split()[0]] for c in schema.split(", "))], schema)
-        frame.coalesce(1).write.mode("overwrite").parquet(self._batch_path(self.progress_dir, batch_id))
+        frame = spark.createDataFrame([row], PROGRESS_SCHEMA)
+        frame.coalesce(1).write.parquet(self._attempt_path("progress", batch_id, attempt))
 
 
 def start_position_stream(
@@ -212,14 +227,20 @@ def start_position_stream(
 
 
 def read_progress(spark: SparkSession, state_dir: str) -> DataFrame:
-    """One row per processed batch: reports, late reports and the extent so far."""
-    return spark.read.parquet(os.path.join(state_dir, "progress"))
+    """One row per committed batch: reports, late reports, the extent so far
+    and the paths of the batch's state and published result."""
+    return _progress_rows(spark, os.path.join(state_dir, "progress"))
 
 
 def read_published(spark: SparkSession, state_dir: str) -> DataFrame:
     """The latest published result (cell values or the top-k list)."""
-    latest = read_progress(spark, state_dir).agg(F.max("published_batch").alias("b")).first()["b"]
-    results = os.path.join(state_dir, "results")
+    latest = (
+        read_progress(spark, state_dir)
+        .where(F.col("result_path").isNotNull())
+        .orderBy(F.col("batch_id").desc())
+        .select("result_path")
+        .first()
+    )
     if latest is None:
         raise ValueError("the stream has not published a result yet")
-    return spark.read.parquet(os.path.join(results, f"batch_id={int(latest)}"))
+    return spark.read.parquet(latest["result_path"])

@@ -9,6 +9,7 @@ from dwellgrid import jobs
 from dwellgrid.operators.ingest import parse_points
 from dwellgrid.plans.hotspots import HotspotParams, hotspots, hotspots_as_written
 from dwellgrid.plans.ingest import ingest_logs, log_hotspot_report, log_hotspot_report_as_written
+from dwellgrid.plans.publish import committed_versions, latest_path, read_latest
 from dwellgrid.plans.report import read_text_report, write_hotspots, write_hotspots_csv, write_hotspots_text
 from dwellgrid.sources.logs import scan_logs
 from dwellgrid.sources.tables import read_position_lines
@@ -51,7 +52,7 @@ def test_ingest_writes_points_and_quarantine_and_rerun_replaces(spark, small_dir
     assert counts.lines_read == sum(statuses.values())
     assert counts.lines_kept == statuses["valid"]
     assert counts.lines_quarantined == statuses["malformed"]
-    quarantined = spark.read.parquet(quarantine_path)
+    quarantined = read_latest(spark, quarantine_path)
     assert quarantined.count() == statuses["malformed"]
     assert set(quarantined.columns) == {"source_file", "line"}
 
@@ -88,14 +89,20 @@ def test_writers_replace_output_and_round_trip(spark, small_dir, scratch):
     params = HotspotParams()
     parquet_path = os.path.join(scratch, "parquet")
     write_hotspots(ranked, parquet_path, params)
+    before = set(os.listdir(parquet_path))
     back = write_hotspots(ranked, parquet_path, params)
     assert_same_rows([r[:8] for r in spark_rows(back)], expected)
+    # The second run adds a version; nothing already there was removed.
+    assert before < set(os.listdir(parquet_path))
+    assert committed_versions(spark, parquet_path).count() == 2
     csv_path = os.path.join(scratch, "csv")
     write_hotspots_csv(ranked, csv_path, params)
     back_csv = write_hotspots_csv(ranked, csv_path, params)
     assert_same_rows([r[:8] for r in spark_rows(back_csv)], expected, rel=1e-12)
-    header = [p for p in os.listdir(csv_path) if p.endswith(".csv")]
-    with open(os.path.join(csv_path, header[0]), encoding="utf-8") as fh:
+    latest = latest_path(spark, csv_path)
+    header = [p for p in os.listdir(latest) if p.endswith(".csv")]
+    assert len(header) == 1
+    with open(os.path.join(latest, header[0]), encoding="utf-8") as fh:
         assert fh.readline().strip() == "rank,cell_id,x,y,t,z,start_ms,end_ms,cell_size,step_days,radius,k"
 
 
@@ -109,9 +116,10 @@ def test_text_report_lines_read_back_as_same_doubles(spark, small_dir, scratch):
     for line, row in zip(lines, expected):
         cell, z, tail = line.line.split(",  ")
         assert (line.rank, int(cell), float(z), tail) == (row.rank, row.cell_id, row.z, "")
-    files = [p for p in os.listdir(path) if not p.startswith((".", "_"))]
+    latest = latest_path(spark, path)
+    files = [p for p in os.listdir(latest) if not p.startswith((".", "_"))]
     assert len(files) == 1
-    with open(os.path.join(path, files[0]), encoding="utf-8") as fh:
+    with open(os.path.join(latest, files[0]), encoding="utf-8") as fh:
         text = fh.read()
     assert "Cell size in degrees: 0.01" in text and "Neighbourhood radius: 1" in text
     assert read_text_report(spark, path).count() == len(expected)
@@ -122,7 +130,7 @@ def test_command_line_report_and_ingest(spark, small_dir, feed, scratch):
 
     out = os.path.join(scratch, "cli-report")
     assert main(["report", "--positions", small_dir, "--output", out, "--top-k", "20"]) == 0
-    report = spark.read.parquet(out)
+    report = read_latest(spark, out)
     assert_same_rows([r[:8] for r in spark_rows(report)], spark_rows(hotspots(jobs.positions_to_points(spark, small_dir), k=20)))
     text_out = os.path.join(scratch, "cli-text")
     assert main(["report", "--logs", feed, "--output", text_out, "--format", "text", "--method", "as_written"]) == 0

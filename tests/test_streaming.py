@@ -97,3 +97,24 @@ def test_stream_of_position_table_matches_batch(spark, small_dir, scratch):
     expected = cells_from_points(assign_cells(points, grid), grid)
     assert read_progress(spark, state).count() >= 3
     assert_same_rows(spark_rows(read_published(spark, state)), spark_rows(expected))
+
+
+def test_replayed_and_interrupted_batches_leave_one_copy(spark, scratch):
+    from dwellgrid.streaming.positions import DwellStream
+
+    params = HotspotParams(cell_size=0.5, step_days=1.0)
+    state = os.path.join(scratch, "state")
+    handler = DwellStream(state, params, CELLS)
+    first, second = _wave(spark, WAVES[0]), _wave(spark, WAVES[1])
+    handler(first, 0)
+    handler(first, 0)  # replay of a committed batch: nothing happens
+    # An attempt that died after writing its reports but before committing.
+    positions_to_points(second).write.parquet(os.path.join(state, "points", "batch-000000000001", "attempt-dead"))
+    handler(second, 1)
+    progress = read_progress(spark, state).orderBy("batch_id").collect()
+    assert [p.batch_id for p in progress] == [0, 1]
+    assert progress[-1].total_reports == 7
+    points = positions_to_points(_wave(spark, WAVES[0] + WAVES[1]))
+    grid = Grid.fit(points, params.cell_size, params.step_days)
+    expected = cells_from_points(assign_cells(points, grid), grid)
+    assert_same_rows(spark_rows(read_published(spark, state)), spark_rows(expected))
