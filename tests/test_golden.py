@@ -13,7 +13,7 @@ from dwellgrid.operators.neighbors import neighbor_pairs
 from dwellgrid.operators.scoring import grid_stats
 from dwellgrid.plans.hotspots import HotspotParams, analyze, analyze_as_written, hotspots, hotspots_as_written
 
-# Log lines of a small case: "<epoch seconds> <object> <lat> <lon>".
+# Log lines of a small case made up for the test: "<epoch seconds> <object> <lat> <lon>".
 SMALL_CASE = [
     "0 a 0 0",
     "43200 a 0.5 0.5",
