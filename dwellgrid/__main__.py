@@ -14,7 +14,7 @@ import sys
 
 from .plans.hotspots import AS_WRITTEN, PUBLISHED, HotspotParams, analyze, analyze_as_written, ranked
 from .plans.ingest import ingest_logs, log_hotspot_report, log_hotspot_report_as_written
-from .plans.report import write_hotspots, write_hotspots_csv, write_hotspots_text
+from .plans.report import write_hotspots
 
 
 def _parser() -> argparse.ArgumentParser:
@@ -69,13 +69,7 @@ def main(argv: list[str] | None = None) -> int:
         points = positions_to_points(read_positions(spark, args.positions))
     analysis = (analyze if args.method == PUBLISHED else analyze_as_written)(points, params)
     rows = ranked(analysis) if args.method == PUBLISHED else analysis.top().select("rank", "cell_id", "z")
-    writer = {"parquet": write_hotspots, "csv": write_hotspots_csv, "text": write_hotspots_text}[args.format]
-    if args.format == "csv" and args.method == AS_WRITTEN:
-        from .plans.report import AS_WRITTEN_REPORT_SCHEMA
-
-        write_hotspots_csv(rows, args.output, params, AS_WRITTEN_REPORT_SCHEMA)
-    else:
-        writer(rows, args.output, params)
+    write_hotspots(rows, args.output, params, args.format)
     analysis.release()
     return 0
 

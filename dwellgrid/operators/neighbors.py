@@ -13,7 +13,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ..functions.cells import decay_weight, linear_id, weight_column, weight_sums
+from ..functions.cells import decay_weight, linear_id, weight_column
+from ..functions.cells import weight_sums as weight_sum_columns
 from .grid import Grid, locate_cells
 
 
@@ -195,17 +196,23 @@ def neighborhood_sum(
 
 def add_weight_sums(df: DataFrame, grid: Grid, radius: int, decay: float) -> DataFrame:
     """Add edge-corrected w1 and w2 to a table with x, y, t columns."""
-    w1, w2 = weight_sums(F.col("x"), F.col("y"), F.col("t"), grid.nx, grid.ny, grid.nt, radius, decay)
+    w1, w2 = weight_sum_columns(F.col("x"), F.col("y"), F.col("t"), grid.nx, grid.ny, grid.nt, radius, decay)
     return df.withColumns({"w1": w1, "w2": w2})
 
 
+def weight_sums(df: DataFrame, grid: Grid, radius: int = 1, decay: float = 2.0) -> DataFrame:
+    """Add edge-corrected w1 and w2 to any table of cells: its x, y, t columns
+    when present, else the coordinates decoded from ``cell_id``."""
+    check_neighborhood_params(radius, decay)
+    located = df if {"x", "y", "t"} <= set(df.columns) else locate_cells(df, grid)
+    return add_weight_sums(located, grid, radius, decay)
+
+
 def cell_weight_sums(cells: DataFrame, grid: Grid, radius: int = 1, decay: float = 2.0) -> DataFrame:
     """w1 = sum of weights and w2 = sum of squared weights over every in-grid
     cell within ``radius`` of each cell, occupied or not. A closed form per
     row: no join and no enumeration of neighbours."""
-    check_neighborhood_params(radius, decay)
-    located = locate_cells(cells.select("cell_id"), grid)
-    return add_weight_sums(located, grid, radius, decay).select("cell_id", "w1", "w2")
+    return weight_sums(cells.select("cell_id"), grid, radius, decay).select("cell_id", "w1", "w2")
 
 
 def location_sum(cells: DataFrame, grid: Grid, radius: int = 1, decay: float = 2.0) -> DataFrame:
@@ -220,7 +227,7 @@ def location_sum(cells: DataFrame, grid: Grid, radius: int = 1, decay: float = 2
     """
     check_neighborhood_params(radius, decay)
     located = locate_cells(cells.select("cell_id", "dwell_ms"), grid)
-    c1, _ = weight_sums(F.col("x"), F.col("y"), F.col("t"), grid.nx, grid.ny, grid.nt, radius, decay)
+    c1, _ = weight_sum_columns(F.col("x"), F.col("y"), F.col("t"), grid.nx, grid.ny, grid.nt, radius, decay)
     weighted = located.withColumn("c1", c1).where(F.col("c1") > 0)
     loc = (F.col("x") + F.col("y") * F.lit(grid.nx)).alias("cell_id")
     # Sum dwell exactly per (location, weight sum) before weighting, so the

@@ -26,9 +26,24 @@ TEXT_FIELD_SEPARATOR = ",  "
 TEXT_LINE_PATTERN = r"^-?[0-9]+,  [^,]+,  $"
 
 
-def write_hotspots(ranked: DataFrame, path: str, params: HotspotParams) -> DataFrame:
-    """Publish ranked rows with the run's parameters as Parquet under
-    ``path``; return the published table read back."""
+REPORT_FORMATS = ("parquet", "csv", "text")
+
+
+def write_hotspots(ranked: DataFrame, path: str, params: HotspotParams, fmt: str = "parquet") -> DataFrame:
+    """Publish ranked rows with the run's parameters under ``path`` and return
+    the published report read back.
+
+    ``fmt``: ``"parquet"`` (the rows and parameters as a table), ``"csv"``
+    (the same with a header line) or ``"text"`` (the original line format:
+    a parameter header, then ``<cell id>,  <z>,  `` per ranked row).
+    """
+    if fmt == "csv":
+        schema = REPORT_SCHEMA if "x" in ranked.columns else AS_WRITTEN_REPORT_SCHEMA
+        return write_hotspots_csv(ranked, path, params, schema)
+    if fmt == "text":
+        return write_hotspots_text(ranked, path, params)
+    if fmt != "parquet":
+        raise ValueError(f"fmt must be one of {REPORT_FORMATS}, got {fmt!r}")
     publish(with_params(ranked, params), path, "parquet")
     return read_latest(ranked.sparkSession, path, "parquet")
 

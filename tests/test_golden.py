@@ -245,7 +245,7 @@ def test_line_rules(spark):
     assert got == {i: status for i, (_, status) in enumerate(INGEST_CASES)}
     kept = sorted(r.line for r in filter_records(df).collect())
     assert kept == sorted(line for line, s in INGEST_CASES if s in ("valid", "malformed"))
-    parsed = parse_points(df).collect()
+    parsed = parse_points(df, on_malformed="drop").collect()
     assert len(parsed) == sum(1 for _, s in INGEST_CASES if s == "valid")
     first = [r for r in parsed if r.ts_ms == 1704067200000][0]
     assert (first.object_id, first.lat, first.lon) == ("v1", 37.5, 23.25)
@@ -262,7 +262,7 @@ def test_strict_parse_fails_on_malformed_and_passes_clean_input(spark):
     with pytest.raises(Exception, match="malformed position record"):
         parse_points(bad, on_malformed="error").count()
     good = spark.createDataFrame([("1704067200 v1 37.5 23.25",), ("object_ts id lat lon",)], "line string")
-    assert parse_points(good, on_malformed="error").collect() == parse_points(good).collect()
+    assert parse_points(good).collect() == parse_points(good, on_malformed="drop").collect()
 
 
 def test_parameters_are_checked_before_any_job(spark, small):

@@ -46,7 +46,7 @@ def test_ingest_writes_points_and_quarantine_and_rerun_replaces(spark, small_dir
     points_path, quarantine_path = os.path.join(scratch, "points"), os.path.join(scratch, "quarantine")
     for _ in range(2):
         points, counts = ingest_logs(spark, feed, points_path, quarantine_path)
-    expected = parse_points(read_position_lines(spark, small_dir))
+    expected = parse_points(read_position_lines(spark, small_dir), on_malformed="drop")
     assert_same_rows(spark_rows(points), spark_rows(expected))
     statuses = {r.status: r.n for r in jobs.classify_log_lines(spark, small_dir).groupBy("status").agg(F.count("*").alias("n")).collect()}
     assert counts.lines_read == sum(statuses.values())
@@ -67,14 +67,14 @@ def test_ingest_of_empty_folder_gives_empty_table(spark, scratch):
 def test_log_report_matches_hotspots_of_parsed_points(spark, small_dir, feed, scratch):
     out = os.path.join(scratch, "report")
     report = log_hotspot_report(spark, feed, out, HotspotParams())
-    expected = hotspots(parse_points(read_position_lines(spark, small_dir)))
+    expected = hotspots(parse_points(read_position_lines(spark, small_dir), on_malformed="drop"))
     assert report.columns == [
         "rank", "cell_id", "x", "y", "t", "z", "start_ms", "end_ms", "cell_size", "step_days", "radius", "k"
     ]
     assert_same_rows([r[:8] for r in spark_rows(report)], spark_rows(expected))
     assert {(r.cell_size, r.step_days, r.radius, r.k) for r in report.collect()} == {(0.01, 1.0, 1, 500)}
     legacy = log_hotspot_report_as_written(spark, feed, os.path.join(scratch, "legacy"), HotspotParams())
-    assert_same_rows([r[:3] for r in spark_rows(legacy)], spark_rows(hotspots_as_written(parse_points(read_position_lines(spark, small_dir)))))
+    assert_same_rows([r[:3] for r in spark_rows(legacy)], spark_rows(hotspots_as_written(parse_points(read_position_lines(spark, small_dir), on_malformed="drop"))))
 
 
 def test_log_report_checks_parameters_before_reading(spark, scratch):

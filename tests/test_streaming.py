@@ -28,7 +28,7 @@ def test_log_ingest_resumes_without_loss_or_duplicates(spark, small_dir, scratch
     render_logs(lines.where(F.col("file_name") >= cut), source)
     for _ in range(2):  # the second restart finds nothing new
         start_log_ingest(spark, os.path.join(source, "feed"), sink, checkpoint, available_now=True).awaitTermination()
-    assert_same_rows(spark_rows(read_ingested_points(spark, sink)), spark_rows(parse_points(lines)))
+    assert_same_rows(spark_rows(read_ingested_points(spark, sink)), spark_rows(parse_points(lines, on_malformed="drop")))
 
 
 POS_SCHEMA = "object_id string, ts timestamp, lon double, lat double, received_at timestamp"
