@@ -138,3 +138,18 @@ def test_command_line_report_and_ingest(spark, small_dir, feed, scratch):
     assert main(["ingest", "--logs", feed, "--output", os.path.join(scratch, "cli-ingest")]) == 0
     with pytest.raises(ValueError):
         main(["report", "--positions", small_dir, "--output", os.path.join(scratch, "bad"), "--cell-size", "0"])
+
+
+@pytest.mark.parametrize("fmt", ["parquet", "csv", "text"])
+def test_write_hotspots_formats(spark, small_dir, scratch, fmt):
+    legacy = jobs.hotspots_as_written(spark, small_dir)
+    back = write_hotspots(legacy, os.path.join(scratch, fmt), HotspotParams(), fmt)
+    expected = sorted((r.rank, r.cell_id, r.z) for r in legacy.collect())
+    if fmt == "text":
+        got = sorted((r.rank, int(r.line.split(",  ")[0]), float(r.line.split(",  ")[1])) for r in back.collect())
+    else:
+        got = sorted((r.rank, r.cell_id, r.z) for r in back.collect())
+        assert back.columns == ["rank", "cell_id", "z", "cell_size", "step_days", "radius", "k"]
+    assert got == expected
+    with pytest.raises(ValueError):
+        write_hotspots(legacy, os.path.join(scratch, "bad"), HotspotParams(), "json")
