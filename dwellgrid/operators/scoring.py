@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from ..functions.cells import weight_column, weight_sums
 from ..functions.gistar import gi_star_z
+from .frames import materialized
 from .grid import Grid, locate_cells, time_bounds
 from .neighbors import add_weight_sums, check_neighborhood_params, neighbor_offsets
 
@@ -81,7 +82,7 @@ def gi_star(lags: DataFrame, stats: DataFrame | Moments, grid: Grid, radius: int
     table (collected here) or its collected ``Moments``.
     """
     check_neighborhood_params(radius, decay)
-    located = add_weight_sums(locate_cells(lags, grid), grid, radius, decay)
+    located = materialized(add_weight_sums(locate_cells(lags, grid), grid, radius, decay))
     return _score(located, stats)
 
 
@@ -103,7 +104,7 @@ def gi_star_as_written(
         }
     )
     w1, w2 = weight_sums(F.col("x"), F.col("y"), F.col("t"), grid.nx, grid.ny, grid.nt, radius, decay)
-    return _score(located.withColumns({"w1": w1, "w2": w2}), stats)
+    return _score(materialized(located.withColumns({"w1": w1, "w2": w2})), stats)
 
 
 def _rank_order(score: str = "z"):

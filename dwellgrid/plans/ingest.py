@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..functions.parsing import MALFORMED, VALID, line_status, parsed_columns
-from ..operators.ingest import POINT_COLUMNS, parse_points
+from ..operators.ingest import POINT_COLUMNS, parse_points, with_tokens
 from ..sources.logs import scan_logs
 from .hotspots import (
     RANKED_AS_WRITTEN_COLUMNS,
@@ -58,10 +58,13 @@ def ingest_logs(
     row as readers see it. The classified lines are persisted (memory and
     disk) for the two writes and the counts.
     """
-    lines = read_log_lines(spark, folder, with_source=True)
-    parsed = parsed_columns(F.col("line"))
+    lines = with_tokens(read_log_lines(spark, folder, with_source=True))
+    parsed = parsed_columns(F.col("tok"))
     classified = lines.select(
-        "line", "source_file", line_status(F.col("line")).alias("status"), *[parsed[c].alias(c) for c in POINT_COLUMNS]
+        "line",
+        "source_file",
+        line_status(F.col("line"), F.col("tok")).alias("status"),
+        *[parsed[c].alias(c) for c in POINT_COLUMNS],
     ).persist(StorageLevel.MEMORY_AND_DISK)
     try:
         by_status = {r["status"]: r["n"] for r in classified.groupBy("status").agg(F.count(F.lit(1)).alias("n")).collect()}
