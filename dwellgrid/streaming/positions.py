@@ -40,6 +40,8 @@ from ..sources.positions import positions_to_points
 
 POSITIONS_SCHEMA = "object_id string, ts timestamp, lon double, lat double, received_at timestamp"
 SPAN_KEYS = ("gx", "gy", "gt", "object_id")
+# Reports as stored per batch attempt, tagged with the attempt that wrote them.
+STORED_POINTS_SCHEMA = "object_id string, ts_ms bigint, lon double, lat double, attempt string"
 CELLS = "cells"
 HOTSPOTS = "hotspots"
 
@@ -124,12 +126,13 @@ class DwellStream:
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
-        committed = [r.asDict() for r in _progress_rows(spark, self.progress_dir).where(F.col("batch_id") <= int(batch_id)).collect()]
-        if any(r["batch_id"] == int(batch_id) for r in committed):
+        progress = _progress_rows(spark, self.progress_dir)
+        if progress.where(F.col("batch_id") == int(batch_id)).limit(1).count() > 0:
             return
-        prev = max(committed, key=lambda r: r["batch_id"]) if committed else None
+        latest = progress.where(F.col("batch_id") < int(batch_id)).orderBy(F.col("batch_id").desc()).limit(1).collect()
+        prev = latest[0].asDict() if latest else None
         attempt = new_version()
-        points = positions_to_points(batch).persist(StorageLevel.MEMORY_AND_DISK)
+        points = positions_to_points(batch).withColumn("attempt", F.lit(attempt)).persist(StorageLevel.MEMORY_AND_DISK)
         try:
             points_path = self._attempt_path("points", batch_id, attempt)
             points.write.parquet(points_path)
@@ -152,8 +155,15 @@ class DwellStream:
                 rebuild = prev is None or prev.get("spans_path") is None or any(ext[c] != prev[c] for c in origin)
                 if rebuild:
                     # The grid origin moved: rebin every committed report.
-                    paths = [r["points_path"] for r in committed] + [points_path]
-                    spans = _raw_spans(spark.read.parquet(*paths), ext, self.params)
+                    # Reports of attempts that never committed are left out
+                    # by a semi-join on the attempt id they carry.
+                    stored = (
+                        spark.read.option("recursiveFileLookup", "true")
+                        .schema(STORED_POINTS_SCHEMA)
+                        .parquet(os.path.join(self.state_dir, "points"))
+                    )
+                    committed = progress.select("attempt").union(spark.createDataFrame([(attempt,)], "attempt string"))
+                    spans = _raw_spans(stored.join(committed, "attempt", "left_semi"), ext, self.params)
                 else:
                     old = spark.read.parquet(prev["spans_path"])
                     spans = (
