@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import logging
 from dataclasses import dataclass
 
 from pyspark import StorageLevel
@@ -24,6 +25,8 @@ from .report import AS_WRITTEN_REPORT_SCHEMA, REPORT_SCHEMA, write_hotspots
 
 POINTS_SCHEMA = "object_id string, ts_ms bigint, lon double, lat double"
 
+log = logging.getLogger(__name__)
+
 
 @dataclass(frozen=True)
 class IngestCounts:
@@ -78,6 +81,14 @@ def ingest_logs(
         lines_quarantined=by_status.get(MALFORMED, 0),
         lines_skipped=sum(by_status.values()) - by_status.get(VALID, 0) - by_status.get(MALFORMED, 0),
     )
+    log.info(
+        "ingested %s: %d lines read, %d kept, %d quarantined, %d skipped",
+        folder,
+        counts.lines_read,
+        counts.lines_kept,
+        counts.lines_quarantined,
+        counts.lines_skipped,
+    )
     return read_latest(spark, points_path, schema=POINTS_SCHEMA), counts
 
 
