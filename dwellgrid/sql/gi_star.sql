@@ -40,7 +40,9 @@ cells AS (
 ),
 stats AS (
     SELECT n, mean, sqrt(greatest(0.0, sv2 / n - mean * mean)) AS stddev FROM (
-        SELECT g.n_cells AS n, coalesce(sum(c.value), 0) / g.n_cells AS mean, coalesce(sum(c.value * c.value), 0) AS sv2
+        SELECT g.n_cells AS n,
+               coalesce(sum(c.dwell_ms), 0)::DOUBLE / any_value(g.step_ms) / g.n_cells AS mean,
+               coalesce(sum(c.dwell_ms::HUGEINT * c.dwell_ms), 0)::DOUBLE / (any_value(g.step_ms) * any_value(g.step_ms)) AS sv2
         FROM grid g LEFT JOIN cells c ON true GROUP BY g.n_cells
     )
 ),
