@@ -5,7 +5,10 @@ arrive, and a late report never gets dropped. The state kept between
 micro-batches is the visit spans of each object keyed by *unclamped*
 indexes relative to the grid origin (lon_min, lat_min, ts_min):
 
-* a new batch only merges its spans into that state (min/max per key);
+* a new batch only merges its spans into that state (min/max per key),
+  which is kept in blocks of ``SPAN_BLOCK_SLICES`` time slices: a batch
+  rewrites only the blocks its reports fall in, usually the newest one or
+  two, since reports arrive roughly in time order;
   the segment counts nx, ny, nt are applied when results are published, by
   clamping the indexes and regrouping the spans, which is exactly what
   binning every report on the final grid gives;
@@ -66,6 +69,13 @@ def _raw_spans(points: DataFrame, origin: dict, params: HotspotParams) -> DataFr
     return binned.groupBy(*SPAN_KEYS).agg(F.min("ts_ms").alias("first_ms"), F.max("ts_ms").alias("last_ms"))
 
 
+SPAN_SCHEMA = "gx bigint, gy bigint, gt bigint, object_id string, first_ms bigint, last_ms bigint"
+
+
+def _with_block(spans: DataFrame) -> DataFrame:
+    return spans.withColumn("block", F.expr(f"gt div {SPAN_BLOCK_SLICES}"))
+
+
 def cells_from_spans(spans: DataFrame, grid: Grid) -> DataFrame:
     """Cell values of the grid from spans keyed by unclamped indexes."""
     x = F.least(F.col("gx"), F.lit(grid.nx - 1))
@@ -90,8 +100,12 @@ def _merge_extent(prev: dict | None, batch: dict) -> dict:
 PROGRESS_SCHEMA = (
     "batch_id bigint, attempt string, n_reports bigint, n_late bigint, total_reports bigint, "
     "total_late bigint, max_ts_ms bigint, lon_min double, lon_max double, lat_min double, lat_max double, "
-    "ts_min_ms bigint, ts_max_ms bigint, points_path string, spans_path string, result_path string"
+    "ts_min_ms bigint, ts_max_ms bigint, points_path string, "
+    "spans array<struct<block:bigint,path:string>>, result_path string"
 )
+# Time slices per block of span state; a batch rewrites only the blocks its
+# reports fall in.
+SPAN_BLOCK_SLICES = 32
 
 
 def _progress_rows(spark: SparkSession, progress_dir: str) -> DataFrame:
@@ -149,10 +163,11 @@ class DwellStream:
                 F.max("ts_ms").alias("ts_max_ms"),
             ).first().asDict()
             ext = _merge_extent(prev, summary)
-            spans_path = result_path = None
+            manifest, result_path = None, None
             if ext["lon_min"] is not None:
                 origin = ("lon_min", "lat_min", "ts_min_ms")
-                rebuild = prev is None or prev.get("spans_path") is None or any(ext[c] != prev[c] for c in origin)
+                rebuild = prev is None or not prev.get("spans") or any(ext[c] != prev[c] for c in origin)
+                touched = []
                 if rebuild:
                     # The grid origin moved: rebin every committed report.
                     # Reports of attempts that never committed are left out
@@ -163,27 +178,44 @@ class DwellStream:
                         .parquet(os.path.join(self.state_dir, "points"))
                     )
                     committed = progress.select("attempt").union(spark.createDataFrame([(attempt,)], "attempt string"))
-                    spans = _raw_spans(stored.join(committed, "attempt", "left_semi"), ext, self.params)
+                    spans = _with_block(_raw_spans(stored.join(committed, "attempt", "left_semi"), ext, self.params))
+                    manifest = {}
                 else:
-                    old = spark.read.parquet(prev["spans_path"])
-                    spans = (
-                        old.unionByName(_raw_spans(points, ext, self.params))
-                        .groupBy(*SPAN_KEYS)
-                        .agg(F.min("first_ms").alias("first_ms"), F.max("last_ms").alias("last_ms"))
+                    # Only the blocks this batch's reports fall in are merged
+                    # and rewritten; the others stay where they are.
+                    fresh = _with_block(_raw_spans(points, ext, self.params))
+                    manifest = {e["block"]: e["path"] for e in prev["spans"]}
+                    touched = [r["block"] for r in fresh.select("block").distinct().collect()]
+                    old_paths = [manifest[b] for b in touched if b in manifest]
+                    merged = fresh
+                    if old_paths:
+                        old = spark.read.schema(SPAN_SCHEMA).parquet(*old_paths)
+                        merged = _with_block(old).unionByName(fresh)
+                    spans = merged.groupBy(*SPAN_KEYS, "block").agg(
+                        F.min("first_ms").alias("first_ms"), F.max("last_ms").alias("last_ms")
                     )
-                spans_path = self._attempt_path("spans", batch_id, attempt)
-                spans.write.parquet(spans_path)
-                result_path = self._attempt_path("results", batch_id, attempt)
-                self._publish(spark, spans_path, result_path, ext)
+                if rebuild or touched:
+                    spans_root = self._attempt_path("spans", batch_id, attempt)
+                    spans.write.partitionBy("block").parquet(spans_root)
+                    written = spark.read.parquet(spans_root).select("block").distinct().collect()
+                    manifest.update({int(r["block"]): os.path.join(spans_root, f"block={int(r['block'])}") for r in written})
+                    result_path = self._attempt_path("results", batch_id, attempt)
+                    self._publish(spark, list(manifest.values()), result_path, ext)
+                else:
+                    # No clean report in this batch: state and result stand.
+                    result_path = prev["result_path"]
             elif prev is not None:
-                spans_path, result_path = prev["spans_path"], prev["result_path"]
-            self._commit(spark, batch_id, attempt, summary, ext, prev, points_path, spans_path, result_path)
+                manifest = {e["block"]: e["path"] for e in (prev["spans"] or [])}
+                result_path = prev["result_path"]
+            spans_entries = [(int(b), p) for b, p in sorted(manifest.items())] if manifest is not None else None
+            self._commit(spark, batch_id, attempt, summary, ext, prev, points_path, spans_entries, result_path)
         finally:
             points.unpersist()
 
-    def _publish(self, spark: SparkSession, spans_path: str, result_path: str, ext: dict) -> None:
+    def _publish(self, spark: SparkSession, span_paths: list[str], result_path: str, ext: dict) -> None:
         grid = Grid.from_extent(ext, self.params.cell_size, self.params.step_days)
-        cells = cells_from_spans(spark.read.parquet(spans_path), grid)
+        spans = spark.read.schema(SPAN_SCHEMA).parquet(*span_paths)
+        cells = cells_from_spans(spans, grid)
         if self.publish == CELLS:
             cells.write.parquet(result_path)
             return
@@ -193,7 +225,7 @@ class DwellStream:
         finally:
             cells.unpersist()
 
-    def _commit(self, spark, batch_id, attempt, summary, ext, prev, points_path, spans_path, result_path) -> None:
+    def _commit(self, spark, batch_id, attempt, summary, ext, prev, points_path, spans_entries, result_path) -> None:
         prev = prev or {}
         row = (
             int(batch_id),
@@ -205,7 +237,7 @@ class DwellStream:
             ext["ts_max_ms"],
             *[ext[c] for c in EXTENT_COLUMNS],
             points_path,
-            spans_path,
+            spans_entries,
             result_path,
         )
         frame = spark.createDataFrame([row], PROGRESS_SCHEMA)

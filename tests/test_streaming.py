@@ -118,3 +118,21 @@ def test_replayed_and_interrupted_batches_leave_one_copy(spark, scratch):
     grid = Grid.fit(points, params.cell_size, params.step_days)
     expected = cells_from_points(assign_cells(points, grid), grid)
     assert_same_rows(spark_rows(read_published(spark, state)), spark_rows(expected))
+
+
+def test_batch_without_clean_reports_keeps_the_published_result(spark, scratch):
+    from dwellgrid.streaming.positions import DwellStream
+
+    params = HotspotParams(cell_size=0.5, step_days=1.0)
+    state = os.path.join(scratch, "state")
+    handler = DwellStream(state, params, CELLS)
+    handler(_wave(spark, WAVES[0]), 0)
+    before = spark_rows(read_published(spark, state))
+    # Made-up reports that are all rejected: no object id, or a NaN coordinate.
+    handler(_wave(spark, [(None, 50, 1.0, 1.0, 60), ("z", 60, float("nan"), 1.0, 70)]), 1)
+    assert [p.n_reports for p in read_progress(spark, state).orderBy("batch_id").collect()] == [4, 0]
+    assert_same_rows(spark_rows(read_published(spark, state)), before)
+    handler(_wave(spark, WAVES[2]), 2)
+    points = positions_to_points(_wave(spark, WAVES[0] + WAVES[2]))
+    grid = Grid.fit(points, params.cell_size, params.step_days)
+    assert_same_rows(spark_rows(read_published(spark, state)), spark_rows(cells_from_points(assign_cells(points, grid), grid)))
