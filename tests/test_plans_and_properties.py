@@ -126,3 +126,24 @@ def test_per_slice_ranking_limits_each_slice_before_its_shuffle(analysis):
     shuffle = plan.index("hashpartitioning(t#")
     partial = plan.index("row_number(), 10, Partial")
     assert final < shuffle < partial
+
+
+@settings(max_examples=30, deadline=None)
+@given(
+    lo=st.floats(-180, 180, allow_nan=False),
+    span=st.floats(0, 200, allow_nan=False),
+    t0=st.integers(-10**12, 2 * 10**12),
+    dt=st.integers(0, 10**10),
+    cell=st.sampled_from([0.01, 0.02, 0.025, 0.05, 0.0625, 0.1, 1.0]),
+    step=st.sampled_from([1 / 24, 0.25, 0.5, 1.0, 2.0, 7.0]),
+)
+def test_grid_from_extent_equals_fitted_grid(spark, lo, span, t0, dt, cell, step):
+    from dwellgrid.operators.grid import Grid, grid_frame
+
+    ext = {"lon_min": lo, "lon_max": lo + span, "lat_min": lo / 2, "lat_max": lo / 2 + span / 3,
+           "ts_min_ms": t0, "ts_max_ms": t0 + dt}
+    frame = spark.createDataFrame(
+        [tuple(ext.values())],
+        "lon_min double, lon_max double, lat_min double, lat_max double, ts_min_ms bigint, ts_max_ms bigint",
+    )
+    assert Grid.from_row(grid_frame(frame, cell, step).first()) == Grid.from_extent(ext, cell, step)
