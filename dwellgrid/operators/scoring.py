@@ -19,6 +19,23 @@ SCORE_COLUMNS = ("cell_id", "x", "y", "t", "lag", "w1", "w2", "z")
 BROADCAST_ROW_BOUND = 1_000_000
 
 
+def moment_columns(dwell_sum, dwell_sq_sum, n, step_ms) -> tuple:
+    """n, mean and population deviation of cell values from the exact sums of
+    dwell_ms and dwell_ms^2 over the occupied cells (all other cells are 0)."""
+    step = step_ms.cast("double")
+    sum_v = F.coalesce(dwell_sum.cast("double"), F.lit(0.0)) / step
+    sum_v2 = F.coalesce(dwell_sq_sum.cast("double"), F.lit(0.0)) / (step * step)
+    nd = n.cast("double")
+    mean = sum_v / nd
+    stddev = F.sqrt(F.greatest(F.lit(0.0), sum_v2 / nd - mean * mean))
+    return n.cast("bigint").alias("n"), mean.alias("mean"), stddev.alias("stddev")
+
+
+def _exact_sums():
+    dec = F.col("dwell_ms").cast("decimal(38,0)")
+    return F.sum(dec).alias("s1"), F.sum(dec * dec).alias("s2")
+
+
 def grid_stats(cells: DataFrame, grid: Grid) -> DataFrame:
     """Mean and population standard deviation of cell values over all n cells.
 
@@ -27,20 +44,21 @@ def grid_stats(cells: DataFrame, grid: Grid) -> DataFrame:
     DECIMAL(38, 0) and divided once, so the moments do not depend on row
     order. One row; a global aggregate, combined map-side.
     """
-    n = int(grid.n_cells)
-    step = float(grid.step_ms)
-    dec = F.col("dwell_ms").cast("decimal(38,0)")
-    sums = cells.agg(F.sum(dec).alias("s1"), F.sum(dec * dec).alias("s2"))
-    sum_v = F.coalesce(F.col("s1").cast("double"), F.lit(0.0)) / F.lit(step)
-    sum_v2 = F.coalesce(F.col("s2").cast("double"), F.lit(0.0)) / F.lit(step * step)
-    mean = sum_v / F.lit(float(n))
+    sums = cells.agg(*_exact_sums())
     return sums.select(
-        F.lit(n).cast("bigint").alias("n"),
-        mean.alias("mean"),
-        F.sqrt(F.greatest(F.lit(0.0), sum_v2 / F.lit(float(n)) - mean * mean)).alias("stddev"),
+        *moment_columns(F.col("s1"), F.col("s2"), F.lit(int(grid.n_cells)), F.lit(float(grid.step_ms)))
     )
 
 
+def grouped_grid_stats(cells: DataFrame, key: str, grids: dict) -> DataFrame:
+    """``grid_stats`` of several analyses at once: one row per ``key`` value
+    of ``cells``, each on its own grid from ``grids`` (key value -> Grid)."""
+    n_of = F.create_map(*[x for k, g in grids.items() for x in (F.lit(k), F.lit(int(g.n_cells)))])
+    step_of = F.create_map(*[x for k, g in grids.items() for x in (F.lit(k), F.lit(float(g.step_ms)))])
+    sums = cells.groupBy(key).agg(*_exact_sums())
+    return sums.select(key, *moment_columns(F.col("s1"), F.col("s2"), n_of[F.col(key)], step_of[F.col(key)]))
+
+
 @dataclass(frozen=True)
 class Moments:
     """The global moments of a grid's cell values, held on the driver."""

@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 from ..operators.dwell import cells_from_points
 from ..operators.grid import Grid, assign_cells, check_grid_params
 from ..operators.neighbors import check_neighborhood_params, location_sum, neighborhood_sum
-from ..operators.scoring import gi_star, gi_star_as_written, grid_stats, top_cells, with_time_bounds
+from ..operators.scoring import Moments, gi_star, gi_star_as_written, grid_stats, top_cells, with_time_bounds
 
 PUBLISHED = "published"
 AS_WRITTEN = "as_written"
@@ -100,14 +100,18 @@ def analyze(points: DataFrame, params: HotspotParams = HotspotParams(), grid: Gr
 
 
 def analyze_cells(
-    cells: DataFrame, grid: Grid, params: HotspotParams = HotspotParams(), binned: DataFrame | None = None
+    cells: DataFrame,
+    grid: Grid,
+    params: HotspotParams = HotspotParams(),
+    binned: DataFrame | None = None,
+    moments: Moments | None = None,
 ) -> Analysis:
     """Plan the Gi* scoring of per-cell values (cell_id, dwell_ms, value)
-    already computed on ``grid``."""
+    already computed on ``grid``; ``moments`` when they are already known."""
     params.validate()
     stats = grid_stats(cells, grid)
     lags = neighborhood_sum(cells, grid, params.radius, params.decay)
-    scores = gi_star(lags, stats, grid, params.radius, params.decay)
+    scores = gi_star(lags, moments or stats, grid, params.radius, params.decay)
     return Analysis(grid, params, binned, cells, stats, lags, scores)
 
 
@@ -128,13 +132,17 @@ def analyze_as_written(
 
 
 def analyze_cells_as_written(
-    cells: DataFrame, grid: Grid, params: HotspotParams = HotspotParams(), binned: DataFrame | None = None
+    cells: DataFrame,
+    grid: Grid,
+    params: HotspotParams = HotspotParams(),
+    binned: DataFrame | None = None,
+    moments: Moments | None = None,
 ) -> Analysis:
     """Plan the legacy scoring of per-cell values computed on the legacy grid."""
     params.validate()
     stats = grid_stats(cells, grid)
     lags = location_sum(cells, grid, params.radius, params.decay)
-    scores = gi_star_as_written(lags, stats, grid, params.radius, params.decay)
+    scores = gi_star_as_written(lags, moments or stats, grid, params.radius, params.decay)
     return Analysis(grid, params, binned, cells, stats, lags, scores)
 
 

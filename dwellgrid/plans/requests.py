@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from ..functions.cells import cell_index, linear_id
 from ..operators.grid import Grid, extent, origin_extent_columns
+from ..operators.scoring import Moments, grouped_grid_stats
 from .hotspots import AS_WRITTEN, PUBLISHED, HotspotParams, analyze_cells, analyze_cells_as_written, ranked
 
 # Defaults for a request's missing parameters, those of the original job.
@@ -149,16 +150,23 @@ def run_requested_hotspots(requests: DataFrame, points: DataFrame) -> DataFrame:
         .agg(F.sum("dwell_ms").cast("bigint").alias("dwell_ms"))
         .persist(StorageLevel.MEMORY_AND_DISK)
     )
+    # The moments of every run in one aggregate over the persisted cells.
+    moments = {
+        int(r["request_id"]): Moments(int(r["n"]), float(r["mean"]), float(r["stddev"]))
+        for r in grouped_grid_stats(all_cells, "request_id", grids).collect()
+    }
     parts = []
     for request_id, method, params in runs:
         grid = grids[request_id]
         cells = all_cells.where(F.col("request_id") == request_id).select(
             "cell_id", "dwell_ms", (F.col("dwell_ms").cast("double") / F.lit(float(grid.step_ms))).alias("value")
         )
+        # A run without any cell has no row in the aggregate: all-zero moments.
+        m = moments.get(request_id, Moments(int(grid.n_cells), 0.0, 0.0))
         if method == PUBLISHED:
-            rows = ranked(analyze_cells(cells, grid, params))
+            rows = ranked(analyze_cells(cells, grid, params, moments=m))
         else:
-            top = analyze_cells_as_written(cells, grid, params).top()
+            top = analyze_cells_as_written(cells, grid, params, moments=m).top()
             null = F.lit(None).cast("bigint")
             rows = top.select(
                 "rank", "cell_id", null.alias("x"), null.alias("y"), null.alias("t"), "z",
