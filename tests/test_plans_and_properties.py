@@ -147,3 +147,21 @@ def test_grid_from_extent_equals_fitted_grid(spark, lo, span, t0, dt, cell, step
         "lon_min double, lon_max double, lat_min double, lat_max double, ts_min_ms bigint, ts_max_ms bigint",
     )
     assert Grid.from_row(grid_frame(frame, cell, step).first()) == Grid.from_extent(ext, cell, step)
+
+
+def test_requested_runs_bin_every_grid_in_one_pass_without_joins(spark, small_dir):
+    from dwellgrid.plans.requests import run_requested_hotspots
+    from dwellgrid.sources.tables import read_run_requests
+
+    result = run_requested_hotspots(read_run_requests(spark, small_dir), positions_to_points(read_positions(spark, small_dir)))
+    plan = plan_text(result)
+    assert "Join" not in plan and "CartesianProduct" not in plan
+    # Every run reads the one persisted table of all runs' cells.
+    import re
+
+    relations = {
+        re.sub(r"#\d+L?", "", line.split("InMemoryRelation")[1].split("]")[0])
+        for line in plan.splitlines()
+        if "InMemoryRelation" in line
+    }
+    assert relations == {" [request_id, cell_id, dwell_ms"}
