@@ -31,8 +31,8 @@ def checkpoint_root(spark: SparkSession) -> str:
     """The shared folder the cluster names for checkpoints.
 
     Read from the running session (``spark.checkpoint.dir`` or an earlier
-    ``setCheckpointDir``). Only when none is set, as in a local session, a new
-    private folder is created and registered.
+    ``setCheckpointDir``). Only a local session without one gets a new private
+    folder; on a cluster the setting is required.
     """
     configured = spark.conf.get("spark.checkpoint.dir", None)
     try:
@@ -45,6 +45,10 @@ def checkpoint_root(spark: SparkSession) -> str:
             return current
         configured = configured or sc.getConf().get("spark.checkpoint.dir", None)
     if not configured:
+        master = spark.conf.get("spark.master", "") or ""
+        if not master.startswith("local"):
+            raise RuntimeError("set spark.checkpoint.dir to a folder every executor can reach")
+        # A local session only: its executors share this machine's disk.
         configured = tempfile.mkdtemp(prefix="dwellgrid-")
     if sc is not None:
         sc.setCheckpointDir(configured)
