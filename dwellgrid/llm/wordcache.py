@@ -9,6 +9,7 @@ tokenizer once per Python worker, and texts are put together from arrays.
 from __future__ import annotations
 
 import functools
+import itertools
 import os
 import re
 from collections.abc import Iterator
@@ -53,6 +54,7 @@ class WordCache:
         self.tokenizer.encode_special_tokens = True
         self.max_words = max_words
         self.drops_space = not self._direct([" "])[0].size
+        self.lowers = self._direct(["A"])[0].tolist() == self._direct(["a"])[0].tolist()
         self._clear()
 
     def _clear(self) -> None:
@@ -76,8 +78,9 @@ class WordCache:
             some = new[at : at + 10_000]
             if not self.drops_space:  # a word stands behind a space, but for the first of a line
                 some = [w if w[:1] == "\n" else f" {w}" for w in some]
-            each = self._direct(some)
-            length, flat = np.fromiter(map(len, each), np.int64, len(each)), np.concatenate(each)
+            each = [e.ids for e in self.tokenizer.encode_batch_fast(some, add_special_tokens=False)]
+            length = np.fromiter(map(len, each), np.int64, len(each))
+            flat = np.fromiter(itertools.chain.from_iterable(each), np.uint32, int(length.sum()))
             while self.used + len(flat) > len(self.ids):
                 self.ids = np.concatenate([self.ids, np.zeros_like(self.ids)])
             here = slice(first + at, first + at + len(some))
@@ -90,13 +93,16 @@ class WordCache:
         if len(self.slots) > self.max_words:
             self._clear()
         if self.drops_space:
-            lines = pc.replace_substring(texts, "\n", " ")
+            # A word's end is its end with or without a space, and so more words are alike.
+            lines = pc.replace_substring_regex(pc.replace_substring(texts, "\n", " "), r"([^\PL\x{130}])([,.])", r"\1 \2")
+            lines = pc.ascii_lower(lines) if self.lowers else lines
         else:  # each text starts as a line does; the line feed's id goes again below
             lines = pc.replace_substring_regex(pc.replace_substring(texts, "\n", " \n"), r"\A", "\n")
         words = pc.split_pattern(lines, " ")
         ends = words.offsets.to_numpy()
         coded = words.values.dictionary_encode()
-        slots = np.fromiter(map(self.slots.__getitem__, coded.dictionary.to_pylist()), np.int64, len(coded.dictionary))
+        distinct = coded.dictionary.to_numpy(zero_copy_only=False)
+        slots = np.fromiter(map(self.slots.__getitem__, distinct), np.int64, len(distinct))
         self._learn()
         slots = slots[coded.indices.to_numpy()]
         length = self.length[slots]
