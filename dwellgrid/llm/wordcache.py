@@ -11,7 +11,6 @@ from __future__ import annotations
 import functools
 import itertools
 import os
-import re
 from collections.abc import Iterator
 
 import numpy as np
@@ -21,7 +20,10 @@ from tokenizers import Tokenizer
 
 #: White space as Unicode defines it, which is how the vocabularies' own patterns read "\s".
 _SPACE = "\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000"
-_RUN_OF_SPACE = re.compile(f"^[{_SPACE}]|[{_SPACE}]{{2}}").search
+#: White space whose split depends on its neighbours, or the sign that stands for a mark without a space before it.
+_WHOLE = f"^[{_SPACE}]|[{_SPACE}][{_SPACE}]|\x01"
+#: A word's end before a full stop or comma, where both vocabularies split.
+_WORD_END = r"([^\PL\x{130}])([,.])"
 
 #: Distinct words held before the cache starts afresh; bounds a worker's memory to about 250 MB.
 MAX_WORDS = 1_000_000
@@ -77,7 +79,7 @@ class WordCache:
         for at in range(0, len(new), 10_000):
             some = new[at : at + 10_000]
             if not self.drops_space:  # a word stands behind a space, but for the first of a line
-                some = [w if w[:1] == "\n" else f" {w}" for w in some]
+                some = [w.lstrip("\x01") if w[:1] in ("\n", "\x01") else f" {w}" for w in some]
             each = [e.ids for e in self.tokenizer.encode_batch_fast(some, add_special_tokens=False)]
             length = np.fromiter(map(len, each), np.int64, len(each))
             flat = np.fromiter(itertools.chain.from_iterable(each), np.uint32, int(length.sum()))
@@ -94,10 +96,11 @@ class WordCache:
             self._clear()
         if self.drops_space:
             # A word's end is its end with or without a space, and so more words are alike.
-            lines = pc.replace_substring_regex(pc.replace_substring(texts, "\n", " "), r"([^\PL\x{130}])([,.])", r"\1 \2")
+            lines = pc.replace_substring_regex(pc.replace_substring(texts, "\n", " "), _WORD_END, r"\1 \2")
             lines = pc.ascii_lower(lines) if self.lowers else lines
         else:  # each text starts as a line does; the line feed's id goes again below
             lines = pc.replace_substring_regex(pc.replace_substring(texts, "\n", " \n"), r"\A", "\n")
+            lines = pc.replace_substring_regex(lines, _WORD_END, "\\1 \x01\\2")
         words = pc.split_pattern(lines, " ")
         ends = words.offsets.to_numpy()
         coded = words.values.dictionary_encode()
@@ -125,7 +128,7 @@ class WordCache:
                 yield from self._encode(part)
                 continue
             # How a run of white space splits depends on all of it, so such texts go through the tokenizer whole.
-            runs = np.fromiter((_RUN_OF_SPACE(t) is not None for t in part.to_pylist()), bool, len(part))
+            runs = pc.match_substring_regex(part, _WHOLE).to_numpy(zero_copy_only=False)
             plain = iter(self._encode(part.filter(pa.array(~runs))) if not runs.all() else [])
             for text, run in zip(part, runs):
                 yield self._direct([text.as_py()])[0] if run else next(plain)
