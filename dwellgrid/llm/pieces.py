@@ -26,7 +26,7 @@ _LITERAL = "\udc81"  # stands, while encoding, for that sign itself; no valid te
 #: A piece never holds a space behind another character, so the lattice falls apart into these.
 _CHUNKS = re.compile(f"{_SPACE}+[^{_SPACE}]*|[^{_SPACE}]+").findall
 #: Nodes held before the lattices start afresh; bounds a worker's memory.
-MAX_NODES = 6_000_000
+MAX_NODES = 4_000_000
 
 
 class Lattices:
@@ -42,50 +42,98 @@ class Lattices:
         size = model.get_piece_size()
         plain = [i for i in range(size) if not (model.is_control(i) or model.is_unknown(i) or model.is_byte(i) or model.is_unused(i))]
         ranks = {i: r for r, i in enumerate(sorted(plain, key=lambda i: (-model.get_score(i), i)), 1)}
-        self.pieces = {model.id_to_piece(i): (i, -sharpness * math.log(ranks[i] + 1)) for i in plain}
-        self.longest = max(map(len, self.pieces))
         self.byte = {int(model.id_to_piece(i)[3:5], 16): i for i in range(size) if model.is_byte(i)}
+        self.weight = np.zeros(size)
+        self.weight[list(ranks)] = [-sharpness * math.log(r + 1) for r in ranks.values()]
         self.rare = -sharpness * math.log(size + 1)
+        # Beginnings of pieces are states; a state and the next character's code, as one number, lead to the next state.
+        states, moves = {"": 0}, {}
+        pieces = {model.id_to_piece(i): i for i in plain}
+        for piece in pieces:
+            for n in range(1, len(piece) + 1):
+                state = states.setdefault(piece[:n], len(states))
+                moves[states[piece[: n - 1]] << 21 | ord(piece[n - 1])] = state
+        self.moves = np.array(sorted(moves), np.int64)
+        self.to = np.array([moves[m] for m in self.moves.tolist()])
+        self.piece_at = np.array([pieces.get(text, -1) for text in states])
         self._clear()
 
     def _clear(self) -> None:
         self.slots = Slots()
-        self.last: list[int] = []  # of each chunk, the node at its end
-        self.first: list[int] = [0]  # of each node, its first edge; node 0 is every chunk's start
-        self.share: list[float] = [1.0]  # of each edge, the probability that it or one before it is drawn
-        self.back: list[int] = [0]
-        self.ids: list[int] = [0]
-
-    def _node(self, edges: list[tuple[float, int, int]]) -> int:
-        self.first.append(len(self.ids))
-        total, so_far = sum(w for w, _, _ in edges), 0.0
-        for weight, back, piece in edges:
-            so_far += weight
-            self.share.append(so_far / total)
-            self.back.append(back)
-            self.ids.append(piece)
-        self.share[-1] = 1.0
-        return len(self.first) - 1
-
-    def _add(self, chunk: str) -> None:
-        """Forward filtering over one chunk."""
-        nodes, sums, look_up = [0], [0.0], self.pieces.get
-        for end in range(1, len(chunk) + 1):
-            ways = []
-            for start in range(max(0, end - self.longest), end):
-                piece = look_up(chunk[start:end])
-                if piece:
-                    ways.append((sums[start] + piece[1], nodes[start], piece[0]))
-            if not ways or look_up(chunk[end - 1]) is None:  # a character without a piece is its bytes
-                node, data = nodes[end - 1], chunk[end - 1].replace(_LITERAL, _SPACE).encode()
-                for byte in data[:-1]:
-                    node = self._node([(1.0, node, self.byte[byte])])
-                ways.append((sums[end - 1] + self.rare * len(data), node, self.byte[data[-1]]))
-            top = max(w for w, _, _ in ways)
-            edges = sorted(((math.exp(w - top), back, piece) for w, back, piece in ways), reverse=True)
-            sums.append(top + math.log(sum(w for w, _, _ in edges)))
-            nodes.append(self._node(edges))
-        self.last.append(nodes[-1])
+        self.last = np.zeros(0, np.int32)  # of each chunk, the node at its end
+        self.first = np.zeros(1, np.int32)  # of each node, its first edge; node 0 is every chunk's start
+        self.share = np.full(1, 2.0, np.float32)  # of each edge, the probability that it or one before it is drawn
+        self.back = np.zeros(1, np.int32)
+        self.ids = np.zeros(1, np.int32)
+
+    def _edges(self, codes: np.ndarray, room: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """All pieces in a row of characters: place of the first character, number of characters, id."""
+        places, state, found = np.arange(len(codes)), np.zeros(len(codes), np.int64), []
+        length = 0
+        while len(places):
+            key = state << 21 | codes[places + length]
+            at = np.minimum(np.searchsorted(self.moves, key), len(self.moves) - 1)
+            goes = self.moves[at] == key
+            places, state = places[goes], self.to[at[goes]]
+            length += 1
+            piece = self.piece_at[state]
+            found.append((places[piece >= 0], np.full((piece >= 0).sum(), length), piece[piece >= 0]))
+            more = room[places] > length
+            places, state = places[more], state[more]
+        return tuple(np.concatenate(column) for column in zip(*found))
+
+    def _add(self, chunks: list[str]) -> None:
+        """Forward filtering over new chunks, all of them a character further at each turn."""
+        text = "".join(chunks)
+        codes = np.frombuffer(text.encode("utf-32-le", "surrogatepass"), "<u4").astype(np.int64)
+        sizes = np.fromiter(map(len, chunks), np.int64, len(chunks))
+        ends = np.cumsum(sizes)
+        inside = np.arange(len(codes)) - np.repeat(ends - sizes, sizes)  # characters before each in its chunk
+        start, length, piece = self._edges(codes, np.repeat(sizes, sizes) - inside)
+        base, n_edges = len(self.first), len(self.ids)
+        node_before = np.where(inside > 0, base + np.arange(len(codes)) - 1, 0)
+        weight, back = self.weight[piece], node_before[start]
+        # A character without a piece of its own is its bytes, one node behind the other.
+        alone = np.ones(len(codes), bool)
+        alone[start[length == 1]] = False
+        extra = []  # node before, byte's id
+        rare = []
+        for k in np.flatnonzero(alone).tolist():
+            data, node = text[k].replace(_LITERAL, _SPACE).encode(), node_before[k]
+            for byte in data[:-1]:
+                extra.append((node, self.byte[byte]))
+                node = base + len(codes) + len(extra) - 1
+            rare.append((k, 1, self.byte[data[-1]], self.rare * len(data), node))
+        if rare:
+            more = [np.array(column) for column in zip(*rare)]
+            start, length, piece, weight, back = (np.concatenate(x) for x in zip((start, length, piece, weight, back), more))
+        end = start + length - 1
+        order = np.lexsort((end, inside[end]))
+        start, end, piece, weight, back = (x[order] for x in (start, end, piece, weight, back))
+        heads = np.flatnonzero(np.r_[True, end[1:] != end[:-1]])  # first edge of each node
+        first = np.zeros(len(codes), np.int64)
+        first[end[heads]] = n_edges + heads
+        share, sums = np.zeros(len(end), np.float64), np.zeros(len(codes) + 1)
+        before = np.where(inside[start] > 0, start - 1, len(codes))  # the last entry of sums is a chunk's start
+        turns = np.searchsorted(inside[end[heads]], np.arange(inside.max() + 2))
+        for a, b in zip(turns[:-1], turns[1:]):
+            edges = slice(heads[a], heads[b] if b < len(heads) else len(end))
+            group = heads[a:b] - heads[a]
+            count = np.diff(np.r_[group, edges.stop - edges.start])
+            ways = sums[before[edges]] + weight[edges]
+            top = np.maximum.reduceat(ways, group)
+            ways = np.exp(ways - np.repeat(top, count))
+            total = np.add.reduceat(ways, group)
+            sums[end[heads[a:b]]] = top + np.log(total)
+            so_far = np.cumsum(ways / np.repeat(total, count))
+            share[edges] = so_far - np.repeat(np.arange(len(group)), count)
+        share[np.r_[heads[1:], len(end)] - 1] = 2.0
+        behind = np.array(extra, np.int64).reshape(-1, 2)
+        self.first = np.concatenate([self.first, first, n_edges + len(end) + np.arange(len(behind))]).astype(np.int32)
+        self.share = np.concatenate([self.share, share, np.full(len(behind), 2.0)]).astype(np.float32)
+        self.back = np.concatenate([self.back, back, behind[:, 0]]).astype(np.int32)
+        self.ids = np.concatenate([self.ids, piece, behind[:, 1]]).astype(np.int32)
+        self.last = np.concatenate([self.last, base + ends - 1]).astype(np.int32)
 
     def sample(self, texts: list[str | None], seeds: np.ndarray) -> list[np.ndarray]:
         """Piece ids of one segmentation of each text, drawn by its seed."""
@@ -96,29 +144,25 @@ class Lattices:
             chunks = _CHUNKS(_SPACE + text.replace(_SPACE, _LITERAL).replace(" ", _SPACE)) if text else []
             rows.append(np.fromiter(map(look_up, chunks), np.int64, len(chunks)))
         new, self.slots.new = self.slots.new, []
-        for chunk in new:
-            self._add(chunk)
-        graph = [np.array(x) for x in (self.first, self.share, self.back, self.ids)] if new or not hasattr(self, "graph") else self.graph
-        self.graph = graph
-        last = np.array(self.last, np.int64)
-        return [self._draw(last[row], seed) for row, seed in zip(rows, seeds)]
+        if new:
+            self._add(new)
+        return [self._draw(self.last[row], seed) for row, seed in zip(rows, seeds)]
 
     def _draw(self, node: np.ndarray, seed: int) -> np.ndarray:
         """Backward sampling of all chunks of a text side by side."""
-        first, share, back, ids = self.graph
         chunk = np.arange(len(node))
         drawn, owner = [], []
         step = 0
         while len(node):
             chance = _uniform(seed, chunk, step)
-            edge = first[node]
-            short = np.flatnonzero(chance >= share[edge])
+            edge = self.first[node]
+            short = np.flatnonzero(chance >= self.share[edge])
             while len(short):
                 edge[short] += 1
-                short = short[chance[short] >= share[edge[short]]]
-            drawn.append(ids[edge])
+                short = short[chance[short] >= self.share[edge[short]]]
+            drawn.append(self.ids[edge])
             owner.append(chunk)
-            node = back[edge]
+            node = self.back[edge]
             chunk, node, step = chunk[node > 0], node[node > 0], step + 1
         if not drawn:
             return np.zeros(0, np.uint32)
