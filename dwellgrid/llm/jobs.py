@@ -127,7 +127,10 @@ def document_shards(spark: SparkSession, folder: str) -> DataFrame:
 
 def keep_quality(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """``docs`` without those that the quality rules reject."""
-    return quality.judge_quality(docs, _quality_ratios(spark, docs, folder)).where("kept").select(*docs.columns)
+    judged = quality.judge_quality(docs, _quality_ratios(spark, docs, folder))
+    # A condition on a row's place stays above the judgement's steps; moved below, it would repeat them for each use.
+    placed = judged.select(*docs.columns, "kept", F.monotonically_increasing_id().alias("row place"))
+    return placed.where(F.col("kept") & (F.col("row place") >= 0)).select(*docs.columns)
 
 
 def keep_civil(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
