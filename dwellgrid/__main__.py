@@ -24,7 +24,7 @@ def _parser() -> argparse.ArgumentParser:
     source = report.add_mutually_exclusive_group(required=True)
     source.add_argument("--logs", help="folder of text position logs (one sub-folder per day)")
     source.add_argument("--positions", help="folder holding a positions Parquet table")
-    report.add_argument("--output", required=True, help="report folder; each run adds a new version that readers take as current")
+    report.add_argument("--output", required=True, help="folder for the report, which must not exist yet")
     report.add_argument("--cell-size", type=float, default=0.01, help="cell edge in degrees")
     report.add_argument("--step-days", type=float, default=1.0, help="time slice length in days")
     report.add_argument("--radius", type=int, default=1, help="neighbourhood radius in cells")
@@ -34,7 +34,7 @@ def _parser() -> argparse.ArgumentParser:
     report.add_argument("--format", choices=["parquet", "csv", "text"], default="parquet")
     ingest = sub.add_parser("ingest", help="parse a log folder into a points table")
     ingest.add_argument("--logs", required=True)
-    ingest.add_argument("--output", required=True, help="folder for the versioned points and quarantine tables")
+    ingest.add_argument("--output", required=True, help="folder for the new points and quarantine tables")
     parser.add_argument("--master", help="Spark master, when not set by spark-submit")
     return parser
 
@@ -62,9 +62,9 @@ def main(argv: list[str] | None = None) -> int:
         return 0
     if args.logs:
         from .operators.ingest import parse_points
-        from .plans.ingest import read_log_lines
+        from .sources.logs import scan_logs
 
-        points = parse_points(read_log_lines(spark, args.logs), on_malformed="drop")
+        points = parse_points(scan_logs(spark, args.logs), on_malformed="drop")
     else:
         points = positions_to_points(read_positions(spark, args.positions))
     analysis = (analyze if args.method == PUBLISHED else analyze_as_written)(points, params)

@@ -5,9 +5,7 @@ from __future__ import annotations
 import logging
 from dataclasses import dataclass
 
-from pyspark import StorageLevel
-from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from ..functions.parsing import MALFORMED, VALID, line_status, parsed_columns
@@ -20,7 +18,6 @@ from .hotspots import (
     analyze_as_written,
     ranked,
 )
-from .publish import publish, read_latest
 from .report import AS_WRITTEN_REPORT_SCHEMA, REPORT_SCHEMA, write_hotspots
 
 POINTS_SCHEMA = "object_id string, ts_ms bigint, lon double, lat double"
@@ -38,17 +35,6 @@ class IngestCounts:
     lines_skipped: int
 
 
-def read_log_lines(spark: SparkSession, folder: str, with_source: bool = False) -> DataFrame:
-    """Lines of every file under a log folder; an empty folder gives no rows."""
-    try:
-        return scan_logs(spark, folder, with_source=with_source)
-    except AnalysisException as err:
-        if "PATH_NOT_FOUND" not in str(err):
-            raise
-        schema = "line string, source_file string" if with_source else "line string"
-        return spark.createDataFrame([], schema)
-
-
 def ingest_logs(
     spark: SparkSession, folder: str, points_path: str, quarantine_path: str
 ) -> tuple[DataFrame, IngestCounts]:
@@ -56,30 +42,28 @@ def ingest_logs(
 
     Valid lines go to ``points_path``; malformed lines, with their text and
     source file, go to ``quarantine_path``; header and wrong-arity lines are
-    only counted. Each run publishes a new version of both outputs (see
-    ``publish``), so a rerun after a failure leaves exactly one copy of each
-    row as readers see it. The classified lines are persisted (memory and
-    disk) for the two writes and the counts.
+    only counted. Both must be new folders. The lines are read once for each,
+    and counted as they pass the first time.
     """
-    lines = with_tokens(read_log_lines(spark, folder, with_source=True))
+    lines = with_tokens(scan_logs(spark, folder, with_source=True))
     parsed = parsed_columns(F.col("tok"))
     classified = lines.select(
         "line",
         "source_file",
         line_status(F.col("line"), F.col("tok")).alias("status"),
         *[parsed[c].alias(c) for c in POINT_COLUMNS],
-    ).persist(StorageLevel.MEMORY_AND_DISK)
-    try:
-        by_status = {r["status"]: r["n"] for r in classified.groupBy("status").agg(F.count(F.lit(1)).alias("n")).collect()}
-        publish(classified.where(F.col("status") == VALID).select(*POINT_COLUMNS), points_path)
-        publish(classified.where(F.col("status") == MALFORMED).select("source_file", "line"), quarantine_path)
-    finally:
-        classified.unpersist()
+    )
+    seen = Observation()
+    number = lambda status: F.count(F.when(F.col("status") == status, 1)).alias(status)
+    counted = classified.observe(seen, F.count(F.lit(1)).alias("lines"), number(VALID), number(MALFORMED))
+    counted.where(F.col("status") == VALID).select(*POINT_COLUMNS).write.parquet(points_path)
+    classified.where(F.col("status") == MALFORMED).select("source_file", "line").write.parquet(quarantine_path)
+    found = seen.get
     counts = IngestCounts(
-        lines_read=sum(by_status.values()),
-        lines_kept=by_status.get(VALID, 0),
-        lines_quarantined=by_status.get(MALFORMED, 0),
-        lines_skipped=sum(by_status.values()) - by_status.get(VALID, 0) - by_status.get(MALFORMED, 0),
+        lines_read=found["lines"],
+        lines_kept=found[VALID],
+        lines_quarantined=found[MALFORMED],
+        lines_skipped=found["lines"] - found[VALID] - found[MALFORMED],
     )
     log.info(
         "ingested %s: %d lines read, %d kept, %d quarantined, %d skipped",
@@ -89,7 +73,7 @@ def ingest_logs(
         counts.lines_quarantined,
         counts.lines_skipped,
     )
-    return read_latest(spark, points_path, schema=POINTS_SCHEMA), counts
+    return spark.read.schema(POINTS_SCHEMA).parquet(points_path), counts
 
 
 def log_hotspot_report(spark: SparkSession, folder: str, output: str, params: HotspotParams = HotspotParams()) -> DataFrame:
@@ -97,18 +81,17 @@ def log_hotspot_report(spark: SparkSession, folder: str, output: str, params: Ho
 
     Parameters are checked before any input is read. Malformed lines are
     dropped. The report (rank, cell, coordinates, z, slice bounds and the
-    run's parameters) is published as a new version under ``output`` and returned read
+    run's parameters) fills the new folder ``output`` and is returned read
     back. A folder without valid lines gives an empty report.
-    Each run publishes a new version of the report under ``output``.
     """
     params.validate()
-    points = parse_points(read_log_lines(spark, folder), on_malformed="drop")
+    points = parse_points(scan_logs(spark, folder), on_malformed="drop")
     analysis = analyze(points, params)
     try:
         write_hotspots(ranked(analysis), output, params)
     finally:
         analysis.release()
-    return read_latest(spark, output, schema=REPORT_SCHEMA)
+    return spark.read.schema(REPORT_SCHEMA).parquet(output)
 
 
 def log_hotspot_report_as_written(
@@ -119,10 +102,10 @@ def log_hotspot_report_as_written(
     time slices. Report columns: rank, location id as cell_id, z and the
     run's parameters."""
     params.validate()
-    points = parse_points(read_log_lines(spark, folder), on_malformed="drop")
+    points = parse_points(scan_logs(spark, folder), on_malformed="drop")
     analysis = analyze_as_written(points, params)
     try:
         write_hotspots(analysis.top().select(*RANKED_AS_WRITTEN_COLUMNS), output, params)
     finally:
         analysis.release()
-    return read_latest(spark, output, schema=AS_WRITTEN_REPORT_SCHEMA)
+    return spark.read.schema(AS_WRITTEN_REPORT_SCHEMA).parquet(output)

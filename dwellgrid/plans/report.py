@@ -1,8 +1,7 @@
 """Storing ranked hot spots: Parquet, CSV with a header, or the original text report.
 
-Every writer publishes a new version under the output folder (see
-``publish``): the report readers see is replaced, nothing is deleted, and
-running a job again after a failure leaves exactly one report. A ranking
+Every writer fills a new folder, which any Spark reader can load, and refuses
+one that exists: nothing already stored is ever deleted. A ranking
 holds at most k rows, so CSV and text reports are written as single files.
 """
 
@@ -12,7 +11,6 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from .hotspots import HotspotParams, with_params
-from .publish import publish, read_latest
 
 REPORT_SCHEMA = (
     "rank int, cell_id bigint, x bigint, y bigint, t bigint, z double, start_ms bigint, end_ms bigint, "
@@ -30,8 +28,8 @@ REPORT_FORMATS = ("parquet", "csv", "text")
 
 
 def write_hotspots(ranked: DataFrame, path: str, params: HotspotParams, fmt: str = "parquet") -> DataFrame:
-    """Publish ranked rows with the run's parameters under ``path`` and return
-    the published report read back.
+    """Write ranked rows with the run's parameters to the new folder ``path`` and
+    return the report read back.
 
     ``fmt``: ``"parquet"`` (the rows and parameters as a table), ``"csv"``
     (the same with a header line) or ``"text"`` (the original line format:
@@ -44,31 +42,29 @@ def write_hotspots(ranked: DataFrame, path: str, params: HotspotParams, fmt: str
         return write_hotspots_text(ranked, path, params)
     if fmt != "parquet":
         raise ValueError(f"fmt must be one of {REPORT_FORMATS}, got {fmt!r}")
-    publish(with_params(ranked, params), path, "parquet")
-    return read_latest(ranked.sparkSession, path, "parquet")
+    with_params(ranked, params).write.parquet(path)
+    return ranked.sparkSession.read.parquet(path)
 
 
 def write_hotspots_csv(ranked: DataFrame, path: str, params: HotspotParams, schema: str = REPORT_SCHEMA) -> DataFrame:
-    """Publish ranked rows with parameters as one CSV file with a header line
-    under ``path``; return it read back with ``schema``."""
+    """Write ranked rows with parameters as one CSV file with a header line
+    to ``path``; return it read back with ``schema``."""
     # A ranking is at most k rows: one partition, written in rank order.
     report = with_params(ranked, params).coalesce(1).sortWithinPartitions("rank")
-    publish(report, path, "csv", {"header": "true"})
+    report.write.csv(path, header=True)
     return read_csv_report(ranked.sparkSession, path, schema)
 
 
 def read_csv_report(spark: SparkSession, path: str, schema: str = REPORT_SCHEMA) -> DataFrame:
-    return read_latest(spark, path, "csv", schema, {"header": "true"})
+    return spark.read.csv(path, schema=schema, header=True)
 
 
 def _header_lines(params: HotspotParams) -> list[str]:
     return [
-        "Space-time hot spot analysis",
-        f"Cell size in degrees: {params.cell_size!r}",
-        f"Time step in days: {params.step_days!r}",
-        f"Number of top cells (k): {int(params.k)}",
-        f"Neighbourhood radius: {int(params.radius)}",
-        "Results:",
+        f"cell_size: {params.cell_size!r}",
+        f"step_days: {params.step_days!r}",
+        f"radius: {int(params.radius)}",
+        f"k: {int(params.k)}",
     ]
 
 
@@ -84,7 +80,7 @@ def text_report_lines(ranked: DataFrame) -> DataFrame:
 
 
 def write_hotspots_text(ranked: DataFrame, path: str, params: HotspotParams) -> DataFrame:
-    """Publish one text report (a parameter header, then one line per ranked
+    """Write one text report (a parameter header, then one line per ranked
     row in rank order) under ``path``; return the ranking lines read back
     with their position as rank."""
     spark = ranked.sparkSession
@@ -95,13 +91,13 @@ def write_hotspots_text(ranked: DataFrame, path: str, params: HotspotParams) ->
     body = text_report_lines(ranked)
     # A ranking is at most k rows: one partition, written in order.
     report = header.unionByName(body).coalesce(1).sortWithinPartitions("rank").select("line")
-    publish(report, path, "text")
+    report.write.text(path)
     return read_text_report(spark, path)
 
 
 def read_text_report(spark: SparkSession, path: str) -> DataFrame:
-    """Ranking lines of the latest text report, numbered in file order."""
-    lines = read_latest(spark, path, "text", options={"lineSep": "\n"}).withColumn(
+    """Ranking lines of a text report, numbered in file order."""
+    lines = spark.read.text(path, lineSep="\n").withColumn(
         "pos", F.monotonically_increasing_id()
     )
     ranking = lines.where(F.col("value").rlike(TEXT_LINE_PATTERN))

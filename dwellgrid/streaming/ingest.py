@@ -10,8 +10,6 @@ output is never visible to readers.
 
 from __future__ import annotations
 
-import os
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
@@ -19,14 +17,14 @@ from ..operators.ingest import parse_points
 
 
 def log_point_stream(
-    spark: SparkSession, folder: str, pattern: str = "*/*", max_files_per_trigger: int | None = None
+    spark: SparkSession, folder: str, max_files_per_trigger: int | None = None
 ) -> DataFrame:
-    """Streaming points parsed from every new file under ``folder``;
+    """Streaming points parsed from every new file in ``folder`` and its sub-folders;
     header, wrong-arity and malformed lines are dropped."""
-    reader = spark.readStream.option("lineSep", "\n")
+    reader = spark.readStream.option("lineSep", "\n").option("recursiveFileLookup", "true")
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", int(max_files_per_trigger))
-    lines = reader.text(os.path.join(folder, pattern)).withColumnRenamed("value", "line")
+    lines = reader.text(folder).withColumnRenamed("value", "line")
     return parse_points(lines, on_malformed="drop")
 
 

@@ -27,6 +27,8 @@ stream stopped.
 from __future__ import annotations
 
 import os
+import time
+import uuid
 
 from pyspark import StorageLevel
 from pyspark.errors import AnalysisException
@@ -38,7 +40,6 @@ from ..functions.cells import cell_index, linear_id
 from ..operators.dwell import cell_values
 from ..operators.grid import EXTENT_COLUMNS, Grid
 from ..plans.hotspots import HotspotParams, analyze_cells, ranked
-from ..plans.publish import new_version
 from ..sources.positions import positions_to_points
 
 POSITIONS_SCHEMA = "object_id string, ts timestamp, lon double, lat double, received_at timestamp"
@@ -145,7 +146,7 @@ class DwellStream:
             return
         latest = progress.where(F.col("batch_id") < int(batch_id)).orderBy(F.col("batch_id").desc()).limit(1).collect()
         prev = latest[0].asDict() if latest else None
-        attempt = new_version()
+        attempt = f"{time.time_ns():020d}-{uuid.uuid4().hex[:12]}"
         points = positions_to_points(batch).withColumn("attempt", F.lit(attempt)).persist(StorageLevel.MEMORY_AND_DISK)
         try:
             points_path = self._attempt_path("points", batch_id, attempt)

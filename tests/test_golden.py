@@ -229,6 +229,7 @@ INGEST_CASES = [
     ("1704067560,v1,37.5,23.25", "wrong_arity"),
     ("1704067560\tv1\t37.5\t23.25", "wrong_arity"),
     (" 1704067560 v1 37.5", "malformed"),
+    ("1704067560 v1 37.5 23.25\r", "malformed"),
     ("ts id lat lon", "malformed"),
     ("epoch vessel lat lon", "malformed"),
     ("1704067620.5 v1 37.5 23.25", "malformed"),
@@ -260,7 +261,7 @@ def test_strict_parse_fails_on_malformed_and_passes_clean_input(spark):
     with pytest.raises(Exception, match="malformed position record"):
         parse_points(bad, on_malformed="error").collect()
     with pytest.raises(Exception, match="malformed position record"):
-        parse_points(bad, on_malformed="error").count()
+        parse_points(bad, on_malformed="error").take(1)
     good = spark.createDataFrame([("1704067200 v1 37.5 23.25",), ("object_ts id lat lon",)], "line string")
     assert parse_points(good).collect() == parse_points(good, on_malformed="drop").collect()
 

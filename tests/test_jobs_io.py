@@ -3,13 +3,13 @@
 import os
 
 import pytest
+from pyspark.errors import AnalysisException
 from pyspark.sql import functions as F
 
 from dwellgrid import jobs
 from dwellgrid.operators.ingest import parse_points
 from dwellgrid.plans.hotspots import HotspotParams, hotspots, hotspots_as_written
 from dwellgrid.plans.ingest import ingest_logs, log_hotspot_report, log_hotspot_report_as_written
-from dwellgrid.plans.publish import committed_versions, latest_path, read_latest
 from dwellgrid.plans.report import read_text_report, write_hotspots, write_hotspots_csv, write_hotspots_text
 from dwellgrid.sources.logs import scan_logs
 from dwellgrid.sources.tables import read_position_lines
@@ -42,17 +42,16 @@ def test_scan_logs_reads_every_line_byte_for_byte(spark, small_dir, feed):
     assert got == expected
 
 
-def test_ingest_writes_points_and_quarantine_and_rerun_replaces(spark, small_dir, feed, scratch):
+def test_ingest_writes_points_and_quarantine(spark, small_dir, feed, scratch):
     points_path, quarantine_path = os.path.join(scratch, "points"), os.path.join(scratch, "quarantine")
-    for _ in range(2):
-        points, counts = ingest_logs(spark, feed, points_path, quarantine_path)
+    points, counts = ingest_logs(spark, feed, points_path, quarantine_path)
     expected = parse_points(read_position_lines(spark, small_dir), on_malformed="drop")
     assert_same_rows(spark_rows(points), spark_rows(expected))
     statuses = {r.status: r.n for r in jobs.classify_log_lines(spark, small_dir).groupBy("status").agg(F.count("*").alias("n")).collect()}
     assert counts.lines_read == sum(statuses.values())
     assert counts.lines_kept == statuses["valid"]
     assert counts.lines_quarantined == statuses["malformed"]
-    quarantined = read_latest(spark, quarantine_path)
+    quarantined = spark.read.parquet(quarantine_path)
     assert quarantined.count() == statuses["malformed"]
     assert set(quarantined.columns) == {"source_file", "line"}
 
@@ -64,6 +63,20 @@ def test_ingest_of_empty_folder_gives_empty_table(spark, scratch):
     assert points.columns == ["object_id", "ts_ms", "lon", "lat"]
 
 
+def test_logs_are_read_from_the_folder_and_its_sub_folders(spark, scratch):
+    os.makedirs(os.path.join(scratch, "logs", "day"))
+    for name in ("a.pos", os.path.join("day", "b.pos")):
+        with open(os.path.join(scratch, "logs", name), "w", encoding="utf-8") as fh:
+            fh.write("1704067200 v1 37.5 23.25\n")
+    assert scan_logs(spark, os.path.join(scratch, "logs")).count() == 2
+
+
+def test_missing_log_folder_fails_before_anything_is_written(spark, scratch):
+    with pytest.raises(AnalysisException):
+        log_hotspot_report(spark, os.path.join(scratch, "missing"), os.path.join(scratch, "out"))
+    assert not os.path.exists(os.path.join(scratch, "out"))
+
+
 def test_log_report_matches_hotspots_of_parsed_points(spark, small_dir, feed, scratch):
     out = os.path.join(scratch, "report")
     report = log_hotspot_report(spark, feed, out, HotspotParams())
@@ -83,45 +96,39 @@ def test_log_report_checks_parameters_before_reading(spark, scratch):
     assert not os.path.exists(os.path.join(scratch, "out"))
 
 
-def test_writers_replace_output_and_round_trip(spark, small_dir, scratch):
+def test_writers_round_trip_and_refuse_an_existing_folder(spark, small_dir, scratch):
     ranked = jobs.hotspots(spark, small_dir)
     expected = spark_rows(ranked)
     params = HotspotParams()
     parquet_path = os.path.join(scratch, "parquet")
-    write_hotspots(ranked, parquet_path, params)
-    before = set(os.listdir(parquet_path))
     back = write_hotspots(ranked, parquet_path, params)
+    with pytest.raises(AnalysisException):
+        write_hotspots(ranked, parquet_path, params)
     assert_same_rows([r[:8] for r in spark_rows(back)], expected)
-    # The second run adds a version; nothing already there was removed.
-    assert before < set(os.listdir(parquet_path))
-    assert committed_versions(spark, parquet_path).count() == 2
+    assert_same_rows(spark_rows(spark.read.parquet(parquet_path)), spark_rows(back))
     csv_path = os.path.join(scratch, "csv")
-    write_hotspots_csv(ranked, csv_path, params)
     back_csv = write_hotspots_csv(ranked, csv_path, params)
     assert_same_rows([r[:8] for r in spark_rows(back_csv)], expected, rel=1e-12)
-    latest = latest_path(spark, csv_path)
-    header = [p for p in os.listdir(latest) if p.endswith(".csv")]
+    header = [p for p in os.listdir(csv_path) if p.endswith(".csv")]
     assert len(header) == 1
-    with open(os.path.join(latest, header[0]), encoding="utf-8") as fh:
+    with open(os.path.join(csv_path, header[0]), encoding="utf-8") as fh:
         assert fh.readline().strip() == "rank,cell_id,x,y,t,z,start_ms,end_ms,cell_size,step_days,radius,k"
 
 
 def test_text_report_lines_read_back_as_same_doubles(spark, small_dir, scratch):
     legacy = jobs.hotspots_as_written(spark, small_dir)
     path = os.path.join(scratch, "text")
-    write_hotspots_text(legacy, path, HotspotParams())
     lines = write_hotspots_text(legacy, path, HotspotParams()).orderBy("rank").collect()
     expected = legacy.orderBy("rank").collect()
     assert len(lines) == len(expected)
     for line, row in zip(lines, expected):
         cell, z, tail = line.line.split(",  ")
         assert (line.rank, int(cell), float(z), tail) == (row.rank, row.cell_id, row.z, "")
-    latest = latest_path(spark, path)
-    files = [p for p in os.listdir(latest) if not p.startswith((".", "_"))]
+    files = [p for p in os.listdir(path) if not p.startswith((".", "_"))]
     assert len(files) == 1
-    with open(os.path.join(latest, files[0]), encoding="utf-8") as fh:
+    with open(os.path.join(path, files[0]), encoding="utf-8") as fh:
         text = fh.read()
-    assert "Cell size in degrees: 0.01" in text and "Neighbourhood radius: 1" in text
+    assert "cell_size: 0.01\n" in text and "radius: 1\n" in text
     assert read_text_report(spark, path).count() == len(expected)
 
 
@@ -130,7 +137,7 @@ def test_command_line_report_and_ingest(spark, small_dir, feed, scratch):
 
     out = os.path.join(scratch, "cli-report")
     assert main(["report", "--positions", small_dir, "--output", out, "--top-k", "20"]) == 0
-    report = read_latest(spark, out)
+    report = spark.read.parquet(out)
     assert_same_rows([r[:8] for r in spark_rows(report)], spark_rows(hotspots(jobs.positions_to_points(spark, small_dir), k=20)))
     text_out = os.path.join(scratch, "cli-text")
     assert main(["report", "--logs", feed, "--output", text_out, "--format", "text", "--method", "as_written"]) == 0
