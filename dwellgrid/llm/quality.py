@@ -91,9 +91,11 @@ def log_ratios(docs: DataFrame, trusted: DataFrame, doc_id: str = "doc_id", text
     documents are counted. The result has ``buckets`` numbers, whatever the data.
     """
     marked = trusted.toDF("trusted_id").where("trusted_id is not null").distinct()
-    grams = _with_grams(docs.select(F.col(doc_id).alias("id"), F.col(text).alias("body")), "body")
+    texts = docs.select(F.col(doc_id).alias("id"), F.col(text).alias("body"))
+    # Texts are smaller than the hashes of their n-grams, so those are made after the join.
+    marked_texts = texts.join(marked, F.col("id") == F.col("trusted_id"), "left")
     per_part = (
-        grams.join(marked, F.col("id") == F.col("trusted_id"), "left")
+        _with_grams(marked_texts, "body")
         .select(F.col("trusted_id").isNotNull().cast("long").alias("good"), F.explode(_buckets(buckets)).alias("bucket"))
         .groupBy("bucket")
         .agg(F.count("*").alias("all"), F.sum("good").alias("good"))
