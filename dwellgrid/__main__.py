@@ -70,7 +70,6 @@ def main(argv: list[str] | None = None) -> int:
     analysis = (analyze if args.method == PUBLISHED else analyze_as_written)(points, params)
     rows = ranked(analysis) if args.method == PUBLISHED else analysis.top().select("rank", "cell_id", "z")
     write_hotspots(rows, args.output, params, args.format)
-    analysis.release()
     return 0
 
 

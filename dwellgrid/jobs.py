@@ -8,9 +8,10 @@ cells, 1-day slices, radius 1, decay 2 and the top 500 cells.
 
 from __future__ import annotations
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from .operators import areas as area_ops
 from .operators import dwell as dwell_ops
 from .operators import grid as grid_ops
 from .operators import ingest as ingest_ops
@@ -237,17 +238,49 @@ def hotspot_persistence(spark: SparkSession, folder: str) -> DataFrame:
     return score_ops.significance_runs(analysis.scores, analysis.grid, threshold=1.96)
 
 
+def _top_with_visits(spark: SparkSession, folder: str, k: int):
+    """The grid, the k best cells, and the visits in and around those."""
+    analysis = _analysis(spark, folder)
+    top = analysis.top(k).checkpoint()
+    near = score_ops.points_around(analysis.binned, top, analysis.grid, radius=1, k=k)
+    return analysis.grid, top, dwell_ops.visit_spans(near)
+
+
 def hotspot_object_contributions(spark: SparkSession, folder: str) -> DataFrame:
     """The ten top hot spots broken down into the objects whose dwell makes up their lag."""
-    pts = positions_to_points(spark, folder)
-    grid = grid_ops.Grid.fit(pts, DEFAULT.cell_size, DEFAULT.step_days)
-    # One scan: the per-(cell, object) dwell is persisted and feeds both the
-    # cell values (and so the ranking) and the breakdown.
-    dwell = dwell_ops.object_dwell(dwell_ops.visit_spans(grid_ops.assign_cells(pts, grid)), grid).persist(
-        StorageLevel.MEMORY_AND_DISK
-    )
-    analysis = hs.analyze_cells(dwell_ops.cell_values(dwell, grid), grid, DEFAULT)
-    return score_ops.object_contributions(analysis.top(10), dwell, grid, radius=1, decay=2.0, k=10)
+    grid, top, visits = _top_with_visits(spark, folder, 10)
+    return score_ops.object_contributions(top, dwell_ops.object_dwell(visits, grid), grid, radius=1, decay=2.0, k=10)
+
+
+def object_visits_per_hotspot(spark: SparkSession, folder: str) -> DataFrame:
+    """Every visit behind each of the 500 top hot spots, with its first and last report."""
+    grid, top, visits = _top_with_visits(spark, folder, 500)
+    return score_ops.object_visits(top, visits, grid, radius=1, k=500)
+
+
+def coldspots(spark: SparkSession, folder: str) -> DataFrame:
+    """The 500 coldest cells of a coarse grid (0.5 degrees, radius 2): where objects stay away."""
+    points = pos_src.plausible_points(positions_to_points(spark, folder))
+    analysis = hs.analyze(points, hs.HotspotParams(0.5, 1.0, 2, 500, 2.0))
+    grid = analysis.grid
+    cold = score_ops.with_time_bounds(score_ops.coldest_cells(analysis.lags, analysis.stats, grid, 2, 2.0, 500), grid)
+    lon_lo, lat_lo = (F.lit(o) + F.col(i).cast("double") * F.lit(grid.cell_size) for o, i in ((grid.lon_min, "x"), (grid.lat_min, "y")))
+    return cold.select("rank", "cell_id", "x", "y", "t", lon_lo.alias("lon_lo"), lat_lo.alias("lat_lo"), "z", "start_ms", "end_ms")
+
+
+def _hot_areas(spark: SparkSession, folder: str):
+    analysis = hs.analyze(pos_src.plausible_points(positions_to_points(spark, folder)), DEFAULT)
+    return area_ops.hot_slices(analysis.scores, analysis.grid, threshold=1.96), analysis.binned, analysis.grid
+
+
+def hotspot_areas(spark: SparkSession, folder: str) -> DataFrame:
+    """Neighbouring hot locations joined into areas, with their bounds, strength and traffic."""
+    return area_ops.summarize_areas(*_hot_areas(spark, folder))
+
+
+def hotspot_area_moves(spark: SparkSession, folder: str) -> DataFrame:
+    """Journeys between hot spot areas: their number, the objects making them and the median duration."""
+    return area_ops.area_moves(*_hot_areas(spark, folder))
 
 
 # Reports --------------------------------------------------------------------

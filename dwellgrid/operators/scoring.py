@@ -7,7 +7,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from ..functions.cells import weight_column, weight_sums
+from ..functions.cells import linear_id, weight_column, weight_sums
 from ..functions.gistar import gi_star_z
 from .frames import materialized
 from .grid import Grid, locate_cells, time_bounds
@@ -174,41 +174,49 @@ def top_cells_per_slice(scores: DataFrame, grid: Grid, k: int = 10) -> DataFrame
     )
 
 
-def object_contributions(
-    ranked: DataFrame, dwell: DataFrame, grid: Grid, radius: int = 1, decay: float = 2.0, k: int = 10
-) -> DataFrame:
-    """Break the ``k`` best ranked cells down into the objects whose dwell
-    makes up their lag.
+def _cells_around(ranked: DataFrame, grid: Grid, radius: int, decay: float, k: int) -> DataFrame:
+    """The in-grid cells within ``radius`` of the ``k`` best ranked cells, with their weight.
 
-    ``ranked`` holds rank, cell_id, x, y, t and lag (as ``top_cells`` returns).
-    Its first k rows are expanded to their in-grid neighbours: at most
-    k * (2r + 1)^3 rows, a bound set by the parameters, so that table is
-    broadcast against the per-(cell, object) dwell when the bound is below
-    ``BROADCAST_ROW_BOUND``, and the dwell table is then scanned once and never
-    shuffled for the join. contribution = sum of weight * dwell_ms / step_ms
-    over the object's cells in the neighbourhood; share = contribution / lag,
-    NULL for lag 0.
+    At most k * (2r + 1)^3 rows, a bound set by the parameters; the table is
+    broadcast while that is below ``BROADCAST_ROW_BOUND``.
     """
     check_neighborhood_params(radius, decay)
     if k is None or int(k) < 1:
         raise ValueError(f"k must be >= 1, got {k!r}")
-    top = ranked.orderBy("rank").limit(int(k))
+    top = ranked.where(F.col("rank") <= int(k))
     around = top.select(
         "rank", F.col("cell_id").alias("centre_id"), "x", "y", "t", "lag", F.inline(neighbor_offsets(radius))
     )
     jx, jy, jt = F.col("x") + F.col("dx"), F.col("y") + F.col("dy"), F.col("t") + F.col("dt")
     inside = (jx >= 0) & (jx < grid.nx) & (jy >= 0) & (jy < grid.ny) & (jt >= 0) & (jt < grid.nt)
-    weight = weight_column(F.col("distance"), radius, decay)
     hood = around.where(inside).select(
         "rank",
         "centre_id",
         "lag",
-        (jx + jy * F.lit(grid.nx) + jt * F.lit(grid.nx * grid.ny)).alias("cell_id"),
-        weight.alias("weight"),
+        linear_id(jx, jy, jt, grid.nx, grid.ny).alias("cell_id"),
+        weight_column(F.col("distance"), radius, decay).alias("weight"),
     )
-    bound = int(k) * (2 * int(radius) + 1) ** 3
-    small = F.broadcast(hood) if bound <= BROADCAST_ROW_BOUND else hood
-    joined = dwell.select("cell_id", "object_id", "dwell_ms").join(small, "cell_id")
+    return F.broadcast(hood) if int(k) * (2 * int(radius) + 1) ** 3 <= BROADCAST_ROW_BOUND else hood
+
+
+def points_around(binned: DataFrame, ranked: DataFrame, grid: Grid, radius: int = 1, k: int = 10) -> DataFrame:
+    """The binned points in and around the ``k`` best ranked cells; all others go before anything is aggregated."""
+    return binned.join(_cells_around(ranked, grid, radius, 1.0, k), "cell_id", "left_semi")
+
+
+def object_contributions(
+    ranked: DataFrame, dwell: DataFrame, grid: Grid, radius: int = 1, decay: float = 2.0, k: int = 10
+) -> DataFrame:
+    """Break the ``k`` best ranked cells down into the objects whose dwell
+    makes up their lag.
+
+    ``ranked`` holds rank, cell_id, x, y, t and lag (as ``top_cells`` returns),
+    ``dwell`` the per-(cell, object) dwell of at least the cells around them.
+    contribution = sum of weight * dwell_ms / step_ms over the object's cells
+    in the neighbourhood; share = contribution / lag, NULL for lag 0.
+    """
+    hood = _cells_around(ranked, grid, radius, decay, k)
+    joined = dwell.select("cell_id", "object_id", "dwell_ms").join(hood, "cell_id")
     per_object = joined.groupBy("rank", "centre_id", "lag", "object_id").agg(
         (F.sum(F.col("weight") * F.col("dwell_ms").cast("double")) / F.lit(float(grid.step_ms))).alias(
             "contribution"
@@ -224,6 +232,37 @@ def object_contributions(
     )
 
 
+def object_visits(ranked: DataFrame, visits: DataFrame, grid: Grid, radius: int = 1, k: int = 500) -> DataFrame:
+    """Every visit (as ``visit_spans`` returns them) in and around each of the ``k`` best ranked cells.
+
+    A visit near several of them appears under each; lone reports have dwell 0.
+    """
+    return visits.join(_cells_around(ranked, grid, radius, 1.0, k), "cell_id").select(
+        F.col("rank").cast("int").alias("rank"),
+        F.col("centre_id").alias("cell_id"),
+        F.col("cell_id").alias("visited_cell_id"),
+        "object_id",
+        "first_ms",
+        "last_ms",
+        (F.col("last_ms") - F.col("first_ms")).alias("dwell_ms"),
+    )
+
+
+def coldest_cells(
+    lags: DataFrame, stats: DataFrame | Moments, grid: Grid, radius: int = 1, decay: float = 2.0, k: int = 500
+) -> DataFrame:
+    """The ``k`` lowest non-null scores of the whole grid, ties broken by smaller cell_id.
+
+    Cells far from every occupied one have lag 0 and can be the coldest, so
+    each cell of the grid is scored. Choose cells large enough for that.
+    """
+    cells = lags.sparkSession.range(int(grid.n_cells)).select(F.col("id").alias("cell_id"))
+    everywhere = cells.join(lags, "cell_id", "left").select("cell_id", F.coalesce("lag", F.lit(0.0)).alias("lag"))
+    order = [F.col("z").asc_nulls_last(), F.col("cell_id").asc()]
+    lowest = gi_star(everywhere, stats, grid, radius, decay).orderBy(*order).limit(int(k)).where(F.col("z").isNotNull())
+    return lowest.select(F.row_number().over(Window.orderBy(*order)).cast("int").alias("rank"), *SCORE_COLUMNS)
+
+
 def significance_runs(scores: DataFrame, grid: Grid, threshold: float = 1.96) -> DataFrame:
     """How persistently each location is a hot spot over time.
 

@@ -3,13 +3,12 @@
 Plan shape of the published analysis. Job 1 scans the points for the grid
 extent; its single row comes to the driver and every later step takes the
 grid as literals. Job 2 bins the points, shuffles partially aggregated
-(cell, object) spans, shuffles per-cell dwell and persists that per-cell
-table (one row per occupied cell, far smaller than the points) to memory
-and disk; the global moments are its one-row aggregate, brought to the
-driver as literals too. Job 3 reads the persisted cells, sums each cell's
+(cell, object) spans, shuffles per-cell dwell and checkpoints that per-cell
+table (one row per occupied cell, far smaller than the points) in the shared
+folder; the global moments are its one-row aggregate, brought to the
+driver as literals too. Job 3 reads the stored cells, sums each cell's
 neighbourhood (one more shuffle), scores and keeps the top k per task before
 a merge of at most k rows per task: no global sort and no join.
-``Analysis.release`` drops the persisted cells once results are used.
 """
 
 from __future__ import annotations
@@ -17,7 +16,6 @@ from __future__ import annotations
 import math
 from dataclasses import dataclass
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -25,6 +23,7 @@ from ..operators.dwell import cells_from_points
 from ..operators.grid import Grid, assign_cells, check_grid_params
 from ..operators.neighbors import check_neighborhood_params, location_sum, neighborhood_sum
 from ..operators.scoring import Moments, gi_star, gi_star_as_written, grid_stats, top_cells, with_time_bounds
+from ..session import checkpoint_root
 
 PUBLISHED = "published"
 AS_WRITTEN = "as_written"
@@ -62,7 +61,7 @@ class HotspotParams:
 
 @dataclass
 class Analysis:
-    """The lazily planned tables of one analysis; only ``grid`` is collected."""
+    """The tables of one analysis. ``grid`` and the global moments, a row each, are collected while it is planned."""
 
     grid: Grid
     params: HotspotParams
@@ -75,15 +74,12 @@ class Analysis:
     def top(self, k: int | None = None) -> DataFrame:
         return top_cells(self.scores, self.params.k if k is None else k)
 
-    def release(self) -> None:
-        """Drop the persisted per-cell table; later actions recompute it."""
-        self.cells.unpersist()
 
-
-def _persisted_cells(binned: DataFrame, grid: Grid) -> DataFrame:
-    # Read twice (moments and neighbour expansion); memory and disk, so a
-    # lost executor's blocks are recomputed from lineage.
-    return cells_from_points(binned, grid).persist(StorageLevel.MEMORY_AND_DISK)
+def _stored_cells(binned: DataFrame, grid: Grid) -> DataFrame:
+    # Read twice (moments and neighbour expansion); stored in the shared
+    # folder, so that lost executors cost nothing and no cache is left behind.
+    checkpoint_root(binned.sparkSession)
+    return cells_from_points(binned, grid).checkpoint()
 
 
 def analyze(points: DataFrame, params: HotspotParams = HotspotParams(), grid: Grid | None = None) -> Analysis:
@@ -96,7 +92,7 @@ def analyze(points: DataFrame, params: HotspotParams = HotspotParams(), grid: Gr
     if grid is None:
         grid = Grid.fit(points, params.cell_size, params.step_days)
     binned = assign_cells(points, grid)
-    return analyze_cells(_persisted_cells(binned, grid), grid, params, binned)
+    return analyze_cells(_stored_cells(binned, grid), grid, params, binned)
 
 
 def analyze_cells(
@@ -128,7 +124,7 @@ def analyze_as_written(
     if grid is None:
         grid = Grid.fit(points, params.cell_size, params.step_days, include_origin=True)
     binned = assign_cells(points, grid, clamp=False)
-    return analyze_cells_as_written(_persisted_cells(binned, grid), grid, params, binned)
+    return analyze_cells_as_written(_stored_cells(binned, grid), grid, params, binned)
 
 
 def analyze_cells_as_written(

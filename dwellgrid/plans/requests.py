@@ -2,7 +2,8 @@
 
 from __future__ import annotations
 
-from pyspark import StorageLevel
+import logging
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -10,6 +11,9 @@ from ..functions.cells import cell_index, linear_id
 from ..operators.grid import Grid, extent, origin_extent_columns
 from ..operators.scoring import Moments, grouped_grid_stats
 from .hotspots import AS_WRITTEN, PUBLISHED, HotspotParams, analyze_cells, analyze_cells_as_written, ranked
+from ..session import checkpoint_root
+
+log = logging.getLogger(__name__)
 
 # Defaults for a request's missing parameters, those of the original job.
 DEFAULTS = {"cell_size": 0.01, "step_days": 1.0, "radius": 1, "top_k": 500, "decay": 2.0}
@@ -77,14 +81,14 @@ def runnable_requests(requests: DataFrame) -> list[tuple[int, str, HotspotParams
     ]
 
 
-def _binned_for_runs(points: DataFrame, runs: list[tuple[int, bool, Grid]]) -> DataFrame:
-    # Every point once per run, binned on that run's grid: the grids are a
-    # literal array (one struct per run) exploded next to each point, so the
-    # points are read once for all runs and no join is planned.
+def _binned_on_grids(points: DataFrame, grids: list[tuple[bool, Grid]]) -> DataFrame:
+    # Every point once per distinct grid: the grids are a literal array (one
+    # struct each) exploded next to each point, so the points are read once
+    # and no join is planned.
     specs = F.array(
         *[
             F.struct(
-                F.lit(request_id).cast("bigint").alias("request_id"),
+                F.lit(number).alias("grid"),
                 F.lit(clamp).alias("clamp"),
                 F.lit(grid.lon_min).cast("double").alias("g_lon0"),
                 F.lit(grid.lat_min).cast("double").alias("g_lat0"),
@@ -95,10 +99,10 @@ def _binned_for_runs(points: DataFrame, runs: list[tuple[int, bool, Grid]]) -> D
                 F.lit(grid.ny).cast("bigint").alias("g_ny"),
                 F.lit(grid.nt).cast("bigint").alias("g_nt"),
             )
-            for request_id, clamp, grid in runs
+            for number, (clamp, grid) in enumerate(grids)
         ]
     )
-    per_run = points.select("object_id", "ts_ms", "lon", "lat", F.inline(specs))
+    per_grid = points.select("object_id", "ts_ms", "lon", "lat", F.inline(specs))
     clamp = F.col("clamp")
 
     def index(value, origin, step, size):
@@ -109,7 +113,7 @@ def _binned_for_runs(points: DataFrame, runs: list[tuple[int, bool, Grid]]) -> D
     y = index(F.col("lat"), "g_lat0", "g_cell", "g_ny")
     t = index(F.col("ts_ms"), "g_ts0", "g_step", "g_nt")
     cell_id = linear_id(x, y, t, F.col("g_nx"), F.col("g_ny"))
-    return per_run.select("request_id", "object_id", "ts_ms", cell_id.alias("cell_id"))
+    return per_grid.select("grid", "object_id", "ts_ms", cell_id.alias("cell_id"))
 
 
 def run_requested_hotspots(requests: DataFrame, points: DataFrame) -> DataFrame:
@@ -121,48 +125,57 @@ def run_requested_hotspots(requests: DataFrame, points: DataFrame) -> DataFrame:
 
     The points are scanned twice in all, whatever the number of requests:
     once for the two extents every grid is fitted from, once to bin each
-    point on every requested grid. Spans and per-cell dwell of all runs are
-    aggregated together (keyed by request) and persisted; each run then
-    scores its own slice of that table.
+    point on every distinct grid. Requests that differ only in radius, top_k
+    or decay share a grid, and so its cells. Per-cell dwell of all grids is
+    aggregated together and stored; each run then scores its grid's part. A
+    request whose grid has too many cells to number gets no rows and a warning
+    in the log; the others run.
     """
     spark = points.sparkSession
     runs = runnable_requests(requests)
+    nothing = spark.createDataFrame(
+        [],
+        "request_id bigint, rank int, cell_id bigint, x bigint, y bigint, t bigint, z double, "
+        "start_ms bigint, end_ms bigint",
+    )
     if not runs:
-        return spark.createDataFrame(
-            [],
-            "request_id bigint, rank int, cell_id bigint, x bigint, y bigint, t bigint, z double, "
-            "start_ms bigint, end_ms bigint",
-        )
+        return nothing
     ext = extent(points)
     bounds = ext.select("*", *[expr.alias(f"o_{name}") for name, expr in origin_extent_columns()]).first().asDict()
     plain = {k: v for k, v in bounds.items() if not k.startswith("o_")}
     origin = {k[2:]: v for k, v in bounds.items() if k.startswith("o_")}
-    grids = {
-        request_id: Grid.from_extent(plain if method == PUBLISHED else origin, params.cell_size, params.step_days)
-        for request_id, method, params in runs
-    }
-    binned = _binned_for_runs(points, [(rid, method == PUBLISHED, grids[rid]) for rid, method, _ in runs])
-    visits = binned.groupBy("request_id", "cell_id", "object_id").agg(
+    grids: list[tuple[bool, Grid]] = []
+    planned = []
+    for request_id, method, params in runs:
+        published = method == PUBLISHED
+        try:
+            wanted = (published, Grid.from_extent(plain if published else origin, params.cell_size, params.step_days))
+        except ValueError as error:
+            log.warning("request %d is not run: %s", request_id, error)
+            continue
+        if wanted not in grids:
+            grids.append(wanted)
+        planned.append((request_id, method, params, grids.index(wanted)))
+    if not planned:
+        return nothing
+    visits = _binned_on_grids(points, grids).groupBy("grid", "cell_id", "object_id").agg(
         (F.max("ts_ms") - F.min("ts_ms")).alias("dwell_ms")
     )
-    all_cells = (
-        visits.groupBy("request_id", "cell_id")
-        .agg(F.sum("dwell_ms").cast("bigint").alias("dwell_ms"))
-        .persist(StorageLevel.MEMORY_AND_DISK)
-    )
-    # The moments of every run in one aggregate over the persisted cells.
+    checkpoint_root(spark)
+    all_cells = visits.groupBy("grid", "cell_id").agg(F.sum("dwell_ms").cast("bigint").alias("dwell_ms")).checkpoint()
+    # The moments of every grid in one aggregate over the stored cells.
     moments = {
-        int(r["request_id"]): Moments(int(r["n"]), float(r["mean"]), float(r["stddev"]))
-        for r in grouped_grid_stats(all_cells, "request_id", grids).collect()
+        r["grid"]: Moments(int(r["n"]), float(r["mean"]), float(r["stddev"]))
+        for r in grouped_grid_stats(all_cells, "grid", {n: g for n, (_, g) in enumerate(grids)}).collect()
     }
     parts = []
-    for request_id, method, params in runs:
-        grid = grids[request_id]
-        cells = all_cells.where(F.col("request_id") == request_id).select(
+    for request_id, method, params, number in planned:
+        grid = grids[number][1]
+        cells = all_cells.where(F.col("grid") == number).select(
             "cell_id", "dwell_ms", (F.col("dwell_ms").cast("double") / F.lit(float(grid.step_ms))).alias("value")
         )
-        # A run without any cell has no row in the aggregate: all-zero moments.
-        m = moments.get(request_id, Moments(int(grid.n_cells), 0.0, 0.0))
+        # A grid without any cell has no row in the aggregate: all-zero moments.
+        m = moments.get(number, Moments(int(grid.n_cells), 0.0, 0.0))
         if method == PUBLISHED:
             rows = ranked(analyze_cells(cells, grid, params, moments=m))
         else:

@@ -41,6 +41,15 @@ def positions_to_points(positions: DataFrame) -> DataFrame:
     )
 
 
+def plausible_points(points: DataFrame) -> DataFrame:
+    """Points on the globe, without the false fixes of idle receivers: exactly (0, 0), or at the epoch itself.
+
+    A few such points stretch a grid so far that its averages say nothing.
+    """
+    lon, lat = F.col("lon"), F.col("lat")
+    return points.where((F.abs(lon) <= 180) & (F.abs(lat) <= 90) & ((lon != 0) | (lat != 0)) & (F.col("ts_ms") != 0))
+
+
 def positions_quality_summary(positions: DataFrame) -> DataFrame:
     """Count reports by the first reason that applies, 'kept' for clean ones.
 

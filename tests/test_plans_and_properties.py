@@ -38,9 +38,9 @@ def test_points_scan_prunes_columns_and_pushes_filters(spark, small_dir):
     assert "IsNotNull(object_id)" in plan
 
 
-def test_scores_read_the_persisted_cells_and_join_nothing(analysis):
+def test_scores_read_the_stored_cells_and_join_nothing(analysis):
     plan = plan_text(analysis.scores)
-    assert plan.count("InMemoryTableScan") == 1
+    assert plan.count("Scan ExistingRDD") == 1 and "FileScan" not in plan and "InMemory" not in plan
     assert "Join" not in plan
 
 
@@ -156,12 +156,5 @@ def test_requested_runs_bin_every_grid_in_one_pass_without_joins(spark, small_di
     result = run_requested_hotspots(read_run_requests(spark, small_dir), positions_to_points(read_positions(spark, small_dir)))
     plan = plan_text(result)
     assert "Join" not in plan and "CartesianProduct" not in plan
-    # Every run reads the one persisted table of all runs' cells.
-    import re
-
-    relations = {
-        re.sub(r"#\d+L?", "", line.split("InMemoryRelation")[1].split("]")[0])
-        for line in plan.splitlines()
-        if "InMemoryRelation" in line
-    }
-    assert relations == {" [request_id, cell_id, dwell_ms"}
+    # Every run reads the one stored table of all grids' cells, and nothing is left cached.
+    assert "Scan ExistingRDD[grid" in plan and "FileScan" not in plan and "InMemory" not in plan
