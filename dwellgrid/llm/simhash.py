@@ -15,7 +15,7 @@ import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from dwellgrid.llm.components import connected_components
+from dwellgrid.operators.components import connected_components
 from dwellgrid.session import checkpoint_root
 
 SEED = 42
