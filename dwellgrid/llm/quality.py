@@ -17,8 +17,8 @@ _SPACE = r"[\x20\x09-\x0D]+"
 BUCKETS = 10_000
 #: Lowest mean log ratio, in nats for each n-gram, of a document that is kept.
 LEAST_SCORE = -0.06
-#: Trusted documents that the trusted distribution is learned from; bounds the table sent to all executors.
-TRUSTED_DOCS = 20_000
+#: Most trusted ids that are sent whole to all executors; with more, texts are shuffled to their ids.
+BROADCAST_IDS = 2_000_000
 _WINDOW = 8
 
 
@@ -89,14 +89,15 @@ def _buckets(buckets: int) -> Column:
 def log_ratios(docs: DataFrame, trusted: DataFrame, doc_id: str = "doc_id", text: str = "text", buckets: int = BUCKETS) -> list[float]:
     """Log of each bucket's share in trusted documents over its share in all, each bucket counted once more.
 
-    ``trusted`` holds the ids of trusted documents in its only column, of which
-    ``TRUSTED_DOCS`` are learned from, chosen by a hash. The other distribution
-    counts all documents. The result has ``buckets`` numbers, whatever the data.
+    ``trusted`` holds the ids of trusted documents in its only column; every one of
+    them counts, however many there are. The other distribution counts all
+    documents. The result has ``buckets`` numbers, whatever the data.
     """
     marked = trusted.toDF("trusted_id").where("trusted_id is not null").distinct()
-    marked = marked.orderBy(F.xxhash64("trusted_id"), "trusted_id").limit(TRUSTED_DOCS)
+    if marked.count() <= BROADCAST_IDS:
+        marked = F.broadcast(marked)
     texts = docs.select(F.col(doc_id).alias("id"), F.col(text).alias("body"))
-    marked_texts = texts.join(F.broadcast(marked), F.col("id") == F.col("trusted_id"), "left")
+    marked_texts = texts.join(marked, F.col("id") == F.col("trusted_id"), "left")
     per_part = (
         _with_grams(marked_texts, "body")
         .select(F.col("trusted_id").isNotNull().cast("long").alias("good"), F.explode(_buckets(buckets)).alias("bucket"))
