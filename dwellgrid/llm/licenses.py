@@ -24,7 +24,12 @@ SENTENCES = {
     "apache-see": ["See the License for the specific language governing permissions and limitations under the License"],
     "gpl2-named": ["This work is licensed under the GNU General Public License, version 2", "SPDX-License-Identifier: GPL-2.0-only"],
     "gpl3-named": ["This work is licensed under the GNU General Public License, version 3", "SPDX-License-Identifier: GPL-3.0-only"],
-    "gpl-free": ["This program is free software: you can redistribute it and/or modify it under the terms of the GNU General Public License as published by the Free Software Foundation, either version 3 of the License, or (at your option) any later version"],
+    "gpl2-later-named": ["SPDX-License-Identifier: GPL-2.0-or-later"],
+    "gpl3-later-named": ["SPDX-License-Identifier: GPL-3.0-or-later"],
+    "gpl2-free": ["This program is free software; you can redistribute it and/or modify it under the terms of the GNU General Public License as published by the Free Software Foundation; either version 2 of the License, or (at your option) any later version",
+                  "This program is free software: you can redistribute it and/or modify it under the terms of the GNU General Public License as published by the Free Software Foundation, either version 2 of the License, or (at your option) any later version"],
+    "gpl-free": ["This program is free software: you can redistribute it and/or modify it under the terms of the GNU General Public License as published by the Free Software Foundation, either version 3 of the License, or (at your option) any later version",
+                 "This program is free software; you can redistribute it and/or modify it under the terms of the GNU General Public License as published by the Free Software Foundation; either version 3 of the License, or (at your option) any later version"],
     "gpl-hope": ["This program is distributed in the hope that it will be useful, but WITHOUT ANY WARRANTY"],
     "gpl-implied": ["without even the implied warranty of MERCHANTABILITY or FITNESS FOR A PARTICULAR PURPOSE"],
     "bsd-grant": ["Redistribution and use in source and binary forms, with or without modification, are permitted provided that the following conditions are met"],
@@ -44,10 +49,14 @@ RULES = [
     ("BSD-3-Clause", ["bsd-grant", "bsd-source", "bsd-binary", "bsd-endorse"]),
     ("BSD-2-Clause", ["bsd-grant", "bsd-source", "bsd-binary"]),
     ("Apache-2.0", ["apache-named", "apache-comply", "apache-copy", "apache-as-is", "apache-see"]),
+    ("GPL-2.0-or-later", ["gpl2-free", "gpl-hope", "gpl-implied"]),
+    ("GPL-2.0-or-later", ["gpl2-free"]),
     ("GPL-3.0-or-later", ["gpl-free", "gpl-hope", "gpl-implied"]),
     ("GPL-3.0-or-later", ["gpl-free"]),
     ("MIT", ["mit-named"]),
     ("Apache-2.0", ["apache-named"]),
+    ("GPL-2.0-or-later", ["gpl2-later-named"]),
+    ("GPL-3.0-or-later", ["gpl3-later-named"]),
     ("GPL-2.0", ["gpl2-named"]),
     ("GPL-3.0", ["gpl3-named"]),
     ("CC-BY-4.0", ["cc-by"]),
@@ -60,14 +69,19 @@ RULES = [
 _HINTS = "(?i)licen[sc]e|warrant|permi|redistribut|liable|copyright|rights reserved|CC BY"
 
 
-def sentences_of(text: Column) -> Column:
-    """Sentences in lower case with runs of other characters than letters, digits, "." and "+" as one space.
+#: Line breaks around an SPDX line, which is a statement of its own.
+_SPDX_LINE = r"\n(?=[^\p{L}\p{N}\n]{0,20}spdx-license-identifier:)|(?<=spdx-license-identifier:[^\n]{0,99})\n"
 
-    A sentence ends at ";", ":" or a full stop before white space, and at an
-    empty line. Comment signs and line breaks inside sentences thus don't count.
+
+def clauses_of(text: Column) -> Column:
+    """Clauses in lower case with runs of other characters than letters, digits, "." and "+" as one space.
+
+    A clause ends at ";", ":" or a full stop before white space, at an empty line
+    and around an SPDX line. Comment signs and other line breaks thus don't count.
     """
-    ended = F.regexp_replace(F.lower(text), r"\n\s*\n|[.!?;:]+(?=\s|$)|(?<=[.!?])\n", "\u0001")
-    return F.transform(F.split(ended, "\u0001"), lambda s: F.trim(F.regexp_replace(s, r"[^\p{L}\p{N}.+]+", " ")))
+    ended = F.regexp_replace(F.lower(text), r"\n\s*\n|[.!?;:]+(?=\s|$)|(?<=[.!?])\n|" + _SPDX_LINE, "\u0001")
+    clauses = F.transform(F.split(ended, "\u0001"), lambda s: F.trim(F.regexp_replace(s, r"[^\p{L}\p{N}.+]+", " ")))
+    return F.filter(clauses, lambda s: s != "")
 
 
 def scan_licenses(docs: DataFrame, doc_id: str = "doc_id", text: str = "text") -> DataFrame:
@@ -82,13 +96,20 @@ def scan_licenses(docs: DataFrame, doc_id: str = "doc_id", text: str = "text") -
     known = [(sentence, name) for name, sentences in SENTENCES.items() for sentence in sentences]
     # The table's sentences are normalised as texts are; it has a fixed size.
     rows = spark.createDataFrame(known, "sentence string, name string")
-    normal = rows.select(F.explode(sentences_of(F.col("sentence"))).alias("sentence"), "name").where("sentence <> ''").collect()
-    names = F.create_map(*(F.lit(x) for pair in dict(normal).items() for x in pair))
-    listed = [sentence for sentence in dict(normal)]
+    split = {tuple(r.clauses): r.name for r in rows.select(clauses_of(F.col("sentence")).alias("clauses"), "name").collect()}
+    numbers = {clause: f"({n})" for n, clause in enumerate(dict.fromkeys(c for clauses in split for c in clauses))}
+    codes = F.create_map(*(F.lit(x) for pair in numbers.items() for x in pair))
+    # A sentence counts only if all its clauses follow each other; longer ones go first.
+    whole = F.array(*(
+        F.struct(F.lit("".join(numbers[c] for c in clauses)).alias("clauses"), F.lit(f"<{split[clauses]}>").alias("name"))
+        for clauses in sorted(split, key=len, reverse=True)
+    ))
 
-    found = docs.select(doc_id, F.when(F.col(text).rlike(_HINTS), sentences_of(F.col(text))).alias("all"))
-    found = found.withColumn("all", F.coalesce(F.filter("all", lambda s: s.isin(listed)), F.array().cast("array<string>")))
-    found = found.select(doc_id, F.transform("all", lambda s: F.element_at(names, s)).alias("sentences"))
+    found = docs.select(doc_id, F.when(F.col(text).rlike(_HINTS), clauses_of(F.col(text))).alias("all"))
+    found = found.withColumn("coded", F.concat_ws("", F.transform("all", lambda s: F.when(s.isin(list(numbers)), F.element_at(codes, s)).otherwise("|"))))
+    named = F.aggregate(whole, F.col("coded"), lambda done, s: F.replace(done, s["clauses"], s["name"]))
+    named = F.when(F.contains("coded", F.lit("(")), named).otherwise("")
+    found = found.select(doc_id, F.regexp_extract_all(named, F.lit("<([^>]+)>")).alias("sentences"))
     rules = F.array(*(F.struct(F.lit(name).alias("name"), F.lit("".join(f"<{s}>" for s in ids)).alias("ids")) for name, ids in RULES))
     line = F.concat_ws("", F.transform("sentences", lambda s: F.concat(F.lit("<"), s, F.lit(">"))))
     matched = F.aggregate(
