@@ -13,7 +13,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from dwellgrid.llm import licenses, packing, pieces, quality, sharding, simhash, token_files, toxicity, urls, vectors
+from dwellgrid.llm import grouped_packing, licenses, packing, pieces, quality, sharding, simhash, token_files, toxicity, urls, vectors
 from dwellgrid.session import checkpoint_root, work_dir
 from dwellgrid.sources.tables import read_table
 
@@ -65,6 +65,13 @@ def packed_sequences(spark: SparkSession, folder: str) -> DataFrame:
     return pieces_.select("doc_id", "start", "length", F.crc32("ids").alias("ids_crc32"), "doc_tokens", "sequence_id", "offset")
 
 
+def grouped_sequences(spark: SparkSession, folder: str) -> DataFrame:
+    """Where each piece of every document lies in as few sequences of 2048 tokens as linear grouping finds; short documents stay whole."""
+    docs = read_table(spark, folder, "documents")
+    placed = grouped_packing.pack_grouped(docs, vocabulary("byte_bpe_50k.json"), end_id=0, capacity=2048)
+    return placed.select("doc_id", "piece", "start", "length", F.crc32("ids").alias("ids_crc32"), "sequence_id", "offset")
+
+
 def sampled_pieces(spark: SparkSession, folder: str) -> DataFrame:
     """A sampled segmentation of every document, and whether it decodes to the very same text."""
     model = vocabulary("piece_bpe_32k.model")
