@@ -13,7 +13,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from dwellgrid.llm import grouped_packing, licenses, packing, pieces, quality, sharding, simhash, token_files, toxicity, urls, vectors
+from dwellgrid.llm import collocations, grouped_packing, licenses, packing, pieces, quality, sharding, simhash, token_files, toxicity, urls, vectors
 from dwellgrid.session import checkpoint_root, work_dir
 from dwellgrid.sources.tables import read_table
 
@@ -132,6 +132,11 @@ def document_shards(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
+def frequent_collocations(spark: SparkSession, folder: str) -> DataFrame:
+    """The 2,000 phrases of each language whose words attract each other most, of those that occur 100 times or more."""
+    return collocations.collocations(read_table(spark, folder, "documents"), least=100, top=2000)
+
+
 def keep_quality(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """``docs`` without those that the quality rules reject."""
     judged = quality.judge_quality(docs, _quality_ratios(spark, docs, folder))
