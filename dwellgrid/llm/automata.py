@@ -131,8 +131,11 @@ class CountAutomaton:
         return cls(parts[:width], parts[width:])
 
 
-def union(automata: list[CountAutomaton], least: int = 1) -> CountAutomaton:
-    """One automaton whose counts are the sums of the others', without phrases below ``least``."""
+def union(automata: list[CountAutomaton], least: int = 1, width: int = 0) -> CountAutomaton:
+    """One automaton whose counts are the sums of the others', without phrases below ``least``, for phrases of up to ``width`` words."""
+    widest = max(len(a.arcs) for a in automata)
     phrases, counts = zip(*(a.phrases() for a in automata))
-    phrases, counts = summed(np.concatenate(phrases), np.concatenate(counts))
-    return CountAutomaton.build(phrases[counts >= least], counts[counts >= least])
+    padded = (np.pad(p, ((0, 0), (0, widest - p.shape[1]))) if p.shape[1] < widest else p for p in phrases)
+    phrases, counts = summed(np.concatenate(list(padded)), np.concatenate(counts))
+    often = counts >= least
+    return CountAutomaton.build(np.pad(phrases[often], ((0, 0), (0, max(0, width - widest)))), counts[often])

@@ -26,9 +26,9 @@ from dwellgrid.session import checkpoint_root
 
 MAX_WORDS = 5
 #: Bytes of text taken apart at once.
-SLICE_BYTES = 8 << 20
+SLICE_BYTES = 4 << 20
 #: Phrases a task collects before it hands over their automata; bounds its memory.
-SHARD_PHRASES = 2_000_000
+SHARD_PHRASES = 1_000_000
 #: Bits of a filter of frequent words or pairs. More of them than bits let rare ones pass, which are dropped later.
 FILTER_BITS = 26
 #: Lookups of one range are dealt over this many tasks, as very common words are asked for often.
@@ -135,7 +135,8 @@ def _phrases(labels: np.ndarray, pairs: np.ndarray | None) -> Iterator[tuple[np.
         together[together] = _passes(pairs, _mixed(labels[:-1][together], labels[1:][together]))
     at = np.flatnonzero(together)
     name = rank[at] * len(distinct) + rank[at + 1]
-    for length in range(2, MAX_WORDS + 1 if pairs is not None else 3):
+    width = 2 if pairs is None else MAX_WORDS
+    for length in range(2, width + 1):
         if length > 2:
             goes = (at + length - 1 < len(labels)) & together[np.minimum(at + length - 2, len(together) - 1)]
             at, name = at[goes], name[goes] * len(distinct) + rank[at[goes] + length - 1]
@@ -144,7 +145,7 @@ def _phrases(labels: np.ndarray, pairs: np.ndarray | None) -> Iterator[tuple[np.
         first = np.flatnonzero(np.r_[True, name[1:] != name[:-1]]) if len(name) else np.zeros(0, np.int64)
         count = np.diff(np.r_[first, len(name)])
         if length > 2 or pairs is None:
-            phrases = np.zeros((len(first), MAX_WORDS), np.uint64)
+            phrases = np.zeros((len(first), width), np.uint64)
             for k in range(length):
                 phrases[:, k] = labels[at[first] + k]
             yield phrases, count.astype(np.uint64)
@@ -165,7 +166,7 @@ def _united(automata: DataFrame, least: int) -> DataFrame:
     """One automaton for each range."""
 
     def unite(group: pa.Table) -> pa.Table:
-        one = union([CountAutomaton.from_bytes(data.as_py()) for data in group["automaton"]], least)
+        one = union([CountAutomaton.from_bytes(data.as_py()) for data in group["automaton"]], least, MAX_WORDS)
         return pa.table({"range": group["range"][:1], "automaton": pa.array([one.to_bytes()], pa.binary())})
 
     return automata.groupBy("range").applyInArrow(unite, _AUTOMATA)
@@ -260,7 +261,7 @@ def collocations(docs: DataFrame, least: int = 100, top: int = 2000, text: str =
 
     def singles(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            phrases = np.zeros((len(batch), MAX_WORDS), np.uint64)
+            phrases = np.zeros((len(batch), 2), np.uint64)
             phrases[:, 0] = batch.column(0).to_numpy().view(np.uint64)
             yield _by_range(*summed(phrases, batch.column(1).to_numpy().astype(np.uint64)), ranges)
 
