@@ -24,7 +24,7 @@ def _parser() -> argparse.ArgumentParser:
     source = report.add_mutually_exclusive_group(required=True)
     source.add_argument("--logs", help="folder of text position logs (one sub-folder per day)")
     source.add_argument("--positions", help="folder holding a positions Parquet table")
-    report.add_argument("--output", required=True, help="folder for the report, which must not exist yet")
+    report.add_argument("--output", required=True, help="folder for the report")
     report.add_argument("--cell-size", type=float, default=0.01, help="cell edge in degrees")
     report.add_argument("--step-days", type=float, default=1.0, help="time slice length in days")
     report.add_argument("--radius", type=int, default=1, help="neighbourhood radius in cells")
@@ -35,6 +35,8 @@ def _parser() -> argparse.ArgumentParser:
     ingest = sub.add_parser("ingest", help="parse a log folder into a points table")
     ingest.add_argument("--logs", required=True)
     ingest.add_argument("--output", required=True, help="folder for the new points and quarantine tables")
+    for command in (report, ingest):
+        command.add_argument("--replace", action="store_true", help="put the output in place of that of an earlier run")
     parser.add_argument("--master", help="Spark master, when not set by spark-submit")
     return parser
 
@@ -52,13 +54,13 @@ def main(argv: list[str] | None = None) -> int:
     spark = build_session(master=args.master)
     if args.command == "ingest":
         _, counts = ingest_logs(
-            spark, args.logs, os.path.join(args.output, "points"), os.path.join(args.output, "quarantine")
+            spark, args.logs, os.path.join(args.output, "points"), os.path.join(args.output, "quarantine"), args.replace
         )
         print(json.dumps(counts.__dict__))
         return 0
     if args.logs and args.format == "parquet":
         job = log_hotspot_report if args.method == PUBLISHED else log_hotspot_report_as_written
-        job(spark, args.logs, args.output, params)
+        job(spark, args.logs, args.output, params, args.replace)
         return 0
     if args.logs:
         from .operators.ingest import parse_points
@@ -69,7 +71,7 @@ def main(argv: list[str] | None = None) -> int:
         points = positions_to_points(read_positions(spark, args.positions))
     analysis = (analyze if args.method == PUBLISHED else analyze_as_written)(points, params)
     rows = ranked(analysis) if args.method == PUBLISHED else analysis.top().select("rank", "cell_id", "z")
-    write_hotspots(rows, args.output, params, args.format)
+    write_hotspots(rows, args.output, params, args.format, args.replace)
     return 0
 
 

@@ -8,6 +8,8 @@ cells, 1-day slices, radius 1, decay 2 and the top 500 cells.
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -20,7 +22,7 @@ from .operators import scoring as score_ops
 from .plans import hotspots as hs
 from .plans import report as report_ops
 from .plans import requests as req_ops
-from .session import work_dir
+from .session import checkpoint_root
 from .sources import positions as pos_src
 from .sources.tables import read_position_lines, read_positions, read_run_requests
 
@@ -286,19 +288,24 @@ def hotspot_area_moves(spark: SparkSession, folder: str) -> DataFrame:
 # Reports --------------------------------------------------------------------
 
 
+def _report_path(spark: SparkSession, name: str) -> str:
+    """A folder of the session, in which each run replaces the report before."""
+    return os.path.join(checkpoint_root(spark), "reports", name)
+
+
 def write_hotspots(spark: SparkSession, folder: str) -> DataFrame:
-    """The hot spot ranking with its parameters, written as Parquet under the session's work folder and read back."""
-    return report_ops.write_hotspots(hotspots(spark, folder), work_dir(spark, "hotspots-parquet"), DEFAULT)
+    """The hot spot ranking with its parameters, written as Parquet under the session's checkpoint folder and read back."""
+    return report_ops.write_hotspots(hotspots(spark, folder), _report_path(spark, "hotspots-parquet"), DEFAULT, replace=True)
 
 
 def write_hotspots_csv(spark: SparkSession, folder: str) -> DataFrame:
     """The same report as CSV with a header line, read back."""
-    return report_ops.write_hotspots_csv(hotspots(spark, folder), work_dir(spark, "hotspots-csv"), DEFAULT)
+    return report_ops.write_hotspots_csv(hotspots(spark, folder), _report_path(spark, "hotspots-csv"), DEFAULT, replace=True)
 
 
 def write_hotspots_text(spark: SparkSession, folder: str) -> DataFrame:
     """The legacy ranking in the legacy text report format, read back line by line."""
-    return report_ops.write_hotspots_text(hotspots_as_written(spark, folder), work_dir(spark, "hotspots-text"), DEFAULT)
+    return report_ops.write_hotspots_text(hotspots_as_written(spark, folder), _report_path(spark, "hotspots-text"), DEFAULT, replace=True)
 
 
 # Requests -------------------------------------------------------------------

@@ -1,8 +1,8 @@
 """Storing ranked hot spots: Parquet, CSV with a header, or the original text report.
 
-Every writer fills a new folder, which any Spark reader can load, and refuses
-one that exists: nothing already stored is ever deleted. A ranking
-holds at most k rows, so CSV and text reports are written as single files.
+Every writer fills one folder, which any Spark reader can load. It refuses one
+that exists, or with ``replace`` puts the new report in place of an earlier one.
+A ranking holds at most k rows, so CSV and text reports are single files.
 """
 
 from __future__ import annotations
@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from .hotspots import HotspotParams, with_params
+from .outputs import output_folder
 
 REPORT_SCHEMA = (
     "rank int, cell_id bigint, x bigint, y bigint, t bigint, z double, start_ms bigint, end_ms bigint, "
@@ -27,8 +28,8 @@ TEXT_LINE_PATTERN = r"^-?[0-9]+,  [^,]+,  $"
 REPORT_FORMATS = ("parquet", "csv", "text")
 
 
-def write_hotspots(ranked: DataFrame, path: str, params: HotspotParams, fmt: str = "parquet") -> DataFrame:
-    """Write ranked rows with the run's parameters to the new folder ``path`` and
+def write_hotspots(ranked: DataFrame, path: str, params: HotspotParams, fmt: str = "parquet", replace: bool = False) -> DataFrame:
+    """Write ranked rows with the run's parameters to the folder ``path`` and
     return the report read back.
 
     ``fmt``: ``"parquet"`` (the rows and parameters as a table), ``"csv"``
@@ -37,21 +38,26 @@ def write_hotspots(ranked: DataFrame, path: str, params: HotspotParams, fmt: str
     """
     if fmt == "csv":
         schema = REPORT_SCHEMA if "x" in ranked.columns else AS_WRITTEN_REPORT_SCHEMA
-        return write_hotspots_csv(ranked, path, params, schema)
+        return write_hotspots_csv(ranked, path, params, schema, replace)
     if fmt == "text":
-        return write_hotspots_text(ranked, path, params)
+        return write_hotspots_text(ranked, path, params, replace)
     if fmt != "parquet":
         raise ValueError(f"fmt must be one of {REPORT_FORMATS}, got {fmt!r}")
-    with_params(ranked, params).write.parquet(path)
-    return ranked.sparkSession.read.parquet(path)
+    spark = ranked.sparkSession
+    with output_folder(spark, path, replace) as folder:
+        with_params(ranked, params).write.parquet(folder)
+    return spark.read.parquet(path)
 
 
-def write_hotspots_csv(ranked: DataFrame, path: str, params: HotspotParams, schema: str = REPORT_SCHEMA) -> DataFrame:
+def write_hotspots_csv(
+    ranked: DataFrame, path: str, params: HotspotParams, schema: str = REPORT_SCHEMA, replace: bool = False
+) -> DataFrame:
     """Write ranked rows with parameters as one CSV file with a header line
     to ``path``; return it read back with ``schema``."""
     # A ranking is at most k rows: one partition, written in rank order.
     report = with_params(ranked, params).coalesce(1).sortWithinPartitions("rank")
-    report.write.csv(path, header=True)
+    with output_folder(ranked.sparkSession, path, replace) as folder:
+        report.write.csv(folder, header=True)
     return read_csv_report(ranked.sparkSession, path, schema)
 
 
@@ -79,7 +85,7 @@ def text_report_lines(ranked: DataFrame) -> DataFrame:
     return ranked.select(F.col("rank").cast("int").alias("rank"), line.alias("line"))
 
 
-def write_hotspots_text(ranked: DataFrame, path: str, params: HotspotParams) -> DataFrame:
+def write_hotspots_text(ranked: DataFrame, path: str, params: HotspotParams, replace: bool = False) -> DataFrame:
     """Write one text report (a parameter header, then one line per ranked
     row in rank order) under ``path``; return the ranking lines read back
     with their position as rank."""
@@ -91,7 +97,8 @@ def write_hotspots_text(ranked: DataFrame, path: str, params: HotspotParams) ->
     body = text_report_lines(ranked)
     # A ranking is at most k rows: one partition, written in order.
     report = header.unionByName(body).coalesce(1).sortWithinPartitions("rank").select("line")
-    report.write.text(path)
+    with output_folder(spark, path, replace) as folder:
+        report.write.text(folder)
     return read_text_report(spark, path)
 
 

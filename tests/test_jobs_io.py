@@ -115,6 +115,47 @@ def test_writers_round_trip_and_refuse_an_existing_folder(spark, small_dir, scra
         assert fh.readline().strip() == "rank,cell_id,x,y,t,z,start_ms,end_ms,cell_size,step_days,radius,k"
 
 
+@pytest.mark.parametrize("fmt", ["parquet", "csv", "text"])
+def test_a_second_report_takes_the_place_of_the_first(spark, scratch, fmt):
+    path = os.path.join(scratch, "reports", "top")
+    schema = "rank int, cell_id bigint, z double"
+    write_hotspots(spark.createDataFrame([(1, 5, 2.5), (2, 6, 1.5)], schema), path, HotspotParams(), fmt)
+    for cell in (7, 8):
+        back = write_hotspots(spark.createDataFrame([(1, cell, 3.5)], schema), path, HotspotParams(), fmt, replace=True)
+        assert back.count() == 1 and str(cell) in str(back.first())
+    # Whole folders of reports stay readable: earlier ones have names that readers skip.
+    plain = spark.read.option("recursiveFileLookup", True).format(fmt).load(os.path.dirname(path))
+    assert plain.count() == {"parquet": 1, "csv": 2, "text": 5}[fmt]
+    assert len([n for n in os.listdir(os.path.dirname(path)) if n.startswith("_replaced-top-")]) == 2
+
+
+def test_foreign_folders_and_failed_runs_change_nothing(spark, small_dir, feed, scratch):
+    foreign = os.path.join(scratch, "foreign")
+    spark.range(3).write.parquet(foreign)
+    rows = spark.createDataFrame([(1, 5, 2.5)], "rank int, cell_id bigint, z double")
+    with pytest.raises(ValueError, match="not written by this library"):
+        write_hotspots(rows, foreign, HotspotParams(), replace=True)
+    assert spark.read.parquet(foreign).count() == 3
+    path = os.path.join(scratch, "top")
+    write_hotspots(rows, path, HotspotParams())
+    with pytest.raises(Exception, match="made up to fail"):
+        failing = rows.withColumn("z", F.raise_error(F.lit("made up to fail")).cast("double"))
+        write_hotspots(failing, path, HotspotParams(), replace=True)
+    assert spark.read.parquet(path).count() == 1
+
+
+def test_ingest_replaces_both_tables_and_never_its_input(spark, feed, scratch):
+    points, quarantine = os.path.join(scratch, "points"), os.path.join(scratch, "quarantine")
+    first, _ = ingest_logs(spark, feed, points, quarantine)
+    n = first.count()
+    second, counts = ingest_logs(spark, feed, points, quarantine, replace=True)
+    assert second.count() == n == counts.lines_kept
+    assert spark.read.parquet(quarantine).count() == counts.lines_quarantined
+    for output in (feed, os.path.dirname(feed), os.path.join(feed, "report")):
+        with pytest.raises(ValueError, match="overlaps"):
+            log_hotspot_report(spark, feed, output, replace=True)
+
+
 def test_text_report_lines_read_back_as_same_doubles(spark, small_dir, scratch):
     legacy = jobs.hotspots_as_written(spark, small_dir)
     path = os.path.join(scratch, "text")
