@@ -18,6 +18,11 @@ from ..functions.cells import weight_sums as weight_sum_columns
 from .grid import Grid, locate_cells
 
 
+#: Cells along each edge of the blocks in which neighbourhoods are summed.
+BLOCK_EDGE = 16
+_BLOCK = ("block_x", "block_y", "block_t")
+
+
 def check_neighborhood_params(radius: int, decay: float) -> None:
     if radius is None or int(radius) != radius or int(radius) < 1:
         raise ValueError(f"radius must be an integer >= 1, got {radius!r}")
@@ -111,28 +116,44 @@ def ring_coefficients(radius: int, decay: float) -> list[float]:
     ]
 
 
-def _axis_pass(boxes: DataFrame, grid: Grid, axis: str, radius: int) -> DataFrame:
-    # One 1-D box pass: each row sends its partial sums to the in-range cells
-    # within ``radius`` along ``axis``; column b<d> only travels |delta| <= d.
-    r = int(radius)
+def _axis_position(grid: Grid, axis: str) -> tuple[Column, int, int]:
+    # Coordinate of a cell along an axis, the grid's size there, and the step between ids.
     cid = F.col("cell_id")
     if axis == "x":
-        coord, size, stride = cid % F.lit(grid.nx), grid.nx, 1
-    elif axis == "y":
-        coord, size, stride = F.expr(f"cell_id div {int(grid.nx)}") % F.lit(grid.ny), grid.ny, grid.nx
-    else:
-        coord, size, stride = F.expr(f"cell_id div {int(grid.nx) * int(grid.ny)}"), grid.nt, grid.nx * grid.ny
+        return cid % F.lit(grid.nx), grid.nx, 1
+    if axis == "y":
+        return F.expr(f"cell_id div {int(grid.nx)}") % F.lit(grid.ny), grid.ny, grid.nx
+    return F.expr(f"cell_id div {int(grid.nx) * int(grid.ny)}"), grid.nt, grid.nx * grid.ny
+
+
+def _blocks(cells: DataFrame, grid: Grid, radius: int) -> DataFrame:
+    """Each cell once for every block that holds a cell within ``radius`` of it, with the block's place on each axis."""
+    edge = max(BLOCK_EDGE, 2 * radius)
+    copies = cells
+    for axis in ("x", "y", "t"):
+        at, size, _ = _axis_position(grid, axis)
+        first = F.greatest(at - radius, F.lit(0))
+        last = F.least(at + radius, F.lit(size - 1))
+        # With edges of two radii or more, a neighbourhood reaches into two blocks at most.
+        ends = F.array(F.floor(first / edge), F.floor(last / edge))
+        copies = copies.withColumn(f"block_{axis}", F.explode(F.array_distinct(ends)))
+    return copies
+
+
+def _axis_pass(boxes: DataFrame, grid: Grid, axis: str, radius: int) -> DataFrame:
+    # One 1-D box pass inside each block: each row sends its partial sums to the cells
+    # of the block within ``radius`` along ``axis``; column b<d> only travels |delta| <= d.
+    r = int(radius)
+    at, size, stride = _axis_position(grid, axis)
+    edge = max(BLOCK_EDGE, 2 * r)
+    low = F.col(f"block_{axis}") * edge
     cols = [f"b{d}" for d in range(1, r + 1)]
-    deltas = F.array(*[F.lit(k).cast("bigint") for k in range(-r, r + 1)])
-    moved = boxes.select("cell_id", *cols, coord.alias("c"), F.explode(deltas).alias("delta"))
-    target = F.col("c") + F.col("delta")
-    moved = moved.where((target >= 0) & (target < F.lit(size)))
-    sends = [
-        F.when(F.abs(F.col("delta")) <= d, F.col(f"b{d}")).otherwise(F.lit(0).cast("bigint")).alias(f"b{d}")
-        for d in range(1, r + 1)
-    ]
-    shifted = moved.select((cid + F.col("delta") * F.lit(stride)).alias("cell_id"), *sends)
-    return shifted.groupBy("cell_id").agg(*[F.sum(c).cast("bigint").alias(c) for c in cols])
+    inside = F.sequence(F.greatest(at - r, low), F.least(at + r, low + (edge - 1), F.lit(size - 1)))
+    moved = boxes.select(*_BLOCK, "cell_id", *cols, at.alias("c"), F.explode(inside).alias("target"))
+    delta = F.col("target") - F.col("c")
+    sends = [F.when(F.abs(delta) <= d, F.col(f"b{d}")).otherwise(F.lit(0).cast("bigint")).alias(f"b{d}") for d in range(1, r + 1)]
+    shifted = moved.select(*_BLOCK, (F.col("cell_id") + delta * F.lit(stride)).alias("cell_id"), *sends)
+    return shifted.groupBy(*_BLOCK, "cell_id").agg(*[F.sum(c).cast("bigint").alias(c) for c in cols])
 
 
 def box_sums(cells: DataFrame, grid: Grid, radius: int) -> DataFrame:
@@ -140,16 +161,20 @@ def box_sums(cells: DataFrame, grid: Grid, radius: int) -> DataFrame:
     box of Chebyshev radius d around every cell within ``radius`` of an
     occupied cell (columns b1..b<radius>).
 
-    The 3-D box is separable, so three 1-D passes (x, then y, then t) replace
-    the (2r + 1)^3-row expansion: each row is sent to at most 2r + 1 cells
-    per pass. Every pass is a generate followed by a sum that Spark combines
-    map-side before its shuffle.
+    Cells are dealt out by blocks of the grid, those near a block's border to
+    both sides, in the only shuffle. The 3-D box is separable, so three 1-D
+    passes (x, then y, then t) within the block then replace the
+    (2r + 1)^3-row expansion. However dense or busy an area is, a block holds
+    at most (edge + 2r)^3 rows.
     """
     r = int(radius)
-    boxes = cells.select("cell_id", *[F.col("dwell_ms").cast("bigint").alias(f"b{d}") for d in range(1, r + 1)])
+    # A fixed number of partitions: all the expansion follows the shuffle, whose own size says little about it.
+    tasks = int(cells.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    copies = _blocks(cells.select("cell_id", "dwell_ms"), grid, r).repartition(tasks, *_BLOCK)
+    boxes = copies.select(*_BLOCK, "cell_id", *[F.col("dwell_ms").cast("bigint").alias(f"b{d}") for d in range(1, r + 1)])
     for axis in ("x", "y", "t"):
         boxes = _axis_pass(boxes, grid, axis, r)
-    return boxes
+    return boxes.drop(*_BLOCK)
 
 
 def neighborhood_sum(
@@ -159,14 +184,14 @@ def neighborhood_sum(
 
     One row for every cell within ``radius`` of an occupied cell, empty
     cells included; a cell whose nearby cells all have value 0 gets lag 0.
-    ``method="separable"`` builds the exact box sums with three 1-D passes
-    and combines them with ``ring_coefficients``: at most 3 * (2r + 1) rows
-    per cell instead of (2r + 1)^3, at the price of three shuffles.
-    ``method="expand"`` sends each occupied cell's dwell to all its in-grid
-    neighbours in one step and sums it per distance ring. ``"auto"`` expands
-    at radius 1 (27 rows, one shuffle) and uses the passes from radius 2
-    (125 or more rows). Both sum integers exactly, so the lag does not
-    depend on row order.
+    ``method="separable"`` deals the cells out by blocks of the grid, builds the
+    exact box sums inside each block and combines them with
+    ``ring_coefficients``. ``method="expand"`` sends each occupied cell's dwell
+    to all its in-grid neighbours in one step and sums it per distance ring.
+    Both need one shuffle; it carries little more than the occupied cells in the
+    first case, and up to (2r + 1)^3 rows for each in the second. ``"auto"``
+    expands at radius 1 and uses blocks from radius 2. Both sum integers
+    exactly, so the lag does not depend on row order.
     """
     check_neighborhood_params(radius, decay)
     if method == "auto":

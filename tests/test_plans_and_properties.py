@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from dwellgrid.functions.cells import decay_weight, weight_sums
 from dwellgrid.operators.grid import Grid, assign_cells, locate_cells
+from dwellgrid.operators.neighbors import neighborhood_sum
 from dwellgrid.plans.hotspots import HotspotParams, analyze, ranked
 from dwellgrid.sources.positions import positions_to_points
 from dwellgrid.sources.tables import read_positions
@@ -52,6 +53,13 @@ def test_row_order_and_repeated_rows_change_nothing(spark, small_dir):
     assert once.collect() == twice.collect()
 
 
+@pytest.mark.parametrize("radius", [1, 2, 3])
+def test_neighbourhood_sums_shuffle_once(analysis, radius):
+    cells = analysis.cells.select("cell_id", "dwell_ms")
+    plan = neighborhood_sum(cells, analysis.grid, radius)._jdf.queryExecution().executedPlan().toString()
+    assert plan.split("Initial Plan")[-1].count("Exchange hashpartitioning") == 1
+
+
 @settings(max_examples=40, deadline=None)
 @given(
     nx=st.integers(1, 9),
