@@ -137,18 +137,24 @@ def frequent_collocations(spark: SparkSession, folder: str) -> DataFrame:
     return collocations.collocations(read_table(spark, folder, "documents"), least=100, top=2000)
 
 
+def _whole_rows(docs: DataFrame):
+    """All columns of ``docs`` as one, so that no name clashes with an operator's own."""
+    return F.struct(*[docs[c] for c in docs.columns]).alias("document")
+
+
 def keep_quality(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """``docs`` without those that the quality rules reject."""
-    judged = quality.judge_quality(docs, _quality_ratios(spark, docs, folder))
+    judged = quality.judge_quality(docs.select(_whole_rows(docs), "text"), _quality_ratios(spark, docs, folder))
     # A condition on a row's place stays above the judgement's steps; moved below, it would repeat them for each use.
-    placed = judged.select(*docs.columns, "kept", F.monotonically_increasing_id().alias("row place"))
-    return placed.where(F.col("kept") & (F.col("row place") >= 0)).select(*docs.columns)
+    placed = judged.select("document", "kept", F.monotonically_increasing_id().alias("place"))
+    return placed.where(F.col("kept") & (F.col("place") >= 0)).select("document.*")
 
 
 def keep_civil(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """``docs`` without toxic ones."""
+    """``docs`` without toxic ones; without labels of both kinds none is toxic."""
     model = toxicity.fit_on(docs, training_labels(spark, folder))
-    return docs.withColumn("toxicity", toxicity.score("text", model)).where("toxicity.score < 0.5").select(*docs.columns)
+    scored = docs.select(_whole_rows(docs), toxicity.score("text", model).alias("toxicity"))
+    return scored.where("toxicity.score < 0.5").select("document.*")
 
 
 def keep_distinct(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:

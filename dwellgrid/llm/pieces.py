@@ -9,6 +9,7 @@ the same pieces in every run and on every cluster.
 from __future__ import annotations
 
 import functools
+import itertools
 import math
 import re
 from collections.abc import Iterator
@@ -25,8 +26,13 @@ _SPACE = "▁"  # stands for a space in pieces
 _LITERAL = "\udc81"  # stands, while encoding, for that sign itself; no valid text holds it
 #: A piece never holds a space behind another character, so the lattice falls apart into these.
 _CHUNKS = re.compile(f"{_SPACE}+[^{_SPACE}]*|[^{_SPACE}]+").findall
-#: Nodes held before the lattices start afresh; bounds a worker's memory.
-MAX_NODES = 4_000_000
+#: Nodes held before the lattices start afresh, and characters sampled at once; both bound a worker's memory.
+MAX_NODES = 1_000_000
+BATCH_CHARS = 500_000
+#: Characters of a chunk that are filtered side by side with other chunks; what follows in a longer one goes alone.
+SIDE_BY_SIDE = 64
+#: Chunks left in a turn of drawing below which each goes alone.
+FEW = 16
 
 
 class Lattices:
@@ -114,8 +120,8 @@ class Lattices:
         first = np.zeros(len(codes), np.int64)
         first[end[heads]] = n_edges + heads
         share, sums = np.zeros(len(end), np.float64), np.zeros(len(codes) + 1)
-        before = np.where(inside[start] > 0, start - 1, len(codes))  # the last entry of sums is a chunk's start
-        turns = np.searchsorted(inside[end[heads]], np.arange(inside.max() + 2))
+        before = np.where(inside[start] > 0, start - 1, len(codes))  # of each edge, a place in sums; the last entry of sums is a chunk's start
+        turns = np.searchsorted(inside[end[heads]], np.arange(min(inside.max() + 2, SIDE_BY_SIDE + 1)))
         for a, b in zip(turns[:-1], turns[1:]):
             edges = slice(heads[a], heads[b] if b < len(heads) else len(end))
             group = heads[a:b] - heads[a]
@@ -127,6 +133,8 @@ class Lattices:
             sums[end[heads[a:b]]] = top + np.log(total)
             so_far = np.cumsum(ways / np.repeat(total, count))
             share[edges] = so_far - np.repeat(np.arange(len(group)), count)
+        if turns[-1] < len(heads):
+            self._filter_alone(np.r_[heads[turns[-1] :], len(end)], before, weight, end, sums, share)
         share[np.r_[heads[1:], len(end)] - 1] = 2.0
         behind = np.array(extra, np.int64).reshape(-1, 2)
         self.first = np.concatenate([self.first, first, n_edges + len(end) + np.arange(len(behind))]).astype(np.int32)
@@ -135,6 +143,21 @@ class Lattices:
         self.ids = np.concatenate([self.ids, piece, behind[:, 1]]).astype(np.int32)
         self.last = np.concatenate([self.last, base + ends - 1]).astype(np.int32)
 
+    @staticmethod
+    def _filter_alone(heads, before, weight, end, sums, share) -> None:
+        """Forward filtering node by node, for chunks so long that few others keep them company."""
+        first, so_far = int(heads[0]), sums.tolist()
+        before, weight, node = before[first:].tolist(), weight[first:].tolist(), end[heads[:-1]].tolist()
+        shares: list[float] = []
+        for k, (a, b) in enumerate(itertools.pairwise((heads - first).tolist())):
+            ways = [so_far[before[e]] + weight[e] for e in range(a, b)]
+            top = max(ways)
+            ways = [math.exp(way - top) for way in ways]
+            total = sum(ways)
+            so_far[node[k]] = top + math.log(total)
+            shares += (way / total for way in itertools.accumulate(ways))
+        share[first:] = shares
+
     def sample(self, texts: list[str | None], seeds: np.ndarray) -> list[np.ndarray]:
         """Piece ids of one segmentation of each text, drawn by its seed."""
         if len(self.first) > MAX_NODES:
@@ -146,15 +169,19 @@ class Lattices:
         new, self.slots.new = self.slots.new, []
         if new:
             self._add(new)
-        return [self._draw(self.last[row], seed) for row, seed in zip(rows, seeds)]
+        sizes = np.fromiter(map(len, rows), np.int64, len(rows))
+        starts = np.cumsum(sizes) - sizes
+        number = np.arange(sizes.sum()) - np.repeat(starts, sizes)  # of each chunk in its text
+        ids, owner = self._draw(self.last[np.concatenate(rows)], np.repeat(seeds, sizes) + number.astype(np.uint64) * _CHUNK_STEP)
+        return np.split(ids, np.searchsorted(owner, starts[1:]))
 
-    def _draw(self, node: np.ndarray, seed: int) -> np.ndarray:
-        """Backward sampling of all chunks of a text side by side."""
+    def _draw(self, node: np.ndarray, seed: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Backward sampling of all chunks of a batch side by side: piece ids in order, and the chunk of each."""
         chunk = np.arange(len(node))
         drawn, owner = [], []
         step = 0
-        while len(node):
-            chance = _uniform(seed, chunk, step)
+        while len(node) > FEW:
+            chance = _uniform(seed, step)
             edge = self.first[node]
             short = np.flatnonzero(chance >= self.share[edge])
             while len(short):
@@ -163,21 +190,46 @@ class Lattices:
             drawn.append(self.ids[edge])
             owner.append(chunk)
             node = self.back[edge]
-            chunk, node, step = chunk[node > 0], node[node > 0], step + 1
+            more = node > 0
+            chunk, node, seed, step = chunk[more], node[more], seed[more], step + 1
+        for at, place, start in zip(node.tolist(), chunk.tolist(), seed.tolist()):
+            path, turn = [], step
+            while at > 0 or not path:
+                chance, edge = _uniform_one(start, turn), int(self.first[at])
+                while chance >= self.share[edge]:
+                    edge += 1
+                path.append(self.ids[edge])
+                at, turn = int(self.back[edge]), turn + 1
+            drawn.append(np.array(path, np.int32))
+            owner.append(np.full(len(path), place))
         if not drawn:
-            return np.zeros(0, np.uint32)
+            return np.zeros(0, np.uint32), np.zeros(0, np.int64)
         # Later steps lie nearer to a chunk's start.
-        order = np.argsort(np.concatenate(owner[::-1]), kind="stable")
-        return np.concatenate(drawn[::-1])[order].astype(np.uint32)
+        owner = np.concatenate([o[::-1] for o in owner[::-1]])
+        order = np.argsort(owner, kind="stable")
+        return np.concatenate([d[::-1] for d in drawn[::-1]])[order].astype(np.uint32), owner[order]
+
+
+#: Constants of splitmix64, and odd steps between the seeds of a text's chunks and of a chunk's draws.
+_MIX = 0xBF58476D1CE4E5B9, 0x94D049BB133111EB
+_CHUNK_STEP = np.uint64(0x9E3779B97F4A7C15)
+_DRAW_STEP = 0xD1B54A32D192ED03
+
+
+def _uniform(seed: np.ndarray, step: int) -> np.ndarray:
+    """Numbers in [0, 1) from a hash (splitmix64) of each chunk's seed and the step."""
+    x = seed + np.uint64(step * _DRAW_STEP % 2**64)
+    x = (x ^ x >> np.uint64(30)) * np.uint64(_MIX[0])
+    x = (x ^ x >> np.uint64(27)) * np.uint64(_MIX[1])
+    return ((x ^ x >> np.uint64(31)) >> np.uint64(11)).astype(np.float64) / 2**53
 
 
-def _uniform(seed: int, chunk: np.ndarray, step: int) -> np.ndarray:
-    """Numbers in [0, 1) from a hash (splitmix64) of the row's seed, the chunk's number and the step."""
-    with np.errstate(over="ignore"):
-        x = np.uint64(seed) + chunk.astype(np.uint64) * np.uint64(0x9E3779B97F4A7C15) + np.uint64(step * 0xD1B54A32D192ED03 % 2**64)
-        x = (x ^ x >> np.uint64(30)) * np.uint64(0xBF58476D1CE4E5B9)
-        x = (x ^ x >> np.uint64(27)) * np.uint64(0x94D049BB133111EB)
-        return ((x ^ x >> np.uint64(31)) >> np.uint64(11)).astype(np.float64) / 2**53
+def _uniform_one(seed: int, step: int) -> float:
+    """The same for one chunk."""
+    x = (seed + step * _DRAW_STEP) % 2**64
+    x = (x ^ x >> 30) * _MIX[0] % 2**64
+    x = (x ^ x >> 27) * _MIX[1] % 2**64
+    return ((x ^ x >> 31) >> 11) / 2**53
 
 
 @functools.lru_cache(maxsize=1)
@@ -189,16 +241,20 @@ def sample_pieces(text: str | Column, key: str | Column, model_file: str, sharpn
     """Piece ids (binary, little-endian unsigned 32-bit) of a sampled segmentation, seeded by ``key``.
 
     Rows with equal keys and texts get equal pieces; a null key is a key like
-    any other. Null and empty texts have no pieces.
+    any other. Null and empty texts have no pieces. Very long texts are sampled
+    whole, with or without spaces.
     """
 
     @F.pandas_udf("binary")
     def sampled(texts: pd.Series, seeds: pd.Series) -> pd.Series:
         lattices = _lattices(model_file, sharpness)
-        out = []
-        for at in range(0, len(texts), 1000):
-            some = texts.iloc[at : at + 1000].tolist()
-            out += [ids.astype("<u4").tobytes() for ids in lattices.sample(some, seeds.iloc[at : at + 1000].to_numpy().view(np.uint64))]
+        keys = seeds.to_numpy().view(np.uint64)
+        ends = np.cumsum(texts.str.len().fillna(0).to_numpy(np.int64))
+        out, at = [], 0
+        while at < len(texts):
+            to = max(at + 1, int(np.searchsorted(ends, (ends[at - 1] if at else 0) + BATCH_CHARS)))
+            out += [ids.astype("<u4").tobytes() for ids in lattices.sample(texts.iloc[at:to].tolist(), keys[at:to])]
+            at = to
         return pd.Series(out, dtype=object)
 
     return sampled(text, F.xxhash64(key))

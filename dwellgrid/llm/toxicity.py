@@ -180,8 +180,10 @@ def _fit_document(x: np.ndarray, toxic: np.ndarray) -> np.ndarray:
 
 
 def fit(texts: Iterable[str | None], toxic: Iterable[int]) -> ToxicityModel:
-    """A model from texts and their labels (0 or 1)."""
+    """A model from texts and their labels (0 or 1). Without labels of both kinds, all its scores are close to 0."""
     texts, toxic = [t or "" for t in texts], np.array(list(toxic), bool)
+    if toxic.all() or not toxic.any():
+        return ToxicityModel({}, np.zeros(len(_LEVELS) + 2), np.zeros((2, 2)), np.array([-30.0, 0, 0, 0, 0]))
     # Levels are learned from one half of the texts and used on the other, so that the weights see honest signs.
     half = np.arange(len(texts)) % 2 == 0
     rows: list[np.ndarray] = [np.zeros(0, np.int8)] * len(texts)
@@ -197,7 +199,8 @@ def fit(texts: Iterable[str | None], toxic: Iterable[int]) -> ToxicityModel:
 def fit_on(docs: DataFrame, labels: DataFrame, doc_id: str = "doc_id", text: str = "text", toxic: str = "toxic") -> ToxicityModel:
     """A model from ``SAMPLE_DOCS`` labelled documents, chosen by a hash of their ids.
 
-    Documents without a label, or longer than ``SAMPLE_CHARS``, are not learned from.
+    Documents without a label, or longer than ``SAMPLE_CHARS``, are not learned
+    from. An empty table, or labels of one kind only, give a model without signs.
     """
     chosen = labels.where(F.col(toxic).isNotNull() & F.col(doc_id).isNotNull()).groupBy(F.col(doc_id).alias("labelled"))
     chosen = chosen.agg(F.max(toxic).alias("label")).orderBy(F.xxhash64("labelled"), "labelled").limit(SAMPLE_DOCS)
@@ -207,11 +210,23 @@ def fit_on(docs: DataFrame, labels: DataFrame, doc_id: str = "doc_id", text: str
     return fit(rows["body"], rows["label"])
 
 
+def _spans(words: Iterable[tuple[int, int, int, float]]) -> list[tuple[int, int, float]]:
+    """Start, end and probability of toxic stretches, from the number, start, end and probability of toxic words."""
+    spans: list[tuple[int, int, float]] = []
+    last = -2
+    for number, start, end, probability in words:
+        if number == last + 1:
+            start, probability = spans[-1][0], max(spans.pop()[2], probability)
+        spans.append((start, end, probability))
+        last = number
+    return spans
+
+
 def score(text: str | Column, model: ToxicityModel) -> Column:
     """``score`` (0 to 1) and toxic ``spans`` of a text column, as a struct.
 
-    A span has ``start`` and ``end`` in characters and its ``probability`` of half
-    or more. Null and empty texts get the score of a text without any sign.
+    A span of neighbouring toxic words has ``start`` and ``end`` in characters and
+    the highest ``probability`` of its words, half or more. Null and empty texts get the score of a text without any sign.
     """
 
     @F.pandas_udf("score double, spans array<struct<start:int,end:int,probability:double>>")
@@ -225,7 +240,7 @@ def score(text: str | Column, model: ToxicityModel) -> Column:
                 scores.append(float(1 / (1 + np.exp(-np.clip(_features(levels, toxic) @ model.document, -30, 30)))))
                 likely = {int(p): float(q) for p, q in zip(places, toxic) if q >= 0.5}
                 found = enumerate(_TOKEN.finditer(body)) if likely else ()
-                spans.append([(m.start(), m.end(), likely[k]) for k, m in found if k in likely])
+                spans.append(_spans((k, m.start(), m.end(), likely[k]) for k, m in found if k in likely))
             yield pd.DataFrame({"score": scores, "spans": spans})
 
     return scored(text)
