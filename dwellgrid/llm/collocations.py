@@ -3,10 +3,13 @@
 Counting goes by weighted acyclic automata. Every task sorts the phrases of its
 texts and builds automata of their counts, one for each range of beginnings. The
 automata of a range are united, their counts summed, and rare phrases left out.
-A phrase is at least as rare as its words and pairs of words, so pairs are
-counted among frequent words only, and longer phrases among frequent pairs. The
-counts of a phrase's parts come from composing these parts with the automaton of
-their own range.
+The counts of a phrase's parts come from composing these parts with the
+automaton of their own range.
+
+A phrase is at least as rare as its words and pairs of words. Hashes of these are
+counted first, in a few bytes each, so that only words and phrases that can be
+frequent enter tables and automata. Hashes that meet by chance let rare phrases
+pass, which the exact counts then drop.
 """
 
 from __future__ import annotations
@@ -22,14 +25,16 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from dwellgrid.llm.automata import CountAutomaton, summed, union
+from dwellgrid.llm.token_files import decode_ranks, encode_ranks
 from dwellgrid.session import checkpoint_root
 
 MAX_WORDS = 5
 #: Bytes of text taken apart at once.
 SLICE_BYTES = 4 << 20
-#: Phrases a task collects before it hands over their automata; bounds its memory.
+#: Phrases a task collects before it hands over their automata, and hashes before it hands over their counts; both bound its memory.
 SHARD_PHRASES = 1_000_000
-#: Bits of a filter of frequent words or pairs. More of them than bits let rare ones pass, which are dropped later.
+SHARD_HASHES = 4_000_000
+#: Bits of a filter of words or pairs that can be frequent.
 FILTER_BITS = 26
 #: Lookups of one range are dealt over this many tasks, as very common words are asked for often.
 SALTS = 8
@@ -78,7 +83,62 @@ def _labels(lang: str, words: list[str], seed: int) -> np.ndarray:
     return np.fromiter((xxhash.xxh64_intdigest(w, of_lang) for w in words), np.uint64, len(words)) | np.uint64(1)
 
 
-def count_words(docs: DataFrame, least: int) -> tuple[DataFrame, int]:
+def _hash_counts(hashes: np.ndarray, counts: np.ndarray, least: int, ranges: int) -> pa.RecordBatch:
+    """Distinct sorted 32-bit hashes as differences, and their counts up to ``least``, for each range of hashes."""
+    ends = np.searchsorted(hashes, np.arange(ranges + 1, dtype=np.uint64) * np.uint64(2**32) // np.uint64(ranges))
+    rows = []
+    for k in np.flatnonzero(np.diff(ends)).tolist():
+        some, many = hashes[ends[k] : ends[k + 1]], np.minimum(counts[ends[k] : ends[k + 1]], least)
+        rows.append((k, len(some), *encode_ranks(np.diff(some, prepend=np.uint64(0))), *encode_ranks(many)))
+    columns = zip(*rows) if rows else [()] * 6
+    return pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(columns, _HASH_TYPES)], names=_HASH_NAMES)
+
+
+_HASH_NAMES = ["range", "size", "control", "data", "count_control", "count_data"]
+_HASH_TYPES = [pa.int32(), pa.int32(), pa.binary(), pa.binary(), pa.binary(), pa.binary()]
+
+
+def possible(docs: DataFrame, seed: int, least: int, ranges: int, words: np.ndarray | None = None) -> np.ndarray:
+    """A filter that all words with ``least`` occurrences pass, or all such pairs of the given words, and few others."""
+
+    def shards(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        held: list[tuple[np.ndarray, np.ndarray]] = []
+
+        def merged() -> tuple[np.ndarray, np.ndarray]:
+            hashes, counts = summed(*(np.concatenate(column) for column in zip(*held)))
+            return hashes[:, 0], counts
+
+        for lang, numbers, spelled in _slices(batches):
+            label = _labels(lang, spelled.to_pylist(), seed)
+            if words is None:
+                counts = np.bincount(numbers[numbers >= 0], minlength=len(label))
+                found, counts = label[counts > 0] >> np.uint64(32), counts[counts > 0]
+            else:
+                label[~_passes(words, label)] = 0
+                row = np.where(numbers >= 0, label[numbers], np.uint64(0))
+                together = (row[:-1] != 0) & (row[1:] != 0)
+                found, counts = np.unique(_mixed(row[:-1][together], row[1:][together]) >> np.uint64(32), return_counts=True)
+            held.append((found[:, None], counts))
+            if sum(len(counts) for _, counts in held) >= SHARD_HASHES:
+                yield _hash_counts(*merged(), least, ranges)
+                held.clear()
+        if held:
+            yield _hash_counts(*merged(), least, ranges)
+
+    def total(group: pa.Table) -> pa.Table:
+        hashes, counts = [], []
+        for row in group.to_pylist():
+            hashes.append(np.cumsum(decode_ranks(row["control"], row["data"], row["size"]), dtype=np.uint64))
+            counts.append(decode_ranks(row["count_control"], row["count_data"], row["size"]).astype(np.int64))
+        found, counts = summed(np.concatenate(hashes)[:, None], np.concatenate(counts))
+        often = found[counts >= least, 0]
+        return pa.table({"hash": pa.array((often << np.uint64(32)).view(np.int64))})
+
+    rows = docs.mapInArrow(shards, "range int, size int, control binary, data binary, count_control binary, count_data binary")
+    return _filter(rows.groupBy("range").applyInArrow(total, "hash long"))
+
+
+def count_words(docs: DataFrame, least: int, ranges: int) -> tuple[DataFrame, int]:
     """Label, lang, word and n of all words with ``least`` occurrences, and the seed of their labels.
 
     The empty word stands for all words of a language. With the seed returned, no
@@ -88,11 +148,12 @@ def count_words(docs: DataFrame, least: int) -> tuple[DataFrame, int]:
     def counted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for lang, numbers, words in _slices(batches):
             counts = np.bincount(numbers[numbers >= 0], minlength=len(words))
-            seen = np.flatnonzero(counts)
+            label = _labels(lang, words.to_pylist(), seed)
+            seen = np.flatnonzero((counts > 0) & _passes(known, label))
             spelled = words.take(pa.array(seen)).to_pylist() + [""]
             yield pa.RecordBatch.from_arrays(
                 [
-                    pa.array(_labels(lang, spelled, seed).view(np.int64)),
+                    pa.array(np.r_[label[seen], _labels(lang, [""], seed)].view(np.int64)),
                     pa.array([lang] * len(spelled)),
                     pa.array(spelled, pa.string()),
                     pa.array(np.r_[counts[seen], counts.sum()]),
@@ -101,6 +162,7 @@ def count_words(docs: DataFrame, least: int) -> tuple[DataFrame, int]:
             )
 
     for seed in itertools.count():
+        known = possible(docs, seed, least, ranges)
         rows = docs.mapInArrow(counted, "label long, lang string, word string, n long")
         name = F.struct("lang", "word")
         found = rows.groupBy("label").agg(F.min(name).alias("name"), F.max(name).alias("other"), F.sum("n").alias("n"))
@@ -124,31 +186,29 @@ def _passes(bits: np.ndarray, mixed: np.ndarray) -> np.ndarray:
     return (bits[at >> np.uint64(6)] >> (at & np.uint64(63)) & np.uint64(1)).astype(bool)
 
 
-def _phrases(labels: np.ndarray, pairs: np.ndarray | None) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+def _phrases(labels: np.ndarray, pairs: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
     """Distinct phrases in a row of labels, zero for words that end phrases, and how often they occur.
 
-    Pairs without a filter of frequent ones, with it phrases of three words or more.
+    Neighbouring words of a phrase pass the filter ``pairs``.
     """
     distinct, rank = np.unique(labels, return_inverse=True)
     together = (labels[:-1] != 0) & (labels[1:] != 0)
-    if pairs is not None:
-        together[together] = _passes(pairs, _mixed(labels[:-1][together], labels[1:][together]))
+    together[together] = _passes(pairs, _mixed(labels[:-1][together], labels[1:][together]))
     at = np.flatnonzero(together)
-    name = rank[at] * len(distinct) + rank[at + 1]
-    width = 2 if pairs is None else MAX_WORDS
-    for length in range(2, width + 1):
+    name = rank[at]
+    for length in range(2, MAX_WORDS + 1):
         if length > 2:
             goes = (at + length - 1 < len(labels)) & together[np.minimum(at + length - 2, len(together) - 1)]
-            at, name = at[goes], name[goes] * len(distinct) + rank[at[goes] + length - 1]
+            at, name = at[goes], name[goes]
+        name = name * len(distinct) + rank[at + length - 1]
         order = np.argsort(name)
         name, at = name[order], at[order]
         first = np.flatnonzero(np.r_[True, name[1:] != name[:-1]]) if len(name) else np.zeros(0, np.int64)
         count = np.diff(np.r_[first, len(name)])
-        if length > 2 or pairs is None:
-            phrases = np.zeros((len(first), width), np.uint64)
-            for k in range(length):
-                phrases[:, k] = labels[at[first] + k]
-            yield phrases, count.astype(np.uint64)
+        phrases = np.zeros((len(first), MAX_WORDS), np.uint64)
+        for k in range(length):
+            phrases[:, k] = labels[at[first] + k]
+        yield phrases, count.astype(np.uint64)
         name = np.repeat(np.arange(len(first)), count)  # small again, so that the next word fits in
 
 
@@ -172,8 +232,8 @@ def _united(automata: DataFrame, least: int) -> DataFrame:
     return automata.groupBy("range").applyInArrow(unite, _AUTOMATA)
 
 
-def count_phrases(docs: DataFrame, seed: int, least: int, ranges: int, words: np.ndarray, pairs: np.ndarray | None = None) -> DataFrame:
-    """Automata of all phrases with ``least`` occurrences: pairs of frequent words, or longer phrases of frequent pairs."""
+def count_phrases(docs: DataFrame, seed: int, ranges: int, words: np.ndarray, pairs: np.ndarray) -> DataFrame:
+    """Automata of all phrases of two words or more that the filters of words and pairs let pass, one or more for each range."""
 
     def shards(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         held: list[tuple[np.ndarray, np.ndarray]] = []
@@ -187,7 +247,7 @@ def count_phrases(docs: DataFrame, seed: int, least: int, ranges: int, words: np
         if held:
             yield _by_range(*summed(*map(np.concatenate, zip(*held))), ranges)
 
-    return _united(docs.mapInArrow(shards, _AUTOMATA), least)
+    return docs.mapInArrow(shards, _AUTOMATA)
 
 
 def _listed(automata: DataFrame, shortest: int = 2) -> DataFrame:
@@ -252,12 +312,11 @@ def collocations(docs: DataFrame, least: int = 100, top: int = 2000, text: str =
     checkpoint_root(spark)
     ranges = int(spark.conf.get("spark.sql.shuffle.partitions"))
     docs = docs.select(F.col(lang).cast("string"), F.col(text).cast("string"))
-    words, seed = count_words(docs, least)
+    words, seed = count_words(docs, least, ranges)
     frequent = words.where("word != '' and n >= %d" % least)
     known = _filter(frequent.select("label"))
-    pairs = count_phrases(docs, seed, least, ranges, known).checkpoint()
-    close = _filter(_listed(pairs).select(_mixed_column(F.col("phrase"))))
-    longer = count_phrases(docs, seed, least, ranges, known, close)
+    close = possible(docs, seed, least, ranges, known)
+    phrases = count_phrases(docs, seed, ranges, known, close)
 
     def singles(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -266,7 +325,7 @@ def collocations(docs: DataFrame, least: int = 100, top: int = 2000, text: str =
             yield _by_range(*summed(phrases, batch.column(1).to_numpy().astype(np.uint64)), ranges)
 
     alone = frequent.select("label", "n").mapInArrow(singles, _AUTOMATA)
-    automata = _united(pairs.unionByName(longer).unionByName(alone), least).checkpoint()
+    automata = _united(phrases.unionByName(alone), least).checkpoint()
     counted = part_counts(_listed(automata), automata, ranges).checkpoint()
 
     held = counted.where("count = a and end - begin = size(phrase) - 1").select(F.expr("slice(phrase, begin + 1, end - begin)").alias("phrase"))

@@ -74,15 +74,9 @@ def grouped_sequences(spark: SparkSession, folder: str) -> DataFrame:
 
 def sampled_pieces(spark: SparkSession, folder: str) -> DataFrame:
     """A sampled segmentation of every document, and whether it decodes to the very same text."""
-    model = vocabulary("piece_bpe_32k.model")
     docs = read_table(spark, folder, "documents")
-    rows = docs.select("doc_id", F.coalesce("text", F.lit("")).alias("text"), pieces.sample_pieces("text", "doc_id", model).alias("ids"))
-    return rows.select(
-        "doc_id",
-        (F.octet_length("ids") / 4).cast("long").alias("n_pieces"),
-        "ids",
-        (pieces.decode_pieces("ids", model) == F.col("text")).alias("lossless"),
-    )
+    drawn = docs.select("doc_id", pieces.sample_checked_pieces("text", "doc_id", vocabulary("piece_bpe_32k.model")).alias("drawn"))
+    return drawn.select("doc_id", (F.octet_length("drawn.ids") / 4).cast("long").alias("n_pieces"), "drawn.ids", "drawn.lossless")
 
 
 def similar_vectors(spark: SparkSession, folder: str) -> DataFrame:

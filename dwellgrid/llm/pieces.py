@@ -15,7 +15,8 @@ import re
 from collections.abc import Iterator
 
 import numpy as np
-import pandas as pd
+import pyarrow as pa
+import pyarrow.compute as pc
 import sentencepiece
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -26,9 +27,9 @@ _SPACE = "▁"  # stands for a space in pieces
 _LITERAL = "\udc81"  # stands, while encoding, for that sign itself; no valid text holds it
 #: A piece never holds a space behind another character, so the lattice falls apart into these.
 _CHUNKS = re.compile(f"{_SPACE}+[^{_SPACE}]*|[^{_SPACE}]+").findall
-#: Nodes held before the lattices start afresh, and characters sampled at once; both bound a worker's memory.
-MAX_NODES = 1_000_000
-BATCH_CHARS = 500_000
+#: Nodes held before the lattices start afresh, and bytes of text sampled at once; both bound a worker's memory.
+MAX_NODES = 700_000
+BATCH_BYTES = 500_000
 #: Characters of a chunk that are filtered side by side with other chunks; what follows in a longer one goes alone.
 SIDE_BY_SIDE = 64
 #: Chunks left in a turn of drawing below which each goes alone.
@@ -237,6 +238,32 @@ def _lattices(model_file: str, sharpness: float) -> Lattices:
     return Lattices(model_file, sharpness)
 
 
+@functools.lru_cache(maxsize=1)
+def _contents(model_file: str) -> list[bytes]:
+    """What each piece stands for."""
+    model = sentencepiece.SentencePieceProcessor(model_file=model_file)
+    return [
+        bytes([int(model.id_to_piece(i)[3:5], 16)]) if model.is_byte(i) else model.id_to_piece(i).replace(_SPACE, " ").encode()
+        for i in range(model.get_piece_size())
+    ]
+
+
+def _decoded(ids: np.ndarray, contents: list[bytes]) -> bytes:
+    return b"".join(map(contents.__getitem__, ids.tolist()))[1:]  # the first space is not the text's
+
+
+def _sampled(texts: pa.Array, seeds: pa.Array, lattices: Lattices) -> Iterator[tuple[str | None, np.ndarray]]:
+    """Each text with its piece ids, some texts at a time."""
+    keys = seeds.to_numpy().view(np.uint64)
+    ends = np.cumsum(pc.fill_null(pc.binary_length(texts), 0).to_numpy())
+    at = 0
+    while at < len(texts):
+        to = max(at + 1, int(np.searchsorted(ends, (ends[at - 1] if at else 0) + BATCH_BYTES)))
+        some = texts[at:to].to_pylist()
+        yield from zip(some, lattices.sample(some, keys[at:to]))
+        at = to
+
+
 def sample_pieces(text: str | Column, key: str | Column, model_file: str, sharpness: float = 1.0) -> Column:
     """Piece ids (binary, little-endian unsigned 32-bit) of a sampled segmentation, seeded by ``key``.
 
@@ -245,33 +272,36 @@ def sample_pieces(text: str | Column, key: str | Column, model_file: str, sharpn
     whole, with or without spaces.
     """
 
-    @F.pandas_udf("binary")
-    def sampled(texts: pd.Series, seeds: pd.Series) -> pd.Series:
+    def sampled(texts: pa.Array, seeds: pa.Array) -> pa.Array:
         lattices = _lattices(model_file, sharpness)
-        keys = seeds.to_numpy().view(np.uint64)
-        ends = np.cumsum(texts.str.len().fillna(0).to_numpy(np.int64))
-        out, at = [], 0
-        while at < len(texts):
-            to = max(at + 1, int(np.searchsorted(ends, (ends[at - 1] if at else 0) + BATCH_CHARS)))
-            out += [ids.astype("<u4").tobytes() for ids in lattices.sample(texts.iloc[at:to].tolist(), keys[at:to])]
-            at = to
-        return pd.Series(out, dtype=object)
+        return pa.array([ids.astype("<u4").tobytes() for _, ids in _sampled(texts, seeds, lattices)], pa.binary())
 
-    return sampled(text, F.xxhash64(key))
+    return F.arrow_udf(sampled, "binary")(text, F.xxhash64(key))
 
 
 def decode_pieces(ids: str | Column, model_file: str) -> Column:
     """The text that any segmentation of it stands for, exactly as it was."""
 
-    @F.pandas_udf("string")
-    def decoded(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
-        model = sentencepiece.SentencePieceProcessor(model_file=model_file)
-        content = [
-            bytes([int(model.id_to_piece(i)[3:5], 16)]) if model.is_byte(i) else model.id_to_piece(i).replace(_SPACE, " ").encode()
-            for i in range(model.get_piece_size())
-        ]
-        for rows in batches:
-            texts = (b"".join(map(content.__getitem__, np.frombuffer(r or b"", "<u4").tolist())) for r in rows)
-            yield pd.Series([t[1:].decode() for t in texts], dtype=object)  # the first space is not the text's
-
-    return decoded(ids)
+    def decoded(rows: pa.Array) -> pa.Array:
+        contents = _contents(model_file)
+        return pa.array([_decoded(np.frombuffer(r.as_py() or b"", "<u4"), contents).decode() for r in rows], pa.string())
+
+    return F.arrow_udf(decoded, "string")(ids)
+
+
+def sample_checked_pieces(text: str | Column, key: str | Column, model_file: str, sharpness: float = 1.0) -> Column:
+    """``ids`` as ``sample_pieces`` gives them, and ``lossless``: whether they decode to the very same text.
+
+    Both steps share one worker process, which saves passing on the texts again. A
+    null text counts as empty.
+    """
+
+    def checked(texts: pa.Array, seeds: pa.Array) -> pa.Array:
+        lattices, contents = _lattices(model_file, sharpness), _contents(model_file)
+        ids, same = [], []
+        for body, drawn in _sampled(texts, seeds, lattices):
+            ids.append(drawn.astype("<u4").tobytes())
+            same.append(_decoded(drawn, contents) == (body or "").encode())
+        return pa.StructArray.from_arrays([pa.array(ids, pa.binary()), pa.array(same, pa.bool_())], ["ids", "lossless"])
+
+    return F.arrow_udf(checked, "ids binary, lossless boolean")(text, F.xxhash64(key))
