@@ -15,10 +15,12 @@ from pyspark.sql import functions as F
 
 from .operators import areas as area_ops
 from .operators import dwell as dwell_ops
+from .operators import encounters as meet_ops
 from .operators import grid as grid_ops
 from .operators import ingest as ingest_ops
 from .operators import neighbors as nb_ops
 from .operators import scoring as score_ops
+from .operators import tracks as track_ops
 from .plans import hotspots as hs
 from .plans import report as report_ops
 from .plans import requests as req_ops
@@ -260,18 +262,26 @@ def object_visits_per_hotspot(spark: SparkSession, folder: str) -> DataFrame:
     return score_ops.object_visits(top, visits, grid, radius=1, k=500)
 
 
+def _corner(grid: grid_ops.Grid) -> list:
+    """Lower edges of the location x, y."""
+    cell = F.lit(grid.cell_size)
+    return [(F.lit(o) + F.col(i).cast("double") * cell).alias(name) for name, o, i in (("lon_lo", grid.lon_min, "x"), ("lat_lo", grid.lat_min, "y"))]
+
+
 def coldspots(spark: SparkSession, folder: str) -> DataFrame:
     """The 500 coldest cells of a coarse grid (0.5 degrees, radius 2): where objects stay away."""
-    points = pos_src.plausible_points(positions_to_points(spark, folder))
-    analysis = hs.analyze(points, hs.HotspotParams(0.5, 1.0, 2, 500, 2.0))
+    analysis = hs.analyze(_plausible_points(spark, folder), hs.HotspotParams(0.5, 1.0, 2, 500, 2.0))
     grid = analysis.grid
     cold = score_ops.with_time_bounds(score_ops.coldest_cells(analysis.lags, analysis.stats, grid, 2, 2.0, 500), grid)
-    lon_lo, lat_lo = (F.lit(o) + F.col(i).cast("double") * F.lit(grid.cell_size) for o, i in ((grid.lon_min, "x"), (grid.lat_min, "y")))
-    return cold.select("rank", "cell_id", "x", "y", "t", lon_lo.alias("lon_lo"), lat_lo.alias("lat_lo"), "z", "start_ms", "end_ms")
+    return cold.select("rank", "cell_id", "x", "y", "t", *_corner(grid), "z", "start_ms", "end_ms")
+
+
+def _plausible_points(spark: SparkSession, folder: str) -> DataFrame:
+    return pos_src.plausible_points(positions_to_points(spark, folder))
 
 
 def _hot_areas(spark: SparkSession, folder: str):
-    analysis = hs.analyze(pos_src.plausible_points(positions_to_points(spark, folder)), DEFAULT)
+    analysis = hs.analyze(_plausible_points(spark, folder), DEFAULT)
     return area_ops.hot_slices(analysis.scores, analysis.grid, threshold=1.96), analysis.binned, analysis.grid
 
 
@@ -285,6 +295,43 @@ def hotspot_area_moves(spark: SparkSession, folder: str) -> DataFrame:
     return area_ops.area_moves(*_hot_areas(spark, folder))
 
 
+def hotspot_trends(spark: SparkSession, folder: str) -> DataFrame:
+    """Every hot location with its trend: growing hotter, cooler, or steady over the whole period."""
+    analysis = hs.analyze(_plausible_points(spark, folder), DEFAULT)
+    grid = analysis.grid
+    hot = analysis.scores.where("z >= 1.96").select("x", "y").distinct()
+    trends = score_ops.location_trends(hot, analysis.lags, analysis.stats, grid)
+    return trends.select("x", "y", *_corner(grid), "s", "trend_z", "trend")
+
+
+# Tracks ---------------------------------------------------------------------
+
+
+def dwell_along_tracks(spark: SparkSession, folder: str) -> DataFrame:
+    """Time of all vessels in every cell they crossed, also between reports, so that lanes show as well as ports."""
+    points = _plausible_points(spark, folder)
+    grid = grid_ops.Grid.fit(points, DEFAULT.cell_size, DEFAULT.step_days)
+    return track_ops.track_dwell(track_ops.with_vessel(points), grid)
+
+
+def simplified_tracks(spark: SparkSession, folder: str) -> DataFrame:
+    """The few points that keep each vessel's daily track within 0.001 degrees at any time."""
+    return track_ops.simplify_tracks(track_ops.with_vessel(_plausible_points(spark, folder)))
+
+
+def impossible_moves(spark: SparkSession, folder: str) -> DataFrame:
+    """Vessel ids that jump faster than any ship, in the position reports and the text logs together."""
+    return track_ops.impossible_moves([_plausible_points(spark, folder), pos_src.plausible_points(parse_points(spark, folder))])
+
+
+def close_encounters(spark: SparkSession, folder: str) -> DataFrame:
+    """Meetings of two vessels within 500 m and 10 minutes, told apart from neighbours at a hot spot."""
+    analysis = hs.analyze(_plausible_points(spark, folder), DEFAULT)
+    hot = analysis.scores.where("z >= 1.96").select("x", "y", F.lit(True).alias("hot")).distinct()
+    points = analysis.binned.join(hot, ["x", "y"], "left").withColumn("hot", F.coalesce("hot", F.lit(False)))
+    return meet_ops.close_encounters(track_ops.with_vessel(points).select("vessel", "ts_ms", "lon", "lat", "hot").distinct())
+
+
 # Reports --------------------------------------------------------------------
 
 

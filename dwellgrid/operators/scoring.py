@@ -299,3 +299,28 @@ def significance_runs(scores: DataFrame, grid: Grid, threshold: float = 1.96) ->
         start.alias("run_start_ms"),
         end.alias("run_end_ms"),
     )
+
+
+def location_trends(places: DataFrame, lags: DataFrame, stats: DataFrame | Moments, grid: Grid, radius: int = 1, decay: float = 2.0) -> DataFrame:
+    """Whether each location of ``places`` (x, y) grows hotter or cooler: x, y, s, trend_z, trend.
+
+    Mann-Kendall test over the scores of all the location's time slices; slices
+    without a lag score with lag 0. ``s`` counts pairs of slices with the later one
+    hotter, less those with it cooler; equal scores count as neither. ``trend`` is
+    'rising' or 'falling' where trend_z reaches 1.96 either way, else 'steady'.
+    """
+    slices = F.explode(F.sequence(F.lit(0).cast("bigint"), F.lit(int(grid.nt) - 1).cast("bigint")))
+    cells = places.select("x", "y", slices.alias("t")).select(linear_id(F.col("x"), F.col("y"), F.col("t"), grid.nx, grid.ny).alias("cell_id"))
+    everywhere = cells.join(lags, "cell_id", "left").select("cell_id", F.coalesce("lag", F.lit(0.0)).alias("lag"))
+    scores = gi_star(everywhere, stats, grid, radius, decay).where(F.col("z").isNotNull())
+    by_time = F.array_sort(F.collect_list(F.struct("t", "z")))
+    series = scores.groupBy("x", "y").agg(by_time["z"].alias("z"))
+    later = "aggregate(slice(z, i + 1, size(z)), 0L, (n, other) -> n + cast(sign(other - z[i - 1]) as long))"
+    ties = "aggregate(array_distinct(z), 0D, (n, one) -> n + transform(array(double(size(filter(z, other -> other = one)))), g -> g * (g - 1) * (2 * g + 5))[0])"
+    counted = series.select(
+        "x", "y", F.expr("double(size(z))").alias("m"), F.expr(f"aggregate(sequence(1, size(z)), 0L, (n, i) -> n + {later})").alias("s"), F.expr(ties).alias("ties")
+    )
+    spread = F.sqrt((F.col("m") * (F.col("m") - 1) * (2 * F.col("m") + 5) - F.col("ties")) / 18)
+    trend_z = F.when(F.col("s") == 0, 0.0).otherwise((F.col("s") - F.signum("s")) / spread)
+    trend = F.when(F.col("trend_z") >= 1.96, "rising").when(F.col("trend_z") <= -1.96, "falling").otherwise("steady")
+    return counted.select("x", "y", "s", trend_z.alias("trend_z")).withColumn("trend", trend)
