@@ -115,12 +115,14 @@ def quality_verdicts(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
-def document_shards(spark: SparkSession, folder: str) -> DataFrame:
-    """Shard of every document and its place there; the shards hold nearly the same number of bytes."""
+def document_shards(spark: SparkSession, folder: str, map_path: str | None = None) -> DataFrame:
+    """Shard of every document and its place there; the shards hold nearly the same number of bytes.
+
+    With the ``map_path`` of an earlier run, most documents keep their shard.
+    """
     checkpoint_root(spark)
     records = sharding.record_sizes(read_table(spark, folder, "documents")).checkpoint()
-    records = sharding.spread_heavy_slots(records, SHARDS)
-    placed = sharding.assign_shards(records, SHARDS, work_dir(spark, "slot-map"))
+    placed = sharding.assign_shards(records, SHARDS, map_path or work_dir(spark, "slot-map"))
     return placed.select(
         "doc_id", "size", "text_crc32", F.lit("bytes").alias("law"), "shard", "slot", F.lit(None).cast("int").alias("grown_shard"), "virtual_slot"
     )

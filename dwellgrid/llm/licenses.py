@@ -30,25 +30,73 @@ SENTENCES = {
                   "This program is free software: you can redistribute it and/or modify it under the terms of the GNU General Public License as published by the Free Software Foundation, either version 2 of the License, or (at your option) any later version"],
     "gpl-free": ["This program is free software: you can redistribute it and/or modify it under the terms of the GNU General Public License as published by the Free Software Foundation, either version 3 of the License, or (at your option) any later version",
                  "This program is free software; you can redistribute it and/or modify it under the terms of the GNU General Public License as published by the Free Software Foundation; either version 3 of the License, or (at your option) any later version"],
-    "gpl-hope": ["This program is distributed in the hope that it will be useful, but WITHOUT ANY WARRANTY"],
+    "lgpl21-free": ["This library is free software; you can redistribute it and/or modify it under the terms of the GNU Lesser General Public License as published by the Free Software Foundation; either version 2.1 of the License, or (at your option) any later version"],
+    "lgpl3-free": ["This library is free software: you can redistribute it and/or modify it under the terms of the GNU Lesser General Public License as published by the Free Software Foundation, either version 3 of the License, or (at your option) any later version",
+                   "This program is free software: you can redistribute it and/or modify it under the terms of the GNU Lesser General Public License as published by the Free Software Foundation, either version 3 of the License, or (at your option) any later version"],
+    "agpl-free": ["This program is free software: you can redistribute it and/or modify it under the terms of the GNU Affero General Public License as published by the Free Software Foundation, either version 3 of the License, or (at your option) any later version"],
+    "gpl-hope": ["This program is distributed in the hope that it will be useful, but WITHOUT ANY WARRANTY", "This library is distributed in the hope that it will be useful, but WITHOUT ANY WARRANTY"],
     "gpl-implied": ["without even the implied warranty of MERCHANTABILITY or FITNESS FOR A PARTICULAR PURPOSE"],
     "bsd-grant": ["Redistribution and use in source and binary forms, with or without modification, are permitted provided that the following conditions are met"],
     "bsd-source": ["Redistributions of source code must retain the above copyright notice, this list of conditions and the following disclaimer"],
     "bsd-binary": ["Redistributions in binary form must reproduce the above copyright notice, this list of conditions and the following disclaimer in the documentation and/or other materials provided with the distribution"],
     "bsd-endorse": ["Neither the name of the copyright holder nor the names of its contributors may be used to endorse or promote products derived from this software without specific prior written permission"],
+    "bsd-as-is": ["THIS SOFTWARE IS PROVIDED BY THE COPYRIGHT HOLDERS AND CONTRIBUTORS \"AS IS\" AND ANY EXPRESS OR IMPLIED WARRANTIES, INCLUDING, BUT NOT LIMITED TO, THE IMPLIED WARRANTIES OF MERCHANTABILITY AND FITNESS FOR A PARTICULAR PURPOSE ARE DISCLAIMED"],
+    "mpl-terms": ["This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0"],
+    "mpl-copy": ["If a copy of the MPL was not distributed with this file, You can obtain one at http://mozilla.org/MPL/2.0/", "If a copy of the MPL was not distributed with this file, You can obtain one at https://mozilla.org/MPL/2.0/"],
+    "isc-grant": ["Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is hereby granted, provided that the above copyright notice and this permission notice appear in all copies",
+                  "Permission to use, copy, modify, and distribute this software for any purpose with or without fee is hereby granted, provided that the above copyright notice and this permission notice appear in all copies"],
+    "isc-as-is": ["THE SOFTWARE IS PROVIDED \"AS IS\" AND THE AUTHOR DISCLAIMS ALL WARRANTIES WITH REGARD TO THIS SOFTWARE INCLUDING ALL IMPLIED WARRANTIES OF MERCHANTABILITY AND FITNESS"],
+    "zlib-grant": ["Permission is granted to anyone to use this software for any purpose, including commercial applications, and to alter it and redistribute it freely, subject to the following restrictions"],
+    "zlib-origin": ["The origin of this software must not be misrepresented; you must not claim that you wrote the original software"],
+    "zlib-altered": ["Altered source versions must be plainly marked as such, and must not be misrepresented as being the original software"],
+    "zlib-notice": ["This notice may not be removed or altered from any source distribution"],
+    "boost-named": ["Distributed under the Boost Software License, Version 1.0"],
+    "boost-grant": ["Permission is hereby granted, free of charge, to any person or organization obtaining a copy of the software and accompanying documentation covered by this license (the \"Software\") to use, reproduce, display, distribute, execute, and transmit the Software, and to prepare derivative works of the Software, and to permit third-parties to whom the Software is furnished to do so, all subject to the following"],
+    "unlicense": ["This is free and unencumbered software released into the public domain"],
     "cc-by": ["Licensed under CC BY 4.0", "This work is licensed under a Creative Commons Attribution 4.0 International License"],
     "cc-by-sa": ["Licensed under CC BY-SA 4.0", "This work is licensed under a Creative Commons Attribution-ShareAlike 4.0 International License"],
     "cc-by-nc": ["Licensed under CC BY-NC 4.0", "This work is licensed under a Creative Commons Attribution-NonCommercial 4.0 International License"],
     "reserved": ["All rights reserved"],
 }
 
+#: Identifiers of the SPDX list that its licence lines may name, besides those above.
+SPDX_IDS = [
+    "0BSD", "AGPL-3.0-only", "AGPL-3.0-or-later", "BSD-2-Clause", "BSD-3-Clause", "BSL-1.0", "CC0-1.0", "CC-BY-4.0", "CC-BY-SA-4.0", "EPL-2.0",
+    "ISC", "LGPL-2.1-only", "LGPL-2.1-or-later", "LGPL-3.0-only", "LGPL-3.0-or-later", "MPL-2.0", "Unlicense", "Zlib",
+]
+
+#: Parts of sentences that name whoever grants the licence, and the words that stand for any such name.
+HOLDERS = [
+    (r"neither the names? of [^;:]{1,200}? nor the names? of (its|any|other) contributors", "neither the name of the copyright holder nor the names of its contributors"),
+    (r"this software is provided by [^;:]{1,200}?as is\b", "this software is provided by the copyright holders and contributors as is"),
+]
+
+#: Named only for texts that grant no licence, as notices of open ones often reserve all other rights.
+RESERVED = "proprietary"
+
 #: Licences as sequences of sentence identifiers. Rules apply in this order, and a matched sentence counts once.
 RULES = [
     ("MIT", ["mit-grant", "mit-notice", "as-is", "no-liability"]),
     ("X11-style", ["mit-grant", "mit-notice", "as-is"]),
+    ("BSD-3-Clause", ["bsd-grant", "bsd-source", "bsd-binary", "bsd-endorse", "bsd-as-is"]),
     ("BSD-3-Clause", ["bsd-grant", "bsd-source", "bsd-binary", "bsd-endorse"]),
+    ("BSD-2-Clause", ["bsd-grant", "bsd-source", "bsd-binary", "bsd-as-is"]),
     ("BSD-2-Clause", ["bsd-grant", "bsd-source", "bsd-binary"]),
     ("Apache-2.0", ["apache-named", "apache-comply", "apache-copy", "apache-as-is", "apache-see"]),
+    ("LGPL-2.1-or-later", ["lgpl21-free", "gpl-hope", "gpl-implied"]),
+    ("LGPL-2.1-or-later", ["lgpl21-free"]),
+    ("LGPL-3.0-or-later", ["lgpl3-free", "gpl-hope", "gpl-implied"]),
+    ("LGPL-3.0-or-later", ["lgpl3-free"]),
+    ("AGPL-3.0-or-later", ["agpl-free", "gpl-hope", "gpl-implied"]),
+    ("AGPL-3.0-or-later", ["agpl-free"]),
+    ("MPL-2.0", ["mpl-terms", "mpl-copy"]),
+    ("MPL-2.0", ["mpl-terms"]),
+    ("ISC", ["isc-grant", "isc-as-is"]),
+    ("ISC", ["isc-grant"]),
+    ("Zlib", ["zlib-grant", "zlib-origin", "zlib-altered", "zlib-notice"]),
+    ("BSL-1.0", ["boost-named"]),
+    ("BSL-1.0", ["boost-grant"]),
+    ("Unlicense", ["unlicense"]),
     ("GPL-2.0-or-later", ["gpl2-free", "gpl-hope", "gpl-implied"]),
     ("GPL-2.0-or-later", ["gpl2-free"]),
     ("GPL-3.0-or-later", ["gpl-free", "gpl-hope", "gpl-implied"]),
@@ -62,24 +110,35 @@ RULES = [
     ("CC-BY-4.0", ["cc-by"]),
     ("CC-BY-SA-4.0", ["cc-by-sa"]),
     ("CC-BY-NC-4.0", ["cc-by-nc"]),
-    ("proprietary", ["reserved"]),
+    (RESERVED, ["reserved"]),
 ]
 
 #: Every known sentence holds one of these words; texts without any are not split.
-_HINTS = "(?i)licen[sc]e|warrant|permi|redistribut|liable|copyright|rights reserved|CC BY"
+_HINTS = "(?i)licen[sc]e|warrant|permi|redistribut|liable|copyright|rights reserved|CC BY|public domain"
 
 
 #: Line breaks around an SPDX line, which is a statement of its own.
 _SPDX_LINE = r"\n(?=[^\p{L}\p{N}\n]{0,20}spdx-license-identifier:)|(?<=spdx-license-identifier:[^\n]{0,99})\n"
 
 
+#: Where one SPDX line names another licence.
+_SPDX_NEXT = r"[ )(]+(?:and|or|with) (?<=spdx-license-identifier:[^\n]{0,300})"
+
+#: A line without letters or digits, unless a web address follows: notices set these apart.
+_EMPTY_LINE = r"\n[^\p{L}\p{N}]*\n(?![^\p{L}\p{N}]*https?://)"
+
+
 def clauses_of(text: Column) -> Column:
     """Clauses in lower case with runs of other characters than letters, digits, "." and "+" as one space.
 
     A clause ends at ";", ":" or a full stop before white space, at an empty line
-    and around an SPDX line. Comment signs and other line breaks thus don't count.
+    and around an SPDX line, of which each licence is a clause. Comment signs and
+    other line breaks thus don't count, nor who grants the licence.
     """
-    ended = F.regexp_replace(F.lower(text), r"\n\s*\n|[.!?;:]+(?=\s|$)|(?<=[.!?])\n|" + _SPDX_LINE, "\u0001")
+    lower = F.regexp_replace(F.lower(text), _SPDX_NEXT, "\nspdx-license-identifier: ")
+    for named, anyone in HOLDERS:
+        lower = F.regexp_replace(lower, named.replace(" ", r"[^\p{L}\p{N}]+"), anyone)
+    ended = F.regexp_replace(lower, _EMPTY_LINE + r"|[.!?;:]+(?=\s|$)|(?<=[.!?])\n|" + _SPDX_LINE, "\u0001")
     clauses = F.transform(F.split(ended, "\u0001"), lambda s: F.trim(F.regexp_replace(s, r"[^\p{L}\p{N}.+]+", " ")))
     return F.filter(clauses, lambda s: s != "")
 
@@ -94,6 +153,7 @@ def scan_licenses(docs: DataFrame, doc_id: str = "doc_id", text: str = "text") -
     """
     spark = docs.sparkSession
     known = [(sentence, name) for name, sentences in SENTENCES.items() for sentence in sentences]
+    known += [(f"SPDX-License-Identifier: {name}", f"spdx-{name}") for name in SPDX_IDS]
     # The table's sentences are normalised as texts are; it has a fixed size.
     rows = spark.createDataFrame(known, "sentence string, name string")
     split = {tuple(r.clauses): r.name for r in rows.select(clauses_of(F.col("sentence")).alias("clauses"), "name").collect()}
@@ -110,7 +170,7 @@ def scan_licenses(docs: DataFrame, doc_id: str = "doc_id", text: str = "text") -
     named = F.aggregate(whole, F.col("coded"), lambda done, s: F.replace(done, s["clauses"], s["name"]))
     named = F.when(F.contains("coded", F.lit("(")), named).otherwise("")
     found = found.select(doc_id, F.regexp_extract_all(named, F.lit("<([^>]+)>")).alias("sentences"))
-    rules = F.array(*(F.struct(F.lit(name).alias("name"), F.lit("".join(f"<{s}>" for s in ids)).alias("ids")) for name, ids in RULES))
+    rules = F.array(*(F.struct(F.lit(name).alias("name"), F.lit("".join(f"<{s}>" for s in ids)).alias("ids")) for name, ids in RULES + [(name, [f"spdx-{name}"]) for name in SPDX_IDS]))
     line = F.concat_ws("", F.transform("sentences", lambda s: F.concat(F.lit("<"), s, F.lit(">"))))
     matched = F.aggregate(
         rules,
@@ -123,9 +183,10 @@ def scan_licenses(docs: DataFrame, doc_id: str = "doc_id", text: str = "text") -
             ),
         ).otherwise(done),
     )
+    granted = F.array_remove(F.array_distinct("matched.licenses"), RESERVED)
     return found.withColumn("matched", matched).select(
         doc_id,
         "sentences",
-        F.array_distinct("matched.licenses").alias("licenses"),
+        F.when(F.size(granted) > 0, granted).otherwise(F.array_distinct("matched.licenses")).alias("licenses"),
         F.regexp_extract_all("matched.rest", F.lit("<([^>]+)>")).alias("unmatched"),
     )

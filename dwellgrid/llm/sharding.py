@@ -62,30 +62,37 @@ def read_map(spark: SparkSession, path: str) -> DataFrame:
 def record_sizes(docs: DataFrame, doc_id: str = "doc_id", text: str = "text", slots: int = SLOTS) -> DataFrame:
     """Id, ``size`` (UTF-8 bytes of the text and 16), ``text_crc32``, ``virtual_slot`` and ``place`` of every row.
 
-    The slot comes from a hash of the id and the text. A null text is empty.
-    ``place`` is the row's place in the files that ``docs`` is read from.
+    The slot follows from the row alone: a hash of the id and the text. Rows that
+    repeat both are alike, and the first, second and further copies have slots of
+    their own, so that very many copies still spread. More rows or other files
+    therefore move no row to another slot. A null text is empty. ``place`` is the
+    row's place in the files that ``docs`` is read from.
     """
     body = F.coalesce(F.col(text).cast("string"), F.lit(""))
-    return docs.select(
+    rows = docs.select(
         F.col(doc_id),
         (F.octet_length(body) + F.lit(16)).cast("long").alias("size"),
         F.crc32(body).alias("text_crc32"),
-        F.pmod(F.xxhash64(F.col(doc_id), body), F.lit(slots)).cast("int").alias("virtual_slot"),
+        F.xxhash64(F.col(doc_id), body).alias("key"),
         F.monotonically_increasing_id().alias("place"),
     )
+    slot = F.pmod(F.xxhash64("key", "copy"), F.lit(slots)).cast("int")
+    return _numbered(rows, "key", "copy").withColumn("virtual_slot", slot).drop("key", "copy")
 
 
-def spread_heavy_slots(records: DataFrame, shards: int, slots: int = SLOTS) -> DataFrame:
-    """``records`` with the rows of overfull slots dealt anew by their places.
+def _numbered(rows: DataFrame, group: str, name: str) -> DataFrame:
+    """``rows`` with numbers from 0 without gaps inside each group, in the order of ``place``.
 
-    Rows that repeat both id and text share a slot. If such rows, or single huge
-    ones, make up an eighth of a shard, their slots could not be balanced.
+    Rows are numbered by the input partition they came from, so that no group
+    passes through one task.
     """
-    sizes = records.groupBy("virtual_slot").agg(F.sum("size").alias("n")).collect()  # at most one row for each slot
-    limit = sum(r.n for r in sizes) / shards / 8
-    heavy = [r.virtual_slot for r in sizes if r.n > limit]
-    anew = F.pmod(F.xxhash64("place"), F.lit(slots)).cast("int")
-    return records.withColumn("virtual_slot", F.when(F.col("virtual_slot").isin(heavy), anew).otherwise(F.col("virtual_slot")))
+    rows = rows.withColumn("part", F.shiftright("place", 33))
+    parts = rows.groupBy(group, "part").agg(F.count("*").alias("n"))
+    earlier = Window.partitionBy(group).orderBy("part").rowsBetween(Window.unboundedPreceding, -1)
+    first = parts.select(group, "part", F.coalesce(F.sum("n").over(earlier), F.lit(0)).alias("first"))
+    inside = F.row_number().over(Window.partitionBy(group, "part").orderBy("place")) - 1
+    numbered = rows.withColumn("inside", inside).join(first, [group, "part"])
+    return numbered.withColumn(name, F.col("first") + F.col("inside")).drop("part", "inside", "first")
 
 
 def assign_shards(records: DataFrame, shards: int, map_path: str, slots: int = SLOTS) -> DataFrame:
@@ -94,8 +101,8 @@ def assign_shards(records: DataFrame, shards: int, map_path: str, slots: int = S
     ``records`` (columns size, virtual_slot, place) should be stored, since they
     are read several times. Bytes are summed for each virtual slot, the latest
     map in the folder ``map_path`` (a new one if it is empty) is rebalanced and
-    added as its next version, and rows follow the map. Rows are numbered by the
-    input partition they came from, so that no shard passes through one task.
+    added as its next version, and rows follow the map. A later run with the same
+    ``map_path`` thus moves few slots. Without rows there are no shards.
     """
     spark = records.sparkSession
     totals = {r.virtual_slot: r.n for r in records.groupBy("virtual_slot").agg(F.sum("size").alias("n")).collect()}
@@ -109,10 +116,4 @@ def assign_shards(records: DataFrame, shards: int, map_path: str, slots: int = S
     version = latest[0].version + 1
     write_map(spark, rebalance([r.shard for r in latest], slot_bytes, shards), map_path, version)
     placed = records.join(F.broadcast(read_map(spark, map_path).select("virtual_slot", "shard")), "virtual_slot")
-    placed = placed.withColumn("part", F.shiftright("place", 33))
-    parts = placed.groupBy("shard", "part").agg(F.count("*").alias("n"))
-    earlier = Window.partitionBy("shard").orderBy("part").rowsBetween(Window.unboundedPreceding, -1)
-    first = parts.select("shard", "part", F.coalesce(F.sum("n").over(earlier), F.lit(0)).alias("first"))
-    inside = F.row_number().over(Window.partitionBy("shard", "part").orderBy("place")) - 1
-    numbered = placed.withColumn("inside", inside).join(first, ["shard", "part"])
-    return numbered.withColumn("slot", F.col("first") + F.col("inside")).drop("part", "inside", "first")
+    return _numbered(placed, "shard", "slot")
