@@ -8,7 +8,7 @@ from collections import defaultdict
 import pytest
 
 from dwellgrid import jobs
-from dwellgrid.operators.encounters import close_encounters
+from dwellgrid.operators.encounters import _tiled, close_encounters
 from dwellgrid.operators.grid import MS_PER_DAY, Grid, assign_cells
 from dwellgrid.operators.scoring import coldest_cells, location_trends
 from dwellgrid.operators.tracks import impossible_moves, simplify_tracks, track_dwell, with_vessel
@@ -123,6 +123,17 @@ def test_encounters_equal_all_pairs(spark, lon, lat):
     assert expected
 
 
+def test_encounters_copy_few_points_and_count_repeats_once(spark):
+    rng = random.Random(12)
+    points = [(f"V{k}", rng.randrange(30 * DAY), rng.uniform(-180, 180), rng.uniform(-80, 80), False) for k in range(2000)]
+    schema = "vessel string, ts_ms bigint, lon double, lat double, hot boolean"
+    tiled = _tiled(table(spark, points, schema), 500.0, 600_000)
+    assert tiled.where("own").count() == 2000 and tiled.count() < 3000
+    moored = [(name, 600_000 * k, 5.0, 5.0, False) for name in "ab" for k in range(200)] * 2
+    (only,) = close_encounters(table(spark, moored, schema)).collect()
+    assert (only.first_ms, only.last_ms, only.n_contacts, only.closest_m) == (0, 199 * 600_000, 200 + 2 * 199, 0.0)
+
+
 def test_trends_of_all_slices(spark):
     points = []
     for day in range(9):
