@@ -5,6 +5,8 @@ distance, at least one block is within its proportional share of it (pigeonhole)
 Each block is therefore cut into ranges a little wider than its share, and vectors
 that fall into the same ranges of some block are compared whole. A pair can lie
 across a border of ranges in a block, so that several blocks and turns are tried.
+The few pairs that no block brings together are found by a last comparison of all
+parts of the table, which can be left out.
 """
 
 from __future__ import annotations
@@ -29,6 +31,8 @@ TRIES = 16
 WIDTH = 1.27
 #: Vectors that a task compares at once; cells with more are split.
 PART_ROWS = 4096
+#: The same for the last comparison of all parts.
+WHOLE_PART_ROWS = 16384
 #: Split cells that are sent to all tasks; with more, vectors are shuffled to them.
 BROADCAST_CELLS = 1_000_000
 
@@ -83,7 +87,9 @@ def _with_cells(vectors: DataFrame, embedding: str, cosine: float, exact: bool)
             for size, members in by_size.items():
                 units, places = _units([batch["vector"].iloc[k] for k in members])
                 if len(units):
-                    cells = np.zeros((len(units), 1), np.int32) if exact else block_cells(units, cosine)
+                    cells = block_cells(units, cosine)
+                    if exact:  # one more cell that all vectors share
+                        cells = np.c_[cells, np.zeros(len(cells), np.int32)]
                     yield pd.DataFrame(
                         {
                             "place": batch["place"].to_numpy()[members][places],
@@ -154,20 +160,21 @@ def _checked(doubts: DataFrame, vectors: DataFrame, cosine: float) -> DataFrame:
 
 
 def near_duplicate_vectors(
-    vectors: DataFrame, cosine: float = 0.9, vec_id: str = "vec_id", embedding: str = "embedding", exact: bool = False
+    vectors: DataFrame, cosine: float = 0.9, vec_id: str = "vec_id", embedding: str = "embedding", exact: bool = True
 ) -> DataFrame:
     """One row per row of ``vectors``: its id, ``n_links``, ``component_id`` and ``kept``.
 
-    Rows are linked if they are found and their cosine in double precision is at
-    least ``cosine``. ``n_links`` counts the other rows linked directly,
-    ``component_id`` is the smallest id reachable by links, and ``kept`` marks the
-    row with that id. Vectors that are null, zero, or hold null or non-finite
+    Rows are linked if their cosine in double precision is at least ``cosine``.
+    ``n_links`` counts the other rows linked directly, ``component_id`` is the
+    smallest id reachable by links, and ``kept`` marks the row with that id. Vectors that are null, zero, or hold null or non-finite
     components link with nothing; vectors of different lengths never link. Rows
     that share an id are vectors of their own; an empty table gives no rows.
 
-    About 92 % of pairs right at the limit are found, and nearly all that are
-    closer, for one comparison in a hundred of all pairs. With ``exact`` all pairs
-    are compared. ``vectors`` must be read from stored files.
+    With ``exact`` every link is found: after the blocks, all parts of the table are
+    compared for pairs that no block brought together, at a cost that grows with the
+    square of the table. Without it, about 92 % of pairs right at the limit are
+    found, and nearly all that are closer, for a hundredth of the comparisons.
+    ``vectors`` must be read from stored files.
     """
     checkpoint_root(vectors.sparkSession)
     placed = vectors.select(F.col(vec_id).alias("id"), F.monotonically_increasing_id().alias("place"), embedding)
@@ -178,7 +185,9 @@ def near_duplicate_vectors(
     buckets = math.ceil(distinct.count() / PART_ROWS) or 1
 
     cells = distinct.select("place", "size", "copies", "half", "cells", F.posexplode("cells").alias("turn", "cell"))
-    full = cells.groupBy("size", "turn", "cell").agg(F.ceil(F.count("*") / PART_ROWS).cast("int").alias("parts")).where("parts > 1").checkpoint()
+    shared = F.col("turn") == F.size("cells") - 1 if exact else F.lit(False)
+    rows = F.when(F.first(shared), WHOLE_PART_ROWS).otherwise(PART_ROWS)
+    full = cells.groupBy("size", "turn", "cell").agg(F.ceil(F.count("*") / rows).cast("int").alias("parts")).where("parts > 1").checkpoint()
     few = full.count() <= BROADCAST_CELLS
     dealt = cells.join(F.broadcast(full) if few else full, ["size", "turn", "cell"], "left").withColumn("parts", F.coalesce("parts", F.lit(1)))
     dealt = dealt.withColumn("part", F.pmod(F.xxhash64("place"), F.col("parts")).cast("int"))

@@ -198,6 +198,19 @@ def test_blocks_find_nine_tenths_of_pairs_near_the_limit(dimensions):
         assert (one == np.roll(one, 1, axis=0)).any(axis=1).mean() < 0.03
 
 
+def test_pairs_that_share_no_block_are_linked_too(spark, tmp_path):
+    rng = np.random.default_rng(9)
+    first, aside = rng.standard_normal((2, 600, 64))
+    first /= np.linalg.norm(first, axis=1, keepdims=True)
+    aside -= (aside * first).sum(axis=1, keepdims=True) * first
+    second = 0.9001 * first + np.sqrt(1 - 0.9001**2) * aside / np.linalg.norm(aside, axis=1, keepdims=True)
+    assert not (vectors.block_cells(first, 0.9) == vectors.block_cells(second, 0.9)).any(axis=1).all()
+    data = [(n, [float(x) for x in v]) for n, v in enumerate(np.concatenate([first, second]))]
+    spark.createDataFrame(data, "vec_id long, embedding array<double>").write.parquet(str(tmp_path / "v"))
+    rows = vectors.near_duplicate_vectors(spark.read.parquet(str(tmp_path / "v"))).collect()
+    assert sorted((r.vec_id, r.n_links, r.component_id) for r in rows) == [(n, 1, n % 600) for n in range(1200)]
+
+
 def test_near_duplicates_of_an_empty_table(spark, tmp_path):
     spark.createDataFrame([], "vec_id long, embedding array<double>").write.parquet(str(tmp_path / "v"))
     assert vectors.near_duplicate_vectors(spark.read.parquet(str(tmp_path / "v"))).isEmpty()
