@@ -34,6 +34,8 @@ SLICE_BYTES = 4 << 20
 #: Phrases a task collects before it hands over their automata, and hashes before it hands over their counts; both bound its memory.
 SHARD_PHRASES = 1_000_000
 SHARD_HASHES = 4_000_000
+#: Words a task collects before it hands over their counts.
+SHARD_WORDS = 1_000_000
 #: Bits of a filter of words or pairs that can be frequent.
 FILTER_BITS = 26
 #: Lookups of one range are dealt over this many tasks, as very common words are asked for often.
@@ -138,6 +140,15 @@ def possible(docs: DataFrame, seed: int, least: int, ranges: int, words: np.ndar
     return _filter(rows.groupBy("range").applyInArrow(total, "hash long"))
 
 
+_WORD_NAMES = ["label", "lang", "word", "n"]
+
+
+def _summed_words(counts: list[pa.RecordBatch]) -> list[pa.RecordBatch]:
+    """One row for each word of a language."""
+    summed = pa.Table.from_batches(counts).group_by(_WORD_NAMES[:3], use_threads=False).aggregate([("n", "sum")])
+    return summed.select([*_WORD_NAMES[:3], "n_sum"]).rename_columns(_WORD_NAMES).combine_chunks().to_batches()
+
+
 def count_words(docs: DataFrame, least: int, ranges: int) -> tuple[DataFrame, int]:
     """Label, lang, word and n of all words with ``least`` occurrences, and the seed of their labels.
 
@@ -146,20 +157,21 @@ def count_words(docs: DataFrame, least: int, ranges: int) -> tuple[DataFrame, in
     """
 
     def counted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        held: list[pa.RecordBatch] = []
         for lang, numbers, words in _slices(batches):
             counts = np.bincount(numbers[numbers >= 0], minlength=len(words))
             label = _labels(lang, words.to_pylist(), seed)
             seen = np.flatnonzero((counts > 0) & _passes(known, label))
-            spelled = words.take(pa.array(seen)).to_pylist() + [""]
-            yield pa.RecordBatch.from_arrays(
-                [
-                    pa.array(np.r_[label[seen], _labels(lang, [""], seed)].view(np.int64)),
-                    pa.array([lang] * len(spelled)),
-                    pa.array(spelled, pa.string()),
-                    pa.array(np.r_[counts[seen], counts.sum()]),
-                ],
-                ["label", "lang", "word", "n"],
-            )
+            labels = pa.array(np.r_[label[seen], _labels(lang, [""], seed)].view(np.int64))
+            spelled = pa.array(words.take(pa.array(seen)).to_pylist() + [""], pa.string())
+            columns = [labels, pa.array([lang] * len(spelled)), spelled, pa.array(np.r_[counts[seen], counts.sum()])]
+            held.append(pa.RecordBatch.from_arrays(columns, _WORD_NAMES))
+            if sum(map(len, held)) >= SHARD_WORDS:
+                held = _summed_words(held)
+                if sum(map(len, held)) >= SHARD_WORDS // 2:
+                    yield from held
+                    held = []
+        yield from _summed_words(held) if held else []
 
     for seed in itertools.count():
         known = possible(docs, seed, least, ranges)

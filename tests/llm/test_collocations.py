@@ -77,3 +77,9 @@ def test_collocations_equal_brute_force(spark, monkeypatch, shard, top):
     got = sorted(tuple(r) for r in collocations(docs, least=10, top=top).collect())
     assert got == brute([r[:2] for r in rows], 10, top) and len(got) > 60
     assert collocations(docs.limit(0)).count() == 0
+
+
+def test_words_are_handed_over_once_for_many_slices():
+    counts = [module.pa.RecordBatch.from_pydict({"label": [1, 2], "lang": ["en", "en"], "word": ["a", "b"], "n": [n, 1]}) for n in range(5)]
+    (batch,) = module._summed_words(counts)
+    assert sorted(batch.to_pylist(), key=lambda r: r["label"]) == [{"label": 1, "lang": "en", "word": "a", "n": 10}, {"label": 2, "lang": "en", "word": "b", "n": 5}]
