@@ -77,6 +77,12 @@ def _with_block(spans: DataFrame) -> DataFrame:
     return spans.withColumn("block", F.expr(f"gt div {SPAN_BLOCK_SLICES}"))
 
 
+def _of_attempts(points: DataFrame, attempts: DataFrame) -> DataFrame:
+    """Stored reports of the given attempts. A shuffle by attempt would bring all
+    reports of a batch to one task, so the few ids are sent to every task."""
+    return points.join(F.broadcast(attempts), "attempt", "left_semi")
+
+
 def cells_from_spans(spans: DataFrame, grid: Grid) -> DataFrame:
     """Cell values of the grid from spans keyed by unclamped indexes."""
     x = F.least(F.col("gx"), F.lit(grid.nx - 1))
@@ -179,7 +185,7 @@ class DwellStream:
                         .parquet(os.path.join(self.state_dir, "points"))
                     )
                     committed = progress.select("attempt").union(spark.createDataFrame([(attempt,)], "attempt string"))
-                    spans = _with_block(_raw_spans(stored.join(committed, "attempt", "left_semi"), ext, self.params))
+                    spans = _with_block(_raw_spans(_of_attempts(stored, committed), ext, self.params))
                     manifest = {}
                 else:
                     # Only the blocks this batch's reports fall in are merged

@@ -11,6 +11,7 @@ from dwellgrid.operators.ingest import parse_points
 from dwellgrid.plans.hotspots import HotspotParams, hotspots
 from dwellgrid.sources.positions import positions_to_points
 from dwellgrid.sources.tables import read_position_lines, read_positions
+from dwellgrid.streaming import positions as stream
 from dwellgrid.streaming.ingest import read_ingested_points, start_log_ingest
 from dwellgrid.streaming.positions import CELLS, HOTSPOTS, read_progress, read_published, start_position_stream
 
@@ -136,3 +137,10 @@ def test_batch_without_clean_reports_keeps_the_published_result(spark, scratch):
     points = positions_to_points(_wave(spark, WAVES[0] + WAVES[2]))
     grid = Grid.fit(points, params.cell_size, params.step_days)
     assert_same_rows(spark_rows(read_published(spark, state)), spark_rows(cells_from_points(assign_cells(points, grid), grid)))
+
+
+def test_stored_reports_are_not_dealt_by_attempt(spark):
+    stored = spark.createDataFrame([("v", 1, 0.0, 0.0, "kept"), ("w", 1, 0.0, 0.0, "stopped")], stream.STORED_POINTS_SCHEMA)
+    kept = stream._of_attempts(stored, spark.createDataFrame([("kept",)], "attempt string"))
+    assert [r.object_id for r in kept.collect()] == ["v"]
+    assert "hashpartitioning(attempt" not in kept._jdf.queryExecution().toString()
