@@ -5,10 +5,12 @@ import math
 import random
 from collections import defaultdict
 
+import pyarrow as pa
 import pytest
 
 from dwellgrid import jobs
 from dwellgrid.operators.encounters import _tiled, close_encounters
+from dwellgrid.operators.frames import whole_groups
 from dwellgrid.operators.grid import MS_PER_DAY, Grid, assign_cells
 from dwellgrid.operators.scoring import coldest_cells, location_trends
 from dwellgrid.operators.tracks import impossible_moves, simplify_tracks, track_dwell, with_vessel
@@ -100,6 +102,17 @@ def test_simplified_tracks_keep_the_points_that_matter(spark):
     assert sum(r.vessel == "B" for r in found) == 2
 
 
+def test_many_tracks_are_read_at_once_and_none_is_parted():
+    keys = ["a"] * 3 + ["b"] * 9 + ["c"] + ["d"] * 4
+    rows = pa.RecordBatch.from_pydict({"vessel": keys, "day": [0] * 5 + [1] * 12})
+    for size in range(1, 19):
+        tables = list(whole_groups((rows.slice(at, size) for at in range(0, 19, size)), ["vessel", "day"]))
+        assert pa.concat_tables(tables).to_pylist() == rows.to_pylist()
+        held = [set(map(tuple, (r.values() for r in t.to_pylist()))) for t in tables]
+        assert sum(map(len, held)) == len(set.union(*held)) == 5
+    assert len(tables) == 2  # one batch: all but the last track, then that one
+
+
 @pytest.mark.parametrize("lon, lat", [(180.0, 0.0), (0.0, 89.999), (25.0, -60.0), (-3.0, 37.8)])
 def test_encounters_equal_all_pairs(spark, lon, lat):
     rng = random.Random(11)
