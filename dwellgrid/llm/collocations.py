@@ -9,7 +9,8 @@ automaton of their own range.
 A phrase is at least as rare as its words and pairs of words. Hashes of these are
 counted first, in a few bytes each, so that only words and phrases that can be
 frequent enter tables and automata. Hashes that meet by chance let rare phrases
-pass, which the exact counts then drop.
+pass, which the exact counts then drop. Words go by labels, numbers of 64 bits,
+until the best phrases are known; only their words are then looked up in the texts.
 """
 
 from __future__ import annotations
@@ -149,22 +150,88 @@ def _summed_words(counts: list[pa.RecordBatch]) -> list[pa.RecordBatch]:
     return summed.select([*_WORD_NAMES[:3], "n_sum"]).rename_columns(_WORD_NAMES).combine_chunks().to_batches()
 
 
+_COUNT_NAMES = ["range", "langs", "words", "counts"]
+_COUNT_TYPES = [pa.int32(), pa.list_(pa.string()), pa.binary(), pa.binary()]
+
+
+def _word_counts(keys: np.ndarray, counts: np.ndarray, langs: list[str], ranges: int) -> pa.RecordBatch:
+    """Counts of words for each range of labels. A key is a word's label, its second label and the place of its language."""
+    part = (_mixed(keys[:, 0], np.uint64(0)) >> np.uint64(20)) % np.uint64(ranges)
+    rows = []
+    for k in np.unique(part).tolist():
+        rows.append((k, langs, keys[part == k].T.tobytes(), counts[part == k].tobytes()))
+    return pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(zip(*rows), _COUNT_TYPES)], names=_COUNT_NAMES)
+
+
+def _total_counts(group: pa.Table, least: int) -> pa.Table:
+    """One row for each label with ``least`` occurrences or of a whole language; ``shared`` if it stands for several words."""
+    keys, counts, langs = [], [], {}
+    for row in group.to_pylist():
+        some = np.frombuffer(row["words"], np.uint64).reshape(3, -1).T.copy()
+        places = np.array([langs.setdefault(lang, len(langs)) for lang in row["langs"]], np.uint64)
+        some[:, 2] = places[some[:, 2].astype(np.int64)]
+        keys.append(some)
+        counts.append(np.frombuffer(row["counts"], np.int64))
+    found, counts = summed(np.concatenate(keys), np.concatenate(counts))
+    first = np.flatnonzero(np.r_[True, found[1:, 0] != found[:-1, 0]])
+    n, shared = np.add.reduceat(counts, first), np.diff(np.r_[first, len(found)]) > 1
+    whole = found[first, 1] == 0
+    kept = (n >= least) | whole
+    lang = pa.array(list(langs), pa.string()).take(pa.array(found[first[kept], 2].astype(np.int64)))
+    columns = [pa.array(found[first[kept], 0].view(np.int64)), lang, pa.array(whole[kept]), pa.array(n[kept]), pa.array(shared[kept])]
+    return pa.table(columns, ["label", "lang", "whole", "n", "shared"])
+
+
 def count_words(docs: DataFrame, least: int, ranges: int) -> tuple[DataFrame, int]:
-    """Label, lang, word and n of all words with ``least`` occurrences, and the seed of their labels.
+    """Label, lang, whole and n of all words with ``least`` occurrences, and the seed of their labels.
 
-    The empty word stands for all words of a language. With the seed returned, no
-    word shares the label of a frequent one.
+    Where ``whole`` is set, n counts all words of the language. Tasks hand over
+    labels, not letters; a second label tells words apart that share the first.
+    With the seed returned, no word shares the label of a frequent one.
     """
 
     def counted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        held: list[pa.RecordBatch] = []
+        held: list[tuple[np.ndarray, np.ndarray]] = []
+        langs: dict[str, int] = {}
         for lang, numbers, words in _slices(batches):
             counts = np.bincount(numbers[numbers >= 0], minlength=len(words))
             label = _labels(lang, words.to_pylist(), seed)
             seen = np.flatnonzero((counts > 0) & _passes(known, label))
-            labels = pa.array(np.r_[label[seen], _labels(lang, [""], seed)].view(np.int64))
-            spelled = pa.array(words.take(pa.array(seen)).to_pylist() + [""], pa.string())
-            columns = [labels, pa.array([lang] * len(spelled)), spelled, pa.array(np.r_[counts[seen], counts.sum()])]
+            keys = np.zeros((len(seen) + 1, 3), np.uint64)
+            keys[:, 0] = np.r_[label[seen], _labels(lang, [""], seed)]
+            keys[:-1, 1] = _labels(lang, words.take(pa.array(seen)).to_pylist(), seed + 2**32)
+            keys[:, 2] = langs.setdefault(lang, len(langs))
+            held.append((keys, np.r_[counts[seen], counts.sum()]))
+            if sum(len(counts) for _, counts in held) >= SHARD_WORDS:
+                held = [summed(*map(np.concatenate, zip(*held)))]
+                if len(held[0][1]) >= SHARD_WORDS // 2:
+                    yield _word_counts(*held[0], list(langs), ranges)
+                    held = []
+        if held:
+            yield _word_counts(*summed(*map(np.concatenate, zip(*held))), list(langs), ranges)
+
+    for seed in itertools.count():
+        known = possible(docs, seed, least, ranges)
+        rows = docs.mapInArrow(counted, "range int, langs array<string>, words binary, counts binary")
+        totals = rows.groupBy("range").applyInArrow(
+            lambda group: _total_counts(group, least), "label long, lang string, whole boolean, n long, shared boolean"
+        )
+        words = totals.checkpoint()
+        if words.where("shared").isEmpty():
+            return words.drop("shared"), seed
+
+
+def spell_words(docs: DataFrame, seed: int, labels: np.ndarray) -> DataFrame:
+    """Label, lang, word and n of the words that the filter ``labels`` lets pass; each task counts its own texts."""
+
+    def spelled(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        held: list[pa.RecordBatch] = []
+        for lang, numbers, words in _slices(batches):
+            counts = np.bincount(numbers[numbers >= 0], minlength=len(words))
+            label = _labels(lang, words.to_pylist(), seed)
+            seen = np.flatnonzero((counts > 0) & _passes(labels, label))
+            letters = pa.array(words.take(pa.array(seen)).to_pylist(), pa.string())
+            columns = [pa.array(label[seen].view(np.int64)), pa.array([lang] * len(seen), pa.string()), letters, pa.array(counts[seen])]
             held.append(pa.RecordBatch.from_arrays(columns, _WORD_NAMES))
             if sum(map(len, held)) >= SHARD_WORDS:
                 held = _summed_words(held)
@@ -173,14 +240,7 @@ def count_words(docs: DataFrame, least: int, ranges: int) -> tuple[DataFrame, in
                     held = []
         yield from _summed_words(held) if held else []
 
-    for seed in itertools.count():
-        known = possible(docs, seed, least, ranges)
-        rows = docs.mapInArrow(counted, "label long, lang string, word string, n long")
-        name = F.struct("lang", "word")
-        found = rows.groupBy("label").agg(F.min(name).alias("name"), F.max(name).alias("other"), F.sum("n").alias("n"))
-        words = found.where((F.col("n") >= least) | (F.col("name.word") == "")).checkpoint()
-        if words.where("name != other").isEmpty():
-            return words.select("label", "name.lang", "name.word", "n"), seed
+    return docs.mapInArrow(spelled, "label long, lang string, word string, n long")
 
 
 def _filter(mixed: DataFrame) -> np.ndarray:
@@ -325,7 +385,7 @@ def collocations(docs: DataFrame, least: int = 100, top: int = 2000, text: str =
     ranges = int(spark.conf.get("spark.sql.shuffle.partitions"))
     docs = docs.select(F.col(lang).cast("string"), F.col(text).cast("string"))
     words, seed = count_words(docs, least, ranges)
-    frequent = words.where("word != '' and n >= %d" % least)
+    frequent = words.where("not whole")
     known = _filter(frequent.select("label"))
     close = possible(docs, seed, least, ranges, known)
     phrases = count_phrases(docs, seed, ranges, known, close)
@@ -343,16 +403,23 @@ def collocations(docs: DataFrame, least: int = 100, top: int = 2000, text: str =
     held = counted.where("count = a and end - begin = size(phrase) - 1").select(F.expr("slice(phrase, begin + 1, end - begin)").alias("phrase"))
     parts = F.sort_array(F.collect_list(F.struct("begin", "end", "count"))).alias("parts")
     kept = counted.groupBy("phrase", "a").agg(parts).join(held.distinct(), "phrase", "left_anti")
-    # In that order the beginnings come first, from the shortest on, and then the ends, from the longest on.
-    each = kept.select("phrase", "a", "parts", F.posexplode("phrase").alias("place", "label")).join(frequent.drop("n"), "label")
-    spelled = each.groupBy("phrase", "a", "parts").agg(F.min("lang").alias("lang"), F.sort_array(F.collect_list(F.struct("place", "word"))).alias("words"))
-    totals = words.where("word = ''").select("lang", "n")
+    named = kept.withColumn("label", F.get("phrase", F.lit(0))).join(frequent.select("label", "lang"), "label")
+    totals = words.where("whole").select("lang", "n")
+    # In their order the parts have the beginnings first, from the shortest on, and then the ends, from the longest on.
     cut = """transform(sequence(1, size(phrase) - 1), k -> struct(
         (1000BD * cast(a as decimal(16, 0)) * cast(n as decimal(18, 0)))
             div (cast(parts[k - 1].count as decimal(19, 0)) * cast(parts[size(phrase) + k - 2].count as decimal(19, 0))) as score,
         k, parts[k - 1].count as l, parts[size(phrase) + k - 2].count as r))"""
-    scored = spelled.join(totals, "lang").withColumn("cut", F.array_min(F.expr(cut)))
-    scored = scored.select("lang", F.array_join("words.word", " ").alias("phrase"), "a", "cut.l", "cut.r", "n", "cut.score")
+    scored = named.join(totals, "lang").withColumn("cut", F.array_min(F.expr(cut)))
+    scored = scored.select("lang", "phrase", "a", "cut.l", "cut.r", "n", "cut.score")
+    # Only leading phrases need their letters; those equal to the last one stay until letters decide.
+    best = Window.partitionBy("lang").orderBy(F.desc("score"), F.desc("a"))
+    leading = scored.withColumn("rank", F.rank().over(best)).where(F.col("rank") <= top).drop("rank").checkpoint()
+    letters = spell_words(docs, seed, _filter(leading.select(F.explode("phrase").alias("label"))))
+    letters = letters.groupBy("label").agg(F.min("word").alias("word"))
+    each = leading.select("*", F.posexplode("phrase").alias("place", "label")).join(letters, "label")
+    spelled = each.groupBy(*leading.columns).agg(F.sort_array(F.collect_list(F.struct("place", "word"))).alias("words"))
+    spelled = spelled.withColumn("phrase", F.array_join("words.word", " "))
     best = Window.partitionBy("lang").orderBy(F.desc("score"), F.desc("a"), "phrase")
-    ranked = scored.withColumn("rank", F.row_number().over(best)).where(F.col("rank") <= top)
+    ranked = spelled.withColumn("rank", F.row_number().over(best)).where(F.col("rank") <= top)
     return ranked.select("lang", F.col("rank").cast("long").alias("rank"), "phrase", "a", "l", "r", "n", "score")

@@ -83,3 +83,26 @@ def test_words_are_handed_over_once_for_many_slices():
     counts = [module.pa.RecordBatch.from_pydict({"label": [1, 2], "lang": ["en", "en"], "word": ["a", "b"], "n": [n, 1]}) for n in range(5)]
     (batch,) = module._summed_words(counts)
     assert sorted(batch.to_pylist(), key=lambda r: r["label"]) == [{"label": 1, "lang": "en", "word": "a", "n": 10}, {"label": 2, "lang": "en", "word": "b", "n": 5}]
+
+
+def test_only_asked_words_are_spelled(spark):
+    # Made-up texts: 300 frequent words that stand alone, and one phrase.
+    text = " ".join(f"w{n}." for n in range(300)) + " new york."
+    docs = spark.createDataFrame([("en", text)] * 12, "lang string, text string")
+    words, seed = module.count_words(docs, 10, 4)
+    assert "word" not in words.columns
+    assert sorted((r.whole, r.n) for r in words.collect()) == [(False, 12)] * 302 + [(True, 12 * 302)]
+    labels = module._labels("en", ["new", "york"], seed).view(np.int64).tolist()
+    asked = module._filter(spark.createDataFrame([(label,) for label in labels], "label long"))
+    spelled = module.spell_words(docs, seed, asked).where(module.F.col("label").isin(labels))
+    assert {r.word for r in spelled.collect()} == {"new", "york"}
+    assert module.spell_words(docs, seed, asked).select("word").distinct().count() < 10
+
+
+def test_words_that_share_a_label_are_told_apart():
+    count = lambda second, lang, n: module._word_counts(np.array([[7, second, 0]], np.uint64), np.array([n]), [lang], 1)
+    total = lambda *counts: module._total_counts(module.pa.Table.from_batches(counts), 10).to_pylist()
+    row = {"label": 7, "lang": "en", "whole": False, "n": 12, "shared": False}
+    assert total(count(3, "en", 5), count(3, "en", 7)) == [row]
+    assert total(count(3, "en", 5), count(5, "en", 7)) == [row | {"shared": True}]
+    assert total(count(3, "en", 5), count(3, "en", 4)) == []
